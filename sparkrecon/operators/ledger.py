@@ -88,8 +88,11 @@ def matched(txns: DataFrame, gl: DataFrame) -> DataFrame:
     return match_sides(transaction_side(txns), ledger_side(gl))
 
 
-def classify(sides: DataFrame, tolerance="0.01", critical=10000) -> DataFrame:
-    """The reconciliation view of matched sides (see :func:`reconcile_ledger`)."""
+def classify(sides: DataFrame, tolerance="0.01", critical=10000, keep=()) -> DataFrame:
+    """The reconciliation view of matched sides (see :func:`reconcile_ledger`).
+
+    ``keep`` names extra columns of ``sides`` to carry through.
+    """
     t, g = F.col("t"), F.col("g")
     gap = F.abs(t - g)
     status = (F.when(t.isNull(), "NO TRANSACTIONS FOUND")
@@ -101,7 +104,7 @@ def classify(sides: DataFrame, tolerance="0.01", critical=10000) -> DataFrame:
         "recon_date", "account_id",
         t.alias("txn_net_flow"), g.alias("gl_net_flow"),
         _money(t - g).alias("break_amount"),
-        status.alias("recon_status"))
+        status.alias("recon_status"), *keep)
 
 
 def reconcile_ledger(txns: DataFrame, gl: DataFrame, tolerance="0.01", critical=10000) -> DataFrame:

@@ -95,27 +95,60 @@ class VersionedTable:
         return int(names[-1][:-5]) + 1 if names else 1
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current version, or None when nothing is committed yet."""
+        """The current version, or None when nothing is committed yet.
+
+        A version is one data folder, or a list of folders when it was built
+        by :meth:`append`; either way it reads as one DataFrame.
+        """
         marker = self.current()
         if marker is None:
             return None
+        paths = marker["data"] if isinstance(marker["data"], list) else [marker["data"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(marker["data"])
+        return reader.parquet(*paths)
 
     def read_or_empty(self, schema: T.StructType) -> DataFrame:
         df = self.read(schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def commit(self, df: DataFrame, info: dict | None = None, partition_by=None) -> dict:
-        """Write ``df`` as the next version and make it current."""
-        version = self._next_version()
+    def _write(self, df: DataFrame, version: int, partition_by=None) -> str:
         data = f"{self.path}/data/{version:012d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data)
+        return data
+
+    def commit(self, df: DataFrame, info: dict | None = None, partition_by=None) -> dict:
+        """Write ``df`` as the next version and make it current (a replacement)."""
+        version = self._next_version()
+        return self._mark(version, self._write(df, version, partition_by), info)
+
+    def append(self, df: DataFrame | None, info: dict | None = None) -> dict:
+        """Add ``df`` to the current version as one more immutable data folder.
+
+        The new version lists the previous folders plus the new one, so an
+        append costs the size of ``df``, never the size of the table. With
+        ``df=None`` only ``info`` is recorded (an empty micro-batch).
+        """
+        last = self.current()
+        folders = [] if last is None else (last["data"] if isinstance(last["data"], list) else [last["data"]])
+        version = self._next_version()
+        if df is not None:
+            folders = folders + [self._write(df, version)]
+        return self._mark(version, folders, info, take_next=False)
+
+    def _mark(self, version: int, data, info: dict | None, take_next: bool = True) -> dict:
+        """Create the marker of ``version``.
+
+        When the number is taken by a valid marker, a replacement moves on to
+        the next number (last writer wins), while an append fails: its folder
+        list was built on the version it read. A torn marker is always skipped.
+        """
         for _ in range(64):
             marker = {"version": version, "data": data, "info": info or {},
                       "committed_at": datetime.now(timezone.utc).isoformat()}
@@ -123,7 +156,8 @@ class VersionedTable:
             try:
                 out = self._fs.create(path, False)
             except Exception:
-                # Another writer holds this version number: take the next one.
+                if not take_next and self._read_marker(f"{version:012d}.json") is not None:
+                    raise RuntimeError(f"{self.path}: version {version} was committed by another writer")
                 version += 1
                 continue
             try:
