@@ -297,62 +297,77 @@ def late_posting_offsets(txns: DataFrame, gl: DataFrame, max_days: int = 5) -> D
                     F.col("days_late").cast("int").alias("days_late")))
 
 
-def item_level_matching(txns: DataFrame, gl: DataFrame, max_lag_days: int = 2) -> DataFrame:
+def item_level_matching(txns: DataFrame, gl: DataFrame, max_lag_days: int = 2,
+                        work_dir: str | None = None) -> DataFrame:
     """Match single postings to the transactions they record.
 
     After dropping re-sent records, a posting records a transaction when they
-    share account and security, the posting's debit - credit equals the
-    transaction amount, and it is posted 0..max_lag_days calendar days after
-    the trade date. Matching runs in passes of increasing lag; within a pass
-    equal keys (account, security, amount, date) are paired one to one in id
-    order, so repeated amounts never produce all pairs. Left-over items are
-    reported as unmatched on their side.
+    share account and security (NULL security matching NULL, for fees and
+    adjustments), the posting's debit - credit equals the transaction amount,
+    and it is posted 0..max_lag_days calendar days after the trade date.
+
+    Matching runs in passes of increasing lag. In a pass both sides are keyed
+    on (account, security, amount, date), where the transaction's date is its
+    trade date plus the lag, and ranked by id within the key; one full outer
+    join on (key, rank) then pairs equal keys one to one, so repeated amounts
+    never produce all pairs, and the rows left on either side carry over to
+    the next pass. Each pass's result is written under ``work_dir`` (a
+    shared folder; without one, ``DataFrame.checkpoint`` is used), which cuts
+    the lineage so later passes never recompute earlier ones.
 
     Output: txn_id, gl_id, account_id, security_id, txn_date, entry_date,
     amount, lag_days, match_status ('MATCHED', 'MATCHED LATE',
-    'UNMATCHED TRANSACTION', 'UNMATCHED POSTING').
+    'UNMATCHED TRANSACTION', 'UNMATCHED POSTING'). Split postings (one trade
+    posted in parts) are left unmatched.
     """
     t, g = deduplicate_records(txns, gl)
     t = t.select("txn_id", "txn_date", "account_id", "security_id", "amount")
-    g = g.select("gl_id", "entry_date", "account_id", "security_id",
+    g = g.select("gl_id", "entry_date", "account_id", F.col("security_id").alias("g_security_id"),
                  (F.col("debit") - F.col("credit")).cast(AMOUNT).alias("posted"))
-    matchable_t = t.filter(F.col("amount").isNotNull() & F.col("account_id").isNotNull())
-    matchable_g = g.filter(F.col("posted").isNotNull() & F.col("account_id").isNotNull())
-    # NULL security (fees, adjustments) must match NULL security: key on a
-    # tagged text that keeps NULL apart from every real id.
-    sec_key = F.when(F.col("security_id").isNull(), F.lit("N")).otherwise(
-        F.concat(F.lit("V"), F.col("security_id")))
-    keys = ["account_id", "_sec", "amount", "_d"]
-    matches = []
-    open_t, open_g = matchable_t, matchable_g
+    ready_t = F.col("amount").isNotNull() & F.col("account_id").isNotNull()
+    ready_g = F.col("posted").isNotNull() & F.col("account_id").isNotNull()
+    never_t, open_t = t.filter(~ready_t | ready_t.isNull()), t.filter(ready_t)
+    never_g, open_g = g.filter(~ready_g | ready_g.isNull()), g.filter(ready_g)
+
+    def sec_key(col: str) -> Column:
+        # NULL security must pair with NULL security: key on a tagged text
+        # that keeps NULL apart from every real id.
+        return F.when(F.col(col).isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col(col)))
+
+    keys = ["account_id", "_sec", "_amt", "_d"]
+    matched = []
     for lag in range(max_lag_days + 1):
-        tk = (open_t.withColumn("_sec", sec_key).withColumn("_d", F.date_add("txn_date", lag))
+        tk = (open_t.withColumn("_sec", sec_key("security_id")).withColumn("_amt", F.col("amount"))
+              .withColumn("_d", F.date_add("txn_date", lag))
               .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("txn_id"))))
-        gk = (open_g.withColumn("_sec", sec_key).withColumnRenamed("posted", "amount")
+        gk = (open_g.withColumn("_sec", sec_key("g_security_id")).withColumn("_amt", F.col("posted"))
               .withColumn("_d", F.col("entry_date"))
-              .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("gl_id")))
-              .drop("security_id"))
-        pair = (tk.join(gk, [*keys, "_n"], "inner")
-                .select("txn_id", "gl_id", "account_id", "security_id", "txn_date", "entry_date",
-                        "amount", F.lit(lag).alias("lag_days")))
-        matches.append(pair)
-        open_t = open_t.join(pair.select("txn_id"), "txn_id", "left_anti")
-        open_g = open_g.join(pair.select("gl_id"), "gl_id", "left_anti")
-    matched_rows = matches[0]
-    for m in matches[1:]:
-        matched_rows = matched_rows.unionByName(m)
-    matched_rows = matched_rows.withColumn(
-        "match_status", F.when(F.col("lag_days") == 0, "MATCHED").otherwise("MATCHED LATE"))
-    all_t = t.join(matched_rows.select("txn_id"), "txn_id", "left_anti")
-    all_g = g.join(matched_rows.select("gl_id"), "gl_id", "left_anti")
-    unmatched_t = all_t.select("txn_id", F.lit(None).cast("bigint").alias("gl_id"), "account_id",
-                               "security_id", "txn_date", F.lit(None).cast("date").alias("entry_date"),
-                               "amount", F.lit(None).cast("int").alias("lag_days"),
-                               F.lit("UNMATCHED TRANSACTION").alias("match_status"))
-    unmatched_g = all_g.select(F.lit(None).cast("bigint").alias("txn_id"), "gl_id", "account_id",
-                               "security_id", F.lit(None).cast("date").alias("txn_date"), "entry_date",
-                               F.col("posted").alias("amount"), F.lit(None).cast("int").alias("lag_days"),
-                               F.lit("UNMATCHED POSTING").alias("match_status"))
-    return (matched_rows.select("txn_id", "gl_id", "account_id", "security_id", "txn_date", "entry_date",
-                                "amount", F.col("lag_days").cast("int").alias("lag_days"), "match_status")
-            .unionByName(unmatched_t).unionByName(unmatched_g))
+              .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("gl_id"))))
+        joined = tk.join(gk, [*keys, "_n"], "full_outer").drop(*keys[1:], "_n")
+        if work_dir is None:
+            joined = joined.checkpoint()
+        else:
+            path = f"{work_dir.rstrip('/')}/pass={lag}"
+            joined.write.mode("errorifexists").parquet(path)
+            joined = txns.sparkSession.read.parquet(path)
+        pair = F.col("txn_id").isNotNull() & F.col("gl_id").isNotNull()
+        matched.append(joined.filter(pair).withColumn("lag_days", F.lit(lag)))
+        open_t = joined.filter(F.col("gl_id").isNull()).select(*t.columns)
+        open_g = joined.filter(F.col("txn_id").isNull()).select(*g.columns)
+    cols = ["txn_id", "gl_id", "account_id", "security_id", "txn_date", "entry_date", "amount",
+            "lag_days", "match_status"]
+    out = None
+    for m in matched:
+        m = m.select("txn_id", "gl_id", "account_id", "security_id", "txn_date", "entry_date", "amount",
+                     F.col("lag_days").cast("int").alias("lag_days"),
+                     F.when(F.col("lag_days") == 0, "MATCHED").otherwise("MATCHED LATE").alias("match_status"))
+        out = m if out is None else out.unionByName(m)
+    no_int, no_date, no_long = F.lit(None).cast("int"), F.lit(None).cast("date"), F.lit(None).cast("bigint")
+    left_t = open_t.unionByName(never_t).select(
+        "txn_id", no_long.alias("gl_id"), "account_id", "security_id", "txn_date", no_date.alias("entry_date"),
+        "amount", no_int.alias("lag_days"), F.lit("UNMATCHED TRANSACTION").alias("match_status"))
+    left_g = open_g.unionByName(never_g).select(
+        no_long.alias("txn_id"), "gl_id", "account_id", F.col("g_security_id").alias("security_id"),
+        no_date.alias("txn_date"), "entry_date", F.col("posted").alias("amount"), no_int.alias("lag_days"),
+        F.lit("UNMATCHED POSTING").alias("match_status"))
+    return out.unionByName(left_t).unionByName(left_g).select(*cols)

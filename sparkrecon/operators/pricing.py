@@ -126,15 +126,24 @@ def daily_pricing_summary(vendor: DataFrame, internal: DataFrame, tolerance=1, c
     1.00004% counts here. A NULL, zero or negative vendor price is never a
     discrepancy. Criticals are discrepancies too.
     error_rate_pct = (missing + discrepancies) * 100 / total, to 2 places.
+
+    Only counts are needed, so each side is first reduced to a count per
+    (key, price) (combined map-side), the reduced sides are joined, and each
+    joined row weighs n_vendor * n_internal pairs. A key repeated many times
+    therefore costs one row, never the product of its repeats.
     """
     v, i = F.col("vendor_price"), F.col("internal_price")
+    nv = _vendor(vendor).groupBy(*KEY, "vendor_price").agg(F.count(F.lit(1)).alias("_nv"))
+    ni = _internal(internal).groupBy(*KEY, "internal_price").agg(F.count(F.lit(1)).alias("_ni"))
+    pairs = F.col("_nv") * F.coalesce(F.col("_ni"), F.lit(1))
+    zero = F.lit(0).cast("bigint")
     diff = F.abs(i - v)
-    return (_vendor(vendor).join(_internal(internal), KEY, "left")
+    return (nv.join(ni, KEY, "left")
             .groupBy("price_date")
-            .agg(F.count(F.lit(1)).alias("total_securities"),
-                 F.count_if(i.isNull()).alias("missing_prices"),
-                 F.count_if(percent_exceeds(diff, v, tolerance)).alias("_disc"),
-                 F.count_if(percent_exceeds(diff, v, critical)).alias("critical_issues"))
+            .agg(F.sum(pairs).alias("total_securities"),
+                 F.sum(F.when(i.isNull(), pairs).otherwise(zero)).alias("missing_prices"),
+                 F.sum(F.when(percent_exceeds(diff, v, tolerance), pairs).otherwise(zero)).alias("_disc"),
+                 F.sum(F.when(percent_exceeds(diff, v, critical), pairs).otherwise(zero)).alias("critical_issues"))
             .select("price_date", "total_securities", "missing_prices",
                     F.col("_disc").alias(discrepancies_name), "critical_issues",
                     rounded_ratio_pct(F.col("missing_prices") + F.col("_disc"),
@@ -144,12 +153,22 @@ def daily_pricing_summary(vendor: DataFrame, internal: DataFrame, tolerance=1, c
 
 def _moves(prices: DataFrame, master: DataFrame, tiers=((10, "CRITICAL MOVE — VERIFY SOURCE"),),
            threshold=5, default="LARGE MOVE — REVIEW") -> DataFrame:
+    """Flag moves from the previous row of the same security.
+
+    Rows sharing security and date are copies, and a copy's predecessor is
+    the copy before it: a move of 0, never flagged. So only the first row of
+    each (security, date) can move, and its predecessor is the last close of
+    the security's previous date. Reducing to one row per (security, date)
+    first (combined map-side, so copies of a hot key never gather in one
+    task) leaves the lag window at most one row per business day per
+    security, however the rows are repeated.
+    """
+    per_day = (prices.groupBy("security_id", "price_date")
+               .agg(F.max("close_price").alias("close_price")))
     w = Window.partitionBy("security_id").orderBy("price_date")
     close = F.col("close_price")
-    prev = F.lag(close).over(w)
     move = percent_change(close, F.col("prev_close"))
-    return (prices.select("price_date", "security_id", "close_price")
-            .withColumn("prev_close", prev)
+    return (per_day.withColumn("prev_close", F.lag(close).over(w))
             .withColumn("_move", move)
             .filter(F.abs(F.col("_move")) > dec(threshold))
             .join(master.select("security_id", "security_name"), "security_id", "inner")

@@ -62,20 +62,40 @@ def eod_recon_report(spark: SparkSession, tables_dir: str, report_dir: str | Non
     return run_report(spark, read_inputs(spark, tables_dir), report_dir or report_dir_for(spark))
 
 
+def store_inputs(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str,
+                 run_id: str) -> dict[str, DataFrame]:
+    """Commit each input as a table under ``store_dir`` and return the stored tables.
+
+    Later steps read the stored copies, so a derived input (such as a cleaned
+    one) is computed once however many sections use it, and its lineage ends
+    at the written files.
+    """
+    stored = {}
+    for name, df in tables.items():
+        table = VersionedTable(spark, f"{store_dir.rstrip('/')}/{name}")
+        table.commit(df, info={"table": name, "run_id": run_id})
+        stored[name] = table.read()
+    return stored
+
+
 def eod_recon_report_deduplicated(spark: SparkSession, tables_dir: str,
                                   report_dir: str | None = None) -> DataFrame:
     """The end-of-day job on cleaned inputs.
 
-    The inputs themselves are not changed; cleaning works on the loaded
-    DataFrames, and how many rows it removed from each input is stored beside
-    the report as the "Cleaning Report" dataset.
+    Cleaning drops re-sent transactions and postings, keeps the latest load
+    of each internal price key and drops exact repeated rows of the other
+    inputs. The input tables are not changed: the cleaned inputs are stored
+    beside the report (``clean/<table>``), the report is built from them, and
+    how many rows cleaning removed from each input is stored as the
+    "Cleaning Report" dataset.
     """
     report_dir = report_dir or report_dir_for(spark, "eod_report_deduplicated")
+    run_id = uuid.uuid4().hex
     raw = read_inputs(spark, tables_dir)
-    clean = quality.clean_inputs(raw)
+    clean = store_inputs(spark, quality.clean_inputs(raw), f"{report_dir}/clean", run_id)
     VersionedTable(spark, report_sink.section_path(report_dir, "Cleaning Report")).commit(
-        quality.cleaning_report(raw, clean))
-    return run_report(spark, clean, report_dir)
+        quality.cleaning_report(raw, clean), info={"run_id": run_id})
+    return run_report(spark, clean, report_dir, run_id=run_id)
 
 
 def section_row_counts(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -99,12 +119,7 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: st
     Each stored table is a new committed version, so a rerun leaves the same
     state as one run. The counts are taken from the stored tables.
     """
-    stored = {}
-    for name, df in tables.items():
-        table = VersionedTable(spark, f"{store_dir.rstrip('/')}/{name}")
-        table.commit(df, info={"table": name})
-        stored[name] = table.read()
-    return quality.row_counts(stored)
+    return quality.row_counts(store_inputs(spark, tables, store_dir, uuid.uuid4().hex))
 
 
 def setup_load_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import uuid
+
 from sparkrecon.operators import ledger as ops
+from sparkrecon.sources.store import shared_dir
 from sparkrecon.sources.tables import read_input
 
 # Reporting date of the aging check: the last business day of the data.
@@ -59,5 +62,7 @@ def late_posting_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_posting_offsets(*_sides(spark, tables_dir))
 
 
-def item_level_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.item_level_matching(*_sides(spark, tables_dir))
+def item_level_matching(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Item-level matching; each pass is written to a fresh folder under the shared checkpoint folder."""
+    work_dir = work_dir or shared_dir(spark, "sparkrecon", "item_level_matching", uuid.uuid4().hex)
+    return ops.item_level_matching(*_sides(spark, tables_dir), work_dir=work_dir)

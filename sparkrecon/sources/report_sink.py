@@ -34,3 +34,27 @@ def write_section(spark: SparkSession, report_dir: str, section: str, df: DataFr
 
 def read_section(spark: SparkSession, report_dir: str, section: str) -> DataFrame | None:
     return section_table(spark, report_dir, section).read()
+
+
+def export_report(spark: SparkSession, report_dir: str, out_dir: str, fmt: str = "csv") -> dict[str, str]:
+    """Write the current version of every section to ``out_dir`` as ``fmt`` (csv or parquet).
+
+    CSV output is headed. Each section keeps its partitioning (and so its
+    order across part files); nothing is funnelled through one task. Returns
+    the folder written per section.
+    """
+    written = {}
+    for section in SECTIONS:
+        df = read_section(spark, report_dir, section)
+        if df is None:
+            continue
+        path = section_path(out_dir, section)
+        writer = df.write.mode("errorifexists")
+        if fmt == "csv":
+            writer.option("header", True).csv(path)
+        elif fmt == "parquet":
+            writer.parquet(path)
+        else:
+            raise ValueError("fmt must be 'csv' or 'parquet'")
+        written[section] = path
+    return written
