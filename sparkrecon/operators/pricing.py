@@ -316,3 +316,52 @@ def audit_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 20251231
     for the same input partitioning.
     """
     return detail.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def late_internal_loads(internal: DataFrame, cutoff: str = "20:00:00") -> DataFrame:
+    """Price keys whose first internal load arrived after the price date's cut-off.
+
+    The first load of a (price_date, security_id) is its earliest loaded_at
+    (later loads are reloads and do not make a key late). A key is late when
+    that first load is after ``price_date`` at ``cutoff`` (evening, local
+    time without zone); minutes_late counts whole minutes past the cut-off.
+    Output: price_date, security_id, first_loaded_at, minutes_late.
+    """
+    deadline = F.to_timestamp_ntz(F.concat(F.col("price_date").cast("string"), F.lit(" " + cutoff)))
+    first = internal.groupBy(*KEY).agg(F.min("loaded_at").alias("first_loaded_at"))
+    late_by = F.timestamp_diff("MINUTE", F.col("_deadline"), F.col("first_loaded_at"))
+    return (first.withColumn("_deadline", deadline)
+            .filter(F.col("first_loaded_at") > F.col("_deadline"))
+            .select(*KEY, "first_loaded_at", late_by.cast("bigint").alias("minutes_late")))
+
+
+def stale_internal_prices(vendor: DataFrame, internal: DataFrame) -> DataFrame:
+    """Current internal closes left unchanged while the vendor's close moved.
+
+    Both feeds are first reduced to one row per security and date (the
+    latest internal load; the vendor close, whose copies are identical).
+    Within each security, in date order over the dates both feeds priced, a
+    row is stale when its internal close equals the previous row's internal
+    close and its vendor close differs from the previous vendor close (NULL
+    prices are never stale). stale_days numbers consecutive stale rows, so a
+    feed that stopped updating shows a growing count. The windows hold one
+    row per business day per security.
+    Output: price_date, security_id, internal_price, vendor_price,
+    prev_vendor_price, stale_days.
+    """
+    v = vendor.groupBy(*KEY).agg(F.max("close_price").alias("vendor_price"))
+    i = current_internal_prices(internal).select(*KEY, F.col("close_price").alias("internal_price"))
+    w = Window.partitionBy("security_id").orderBy("price_date")
+    prev_i = F.lag("internal_price").over(w)
+    prev_v = F.lag("vendor_price").over(w)
+    stale = F.coalesce((F.col("internal_price") == F.col("_prev_i"))
+                       & (F.col("vendor_price") != F.col("prev_vendor_price")), F.lit(False))
+    run = F.sum(F.when(F.col("_stale"), 0).otherwise(1)).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (v.join(i, KEY, "inner")
+              .withColumn("_prev_i", prev_i).withColumn("prev_vendor_price", prev_v)
+              .withColumn("_stale", stale).withColumn("_run", run))
+    days = F.row_number().over(Window.partitionBy("security_id", "_run").orderBy("price_date"))
+    return (ranked.filter("_stale")
+            .select(*KEY, "internal_price", "vendor_price", "prev_vendor_price",
+                    days.cast("bigint").alias("stale_days")))

@@ -101,3 +101,11 @@ def current_internal_prices(spark: SparkSession, tables_dir: str, out_dir: str |
     table = VersionedTable(spark, out_dir or shared_dir(spark, "sparkrecon", "current_internal_prices"))
     table.commit(ops.current_internal_prices(read_input(spark, tables_dir, "internal_prices")))
     return table.read()
+
+
+def late_internal_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.late_internal_loads(read_input(spark, tables_dir, "internal_prices"))
+
+
+def stale_internal_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.stale_internal_prices(*_read(spark, tables_dir, "vendor_prices", "internal_prices"))

@@ -135,3 +135,38 @@ def test_repeated_keys_multiply(spark):
     assert pricing.price_coverage(vendor, internal).count() == 4
     summary = pricing.daily_pricing_summary(vendor, internal).first()
     assert (summary["total_securities"], summary["price_discrepancies"], summary["critical_issues"]) == (4, 2, 2)
+
+
+def test_late_loads_judge_the_first_load_against_the_cutoff(spark):
+    day = dt.date(2025, 3, 3)
+    loads = spark.createDataFrame([
+        (day, "ON_TIME", D("1"), dt.datetime(2025, 3, 3, 20, 0)),
+        (day, "JUST_LATE", D("1"), dt.datetime(2025, 3, 3, 20, 0, 59)),
+        (day, "MORNING", D("1"), dt.datetime(2025, 3, 4, 8, 30)),
+        (day, "RELOADED", D("1"), dt.datetime(2025, 3, 3, 18, 0)),
+        (day, "RELOADED", D("2"), dt.datetime(2025, 3, 5, 9, 0)),
+        (day, "NO_TIME", D("1"), None),
+        (day, "REPEATED", D("1"), dt.datetime(2025, 3, 3, 21, 0)),
+        (day, "REPEATED", D("1"), dt.datetime(2025, 3, 3, 21, 0)),
+    ], INTERNAL_PRICES)
+    got = {r["security_id"]: (r["first_loaded_at"], r["minutes_late"])
+           for r in pricing.late_internal_loads(loads).collect()}
+    assert got == {"JUST_LATE": (dt.datetime(2025, 3, 3, 20, 0, 59), 0),
+                   "MORNING": (dt.datetime(2025, 3, 4, 8, 30), 750),
+                   "REPEATED": (dt.datetime(2025, 3, 3, 21, 0), 60)}
+    later = {r["security_id"] for r in pricing.late_internal_loads(loads, cutoff="21:30:00").collect()}
+    assert later == {"MORNING"}
+
+
+def test_stale_prices_count_runs_of_unchanged_internal_closes(spark):
+    internal_closes = ["10", "10", "10", "11", "11", "11", None, None]
+    vendor_closes = ["10", "11", "12", "12", "13", "13", "14", "15"]
+    days = [dt.date(2025, 3, 3) + dt.timedelta(days=k) for k in range(len(vendor_closes))]
+    vendor = spark.createDataFrame([(d, "S", _price(v), "VENDOR") for d, v in zip(days, vendor_closes)]
+                                   + [(days[1], "S", D("11"), "VENDOR")], VENDOR_PRICES)
+    internal = spark.createDataFrame(
+        [(d, "S", _price(i), LOADED) for d, i in zip(days, internal_closes)]
+        + [(days[2], "S", D("9"), LOADED - dt.timedelta(hours=1))], INTERNAL_PRICES)
+    got = [(r["price_date"], r["prev_vendor_price"], r["stale_days"])
+           for r in pricing.stale_internal_prices(vendor, internal).orderBy("price_date").collect()]
+    assert got == [(days[1], D("10"), 1), (days[2], D("11"), 2), (days[4], D("12"), 1)]
