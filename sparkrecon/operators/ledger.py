@@ -371,3 +371,111 @@ def item_level_matching(txns: DataFrame, gl: DataFrame, max_lag_days: int = 2,
         no_date.alias("txn_date"), "entry_date", F.col("posted").alias("amount"), no_int.alias("lag_days"),
         F.lit("UNMATCHED POSTING").alias("match_status"))
     return out.unionByName(left_t).unionByName(left_g).select(*cols)
+
+
+ADJUSTMENT_PREFIX = "Manual journal"
+REVERSAL_PREFIX = "Reversal of manual journal"
+
+
+def _pair_reversals(adjustments: DataFrame, reversals: DataFrame) -> DataFrame:
+    """One-to-one pairs of reversals with the adjustments they undo.
+
+    Within an account and an adjustment amount, adjustments and the reversals
+    of opposite amount are numbered in posting order; the n-th reversal pairs
+    with the n-th adjustment when it was posted after it. Numbering within the
+    key keeps repeated amounts one to one, never all pairs of a group.
+    """
+    by_posting = Window.partitionBy("account_id", "_amt").orderBy("gl_id")
+    a = (adjustments.select("gl_id", "entry_date", "account_id", F.col("amount").alias("_amt"))
+         .withColumn("_n", F.row_number().over(by_posting))
+         .select("account_id", "_amt", "_n", F.col("gl_id").alias("adj_gl_id"),
+                 F.col("entry_date").alias("adj_date")))
+    r = (reversals.select("gl_id", "entry_date", "account_id", (-F.col("amount")).cast(AMOUNT).alias("_amt"))
+         .withColumn("_n", F.row_number().over(by_posting))
+         .select("account_id", "_amt", "_n", F.col("gl_id").alias("rev_gl_id"),
+                 F.col("entry_date").alias("rev_date")))
+    return (a.join(r, ["account_id", "_amt", "_n"], "inner")
+            .filter(F.col("adj_gl_id") < F.col("rev_gl_id"))
+            .select("adj_gl_id", "adj_date", "rev_gl_id", "rev_date"))
+
+
+def manual_journal_review(gl: DataFrame) -> DataFrame:
+    """Manual ledger adjustments, their reversals, and adjustments never reversed.
+
+    Manual postings carry no security. An adjustment's description starts
+    with 'Manual journal', a reversal's with 'Reversal of manual journal'
+    (exact case); the reason is the text after the first ' — '. A posting's
+    amount is debit - credit with a NULL side read as zero (NULL when both
+    are NULL, which never pairs). Exact repeated rows count once.
+
+    Reversals pair first with labelled adjustments, then the rest with
+    security-less postings whose description is NULL (an adjustment that lost
+    its text); see ``_pair_reversals`` for the rule. Unlabelled postings are
+    listed only when a reversal pairs with them, since fees without text look
+    the same. A NULL account never pairs.
+
+    The ledger is scanned once: the manual postings, a small share of it, are
+    checkpointed (to the shared checkpoint folder) and every pairing step
+    reads that copy, which also cuts the lineage.
+
+    Output: gl_id, entry_date, account_id, amount, kind ('ADJUSTMENT',
+    'REVERSAL'), reason, status ('REVERSED', 'OPEN' for adjustments;
+    'REVERSES', 'ORPHAN REVERSAL' for reversals), paired_gl_id,
+    paired_entry_date.
+    """
+    desc = F.col("description")
+    debit, credit = F.col("debit"), F.col("credit")
+    amount = F.when(debit.isNull() & credit.isNull(), F.lit(None)).otherwise(
+        F.coalesce(debit, dec(0)) - F.coalesce(credit, dec(0))).cast(AMOUNT)
+    kind = (F.when(desc.startswith(REVERSAL_PREFIX), "REVERSAL")
+            .when(desc.startswith(ADJUSTMENT_PREFIX), "ADJUSTMENT")
+            .when(desc.isNull(), "UNLABELLED"))
+    reason = F.nullif(F.regexp_extract(desc, "(?s)— (.*)$", 1), F.lit(""))
+    manual = (gl.filter(F.col("security_id").isNull())
+              .select("gl_id", "entry_date", "account_id", "debit", "credit", "description").distinct()
+              .select("gl_id", "entry_date", "account_id", amount.alias("amount"), kind.alias("kind"),
+                      reason.alias("reason"))
+              .filter(F.col("kind").isNotNull())
+              .checkpoint())
+    adjustments = manual.filter(F.col("kind") == "ADJUSTMENT")
+    reversals = manual.filter(F.col("kind") == "REVERSAL")
+    unlabelled = manual.filter(F.col("kind") == "UNLABELLED")
+
+    labelled = _pair_reversals(adjustments, reversals)
+    rest = reversals.join(labelled.select(F.col("rev_gl_id").alias("gl_id")), "gl_id", "left_anti")
+    recovered = _pair_reversals(unlabelled, rest)
+    pairs = labelled.unionByName(recovered)
+
+    cols = ["gl_id", "entry_date", "account_id", "amount", "kind", "reason", "status", "paired_gl_id",
+            "paired_entry_date"]
+    by_adj = pairs.select(F.col("adj_gl_id").alias("gl_id"), F.col("rev_gl_id").alias("paired_gl_id"),
+                          F.col("rev_date").alias("paired_entry_date"))
+    by_rev = pairs.select(F.col("rev_gl_id").alias("gl_id"), F.col("adj_gl_id").alias("paired_gl_id"),
+                          F.col("adj_date").alias("paired_entry_date"))
+    adj_out = (adjustments.join(by_adj, "gl_id", "left")
+               .unionByName(unlabelled.join(by_adj, "gl_id", "inner"))
+               .withColumn("kind", F.lit("ADJUSTMENT"))
+               .withColumn("status", F.when(F.col("paired_gl_id").isNull(), "OPEN").otherwise("REVERSED")))
+    rev_out = (reversals.join(by_rev, "gl_id", "left")
+               .withColumn("status", F.when(F.col("paired_gl_id").isNull(), "ORPHAN REVERSAL")
+                           .otherwise("REVERSES")))
+    return adj_out.select(*cols).unionByName(rev_out.select(*cols))
+
+
+def manual_journal_summary(gl: DataFrame) -> DataFrame:
+    """Per account: manual adjustments, how many were reversed, what is still open.
+
+    Built on ``manual_journal_review``. open_amount sums the amounts of the
+    open adjustments (NULL when none has an amount); NULL accounts form one
+    row. Output: account_id, adjustments, reversed, open_adjustments,
+    open_amount, orphan_reversals.
+    """
+    review = manual_journal_review(gl)
+    is_adj = F.col("kind") == "ADJUSTMENT"
+    is_open = F.col("status") == "OPEN"
+    return (review.groupBy("account_id")
+            .agg(F.count(F.when(is_adj, 1)).alias("adjustments"),
+                 F.count(F.when(F.col("status") == "REVERSED", 1)).alias("reversed"),
+                 F.count(F.when(is_open, 1)).alias("open_adjustments"),
+                 F.sum(F.when(is_open, F.col("amount"))).cast(AMOUNT).alias("open_amount"),
+                 F.count(F.when(F.col("status") == "ORPHAN REVERSAL", 1)).alias("orphan_reversals")))

@@ -66,3 +66,11 @@ def item_level_matching(spark: SparkSession, tables_dir: str, work_dir: str | No
     """Item-level matching; each pass is written to a fresh folder under the shared checkpoint folder."""
     work_dir = work_dir or shared_dir(spark, "sparkrecon", "item_level_matching", uuid.uuid4().hex)
     return ops.item_level_matching(*_sides(spark, tables_dir), work_dir=work_dir)
+
+
+def manual_journal_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.manual_journal_review(read_input(spark, tables_dir, "gl_entries"))
+
+
+def manual_journal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.manual_journal_summary(read_input(spark, tables_dir, "gl_entries"))

@@ -104,3 +104,48 @@ def test_late_posting_is_paired_with_its_offset(spark):
         [(d1, D("250.00"), d2, 1)]
     cum = {r["recon_date"]: r["cumulative_break"] for r in ledger.cumulative_breaks(txns, gl).collect()}
     assert cum == {d1: D("250.00"), d2: D("0.00")}
+
+
+def test_manual_journals_pair_reversals_one_to_one(spark):
+    adj, rev = "Manual journal — rounding", "Reversal of manual journal — rounding"
+    d = dt.date(2025, 3, 3)
+    rows = [
+        (1, d, "A", None, D("10"), D("0"), adj),
+        (2, d, "A", None, D("0"), D("10"), rev),
+        (3, d, "A", None, D("10"), D("0"), adj),
+        (4, d, "A", None, D("10"), D("0"), adj),
+        (5, d + dt.timedelta(days=2), "A", None, D("0"), D("10"), rev),
+        (10, d, "B", None, D("0"), D("3"), rev),
+        (11, d, "B", None, D("3"), D("0"), adj),
+        (20, d, "C", None, None, D("5"), None),
+        (21, d, "C", None, D("5"), D("0"), rev),
+        (22, d, "C", None, D("0"), D("7"), None),
+        (23, d, "C", None, D("0"), D("9"), "Fee charged C"),
+        (24, d, "C", "SEC", D("9"), D("0"), adj),
+        (25, d, "C", None, D("9"), D("0"), "manual journal — lower case"),
+        (30, d, None, None, D("4"), D("0"), adj),
+        (31, d, None, None, D("0"), D("4"), rev),
+        (40, d, "D", None, D("0"), D("2"), adj),
+        (40, d, "D", None, D("0"), D("2"), adj),
+        (50, d, "E", None, None, None, adj),
+        (51, d, "E", None, None, None, rev),
+    ]
+    gl = spark.createDataFrame(rows, GL_ENTRIES)
+    got = {r["gl_id"]: (r["kind"], r["status"], r["paired_gl_id"])
+           for r in ledger.manual_journal_review(gl).collect()}
+    assert got == {
+        1: ("ADJUSTMENT", "REVERSED", 2), 2: ("REVERSAL", "REVERSES", 1),
+        3: ("ADJUSTMENT", "REVERSED", 5), 4: ("ADJUSTMENT", "OPEN", None), 5: ("REVERSAL", "REVERSES", 3),
+        10: ("REVERSAL", "ORPHAN REVERSAL", None), 11: ("ADJUSTMENT", "OPEN", None),
+        20: ("ADJUSTMENT", "REVERSED", 21), 21: ("REVERSAL", "REVERSES", 20),
+        30: ("ADJUSTMENT", "OPEN", None), 31: ("REVERSAL", "ORPHAN REVERSAL", None),
+        40: ("ADJUSTMENT", "OPEN", None),
+        50: ("ADJUSTMENT", "OPEN", None), 51: ("REVERSAL", "ORPHAN REVERSAL", None),
+    }
+    review = {r["gl_id"]: r for r in ledger.manual_journal_review(gl).collect()}
+    assert (review[1]["reason"], review[20]["reason"], review[20]["amount"]) == ("rounding", None, D("-5.00"))
+    assert review[3]["paired_entry_date"] == d + dt.timedelta(days=2)
+    summary = {r["account_id"]: tuple(r)[1:] for r in ledger.manual_journal_summary(gl).collect()}
+    assert summary["A"] == (3, 2, 1, D("10.00"), 0)
+    assert summary["B"] == (1, 0, 1, D("3.00"), 1)
+    assert summary["E"] == (1, 0, 1, None, 1)
