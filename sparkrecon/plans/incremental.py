@@ -11,7 +11,10 @@ Two stored tables, both append-only :class:`VersionedTable`\\ s:
 
 * ``side_totals``: per (date, account, side) the sum and non-NULL count of
   amount (transactions), debit and credit (postings); the row of the latest
-  run supersedes older rows of its key;
+  run supersedes older rows of its key. Every append is partitioned by date
+  and each marker lists the dates its run touched, so a run reads only the
+  date partitions it touches (a handful: today plus late bookings), never
+  the whole history;
 * ``recon``: the reconciliation rows, superseded the same way.
 
 The side-totals marker records the run number and the high-water ids; the
@@ -95,7 +98,7 @@ class IncrementalLedgerRecon:
 
     def __init__(self, spark: SparkSession, store_dir: str, tolerance="0.01", critical=10000):
         self.spark = spark
-        self.sides = VersionedTable(spark, f"{store_dir}/side_totals")
+        self.sides = VersionedTable(spark, f"{store_dir}/side_totals_by_date")
         self.recon = VersionedTable(spark, f"{store_dir}/recon")
         self.tolerance, self.critical = tolerance, critical
 
@@ -123,19 +126,34 @@ class IncrementalLedgerRecon:
                      "txn_id": high_t if high_t is not None else marks["txn_id"],
                      "gl_id": high_g if high_g is not None else marks["gl_id"]}
         part = _partials(new_t, new_g).alias("p")
-        old = _latest(self.sides.read_or_empty(SIDE_TOTALS), KEY, "_run")
+        # The distinct dates of one increment: bounded by the calendar, not by
+        # the row count, so they travel in the marker and drive partition pruning.
+        dates = sorted({r[0] for r in part.select("recon_date").distinct().collect()},
+                       key=lambda d: (d is None, d))
+        new_marks["dates"] = [None if d is None else d.isoformat() for d in dates]
+        old = _latest(self._totals_of(new_marks["dates"]), KEY, "_run")
         touched_old = old.join(part.select(*KEY), _key_match(old, part, KEY), "left_semi").alias("o")
         merged = part.join(touched_old, _key_match(part, touched_old, KEY), "left")
         cols = [F.col(f"p.{k}").alias(k) for k in KEY]
         for m in MEASURES:
             total, n = _add(F.col(f"o.{m}"), F.col(f"o.{m}_n"), F.col(f"p.{m}"), F.col(f"p.{m}_n"))
             cols += [total.alias(m), n.alias(f"{m}_n")]
-        self.sides.append(merged.select(*cols, F.lit(run).cast("bigint").alias("_run")), info=new_marks)
+        self.sides.append(merged.select(*cols, F.lit(run).cast("bigint").alias("_run")), info=new_marks,
+                          partition_by=["recon_date"])
         self._reconcile(run, new_marks)
         return new_marks
 
+    def _totals_of(self, dates: list) -> DataFrame:
+        """Stored side-total rows of the given dates (ISO text, None for NULL)."""
+        day = F.col("recon_date")
+        known = [F.lit(d).cast("date") for d in dates if d is not None]
+        keep = day.isin(*known) if known else F.lit(False)
+        if None in dates:
+            keep = keep | day.isNull()
+        return self.sides.read_or_empty(SIDE_TOTALS).filter(keep)
+
     def _reconcile(self, run: int, marks: dict) -> None:
-        totals = self.sides.read_or_empty(SIDE_TOTALS)
+        totals = self._totals_of(marks.get("dates", []))
         touched = totals.filter(F.col("_run") == run).select("recon_date", "account_id").distinct()
         latest = _latest(totals, KEY, "_run")
         keys = ["recon_date", "account_id"]

@@ -5,6 +5,7 @@ of immutable versions under one folder::
 
     <path>/data/<version>-<run id>/   Parquet files of one version
     <path>/_log/<version>.json        commit marker
+    <path>/parts/<cols>=…/_w=<id>/    appends of a partitioned table (see append)
 
 A version becomes visible only when its marker exists, and the marker is
 created after its data is fully written. Readers take the highest committed
@@ -30,8 +31,12 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Sub-partition column naming the write an appended row belongs to.
+WRITE_ID = "_w"
+
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
@@ -103,6 +108,8 @@ class VersionedTable:
         marker = self.current()
         if marker is None:
             return None
+        if isinstance(marker["data"], dict):
+            return self._read_parts(marker["data"], schema)
         paths = marker["data"] if isinstance(marker["data"], list) else [marker["data"]]
         if not paths:
             return self.spark.createDataFrame([], schema) if schema is not None else None
@@ -111,6 +118,15 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def _read_parts(self, data: dict, schema: T.StructType | None) -> DataFrame | None:
+        if not data["writes"]:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField(WRITE_ID, T.StringType())]))
+        df = reader.parquet(data["parts"])
+        return df.filter(F.col(WRITE_ID).isin(*data["writes"])).drop(WRITE_ID)
+
     def read_or_empty(self, schema: T.StructType) -> DataFrame:
         df = self.read(schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
@@ -128,16 +144,30 @@ class VersionedTable:
         version = self._next_version()
         return self._mark(version, self._write(df, version, partition_by), info)
 
-    def append(self, df: DataFrame | None, info: dict | None = None) -> dict:
+    def append(self, df: DataFrame | None, info: dict | None = None, partition_by=None) -> dict:
         """Add ``df`` to the current version as one more immutable data folder.
 
         The new version lists the previous folders plus the new one, so an
         append costs the size of ``df``, never the size of the table. With
         ``df=None`` only ``info`` is recorded (an empty micro-batch).
+
+        With ``partition_by`` (a table must always be appended the same way)
+        every append goes under one partitioned root, ``<path>/parts``, in its
+        own ``_w=<write id>`` sub-partition, and the marker lists the committed
+        write ids. Readers keep only those ids, so a write stopped part-way is
+        never seen, and filters on the partition columns prune every append.
         """
         last = self.current()
-        folders = [] if last is None else (last["data"] if isinstance(last["data"], list) else [last["data"]])
         version = self._next_version()
+        if partition_by:
+            writes = list(last["data"]["writes"]) if last is not None else []
+            if df is not None:
+                write_id = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+                (df.withColumn(WRITE_ID, F.lit(write_id)).write.mode("append")
+                 .partitionBy(*partition_by, WRITE_ID).parquet(f"{self.path}/parts"))
+                writes.append(write_id)
+            return self._mark(version, {"parts": f"{self.path}/parts", "writes": writes}, info, take_next=False)
+        folders = [] if last is None else (last["data"] if isinstance(last["data"], list) else [last["data"]])
         if df is not None:
             folders = folders + [self._write(df, version)]
         return self._mark(version, folders, info, take_next=False)

@@ -31,3 +31,27 @@ def test_torn_marker_is_skipped(spark, scratch):
     t.commit(spark.range(6))
     assert t.read().count() == 6
     assert t.current()["version"] == 3
+
+
+def test_partitioned_appends_prune_and_hide_stopped_writes(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("day", T.LongType()), T.StructField("v", T.LongType())])
+    t = VersionedTable(spark, f"{scratch}/t")
+
+    def rows(lo, hi):
+        return spark.range(lo, hi).select((F.col("id") % 3).alias("day"), F.col("id").alias("v"))
+
+    t.append(rows(0, 9), info={"run": 1}, partition_by=["day"])
+    t.append(None, info={"run": 2}, partition_by=["day"])
+    t.append(rows(9, 12), info={"run": 3}, partition_by=["day"])
+    # A writer that stopped after writing its files and before its marker.
+    (rows(100, 130).withColumn("_w", F.lit("000000000004-stopped")).write.mode("append")
+     .partitionBy("day", "_w").parquet(f"{scratch}/t/parts"))
+    assert sorted(r.v for r in t.read(schema).collect()) == list(range(12))
+    one_day = t.read(schema).filter(F.col("day") == 1)
+    assert sorted(r.v for r in one_day.collect()) == [1, 4, 7, 10]
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert [m["info"]["run"] for m in t.log()] == [1, 2, 3]
