@@ -11,10 +11,10 @@ Two stored tables, both append-only :class:`VersionedTable`\\ s:
 
 * ``side_totals``: per (date, account, side) the sum and non-NULL count of
   amount (transactions), debit and credit (postings); the row of the latest
-  run supersedes older rows of its key. Every append is partitioned by date
-  and each marker lists the dates its run touched, so a run reads only the
-  date partitions it touches (a handful: today plus late bookings), never
-  the whole history;
+  run supersedes older rows of its key. Every append is partitioned by month
+  and sorted by date, and each marker lists the dates its run touched, so a
+  run reads only the months it touches and, within them, only the row groups
+  of its dates (today plus late bookings), never the whole history;
 * ``recon``: the reconciliation rows, superseded the same way.
 
 The side-totals marker records the run number and the high-water ids; the
@@ -25,12 +25,14 @@ with no new rows commits nothing, so repeating a run changes nothing.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrecon.operators.ledger import AMOUNT, classify, match_sides
-from sparkrecon.sources.store import VersionedTable, shared_dir
+from sparkrecon.sources.store import MONTH, VersionedTable, month_schema, select_dates, shared_dir, with_month
 
 SUM = T.DecimalType(38, 2)
 KEY = ["recon_date", "account_id", "side"]
@@ -98,7 +100,7 @@ class IncrementalLedgerRecon:
 
     def __init__(self, spark: SparkSession, store_dir: str, tolerance="0.01", critical=10000):
         self.spark = spark
-        self.sides = VersionedTable(spark, f"{store_dir}/side_totals_by_date")
+        self.sides = VersionedTable(spark, f"{store_dir}/side_totals_by_month")
         self.recon = VersionedTable(spark, f"{store_dir}/recon")
         self.tolerance, self.critical = tolerance, critical
 
@@ -138,19 +140,15 @@ class IncrementalLedgerRecon:
         for m in MEASURES:
             total, n = _add(F.col(f"o.{m}"), F.col(f"o.{m}_n"), F.col(f"p.{m}"), F.col(f"p.{m}_n"))
             cols += [total.alias(m), n.alias(f"{m}_n")]
-        self.sides.append(merged.select(*cols, F.lit(run).cast("bigint").alias("_run")), info=new_marks,
-                          partition_by=["recon_date"])
+        delta = with_month(merged.select(*cols, F.lit(run).cast("bigint").alias("_run")), "recon_date")
+        self.sides.append(delta, info=new_marks, partition_by=[MONTH], sort_by=["recon_date"])
         self._reconcile(run, new_marks)
         return new_marks
 
     def _totals_of(self, dates: list) -> DataFrame:
         """Stored side-total rows of the given dates (ISO text, None for NULL)."""
-        day = F.col("recon_date")
-        known = [F.lit(d).cast("date") for d in dates if d is not None]
-        keep = day.isin(*known) if known else F.lit(False)
-        if None in dates:
-            keep = keep | day.isNull()
-        return self.sides.read_or_empty(SIDE_TOTALS).filter(keep)
+        days = [None if d is None else date.fromisoformat(d) for d in dates]
+        return select_dates(self.sides.read_or_empty(month_schema(SIDE_TOTALS)), "recon_date", days)
 
     def _reconcile(self, run: int, marks: dict) -> None:
         totals = self._totals_of(marks.get("dates", []))

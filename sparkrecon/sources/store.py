@@ -53,6 +53,43 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+# Partition column of date-keyed appends: the first day of the row's month.
+MONTH = "_month"
+
+
+def select_partitions(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose ``column`` is one of ``values`` (None selects NULL).
+
+    On a partition column of a partitioned table the filter prunes folders,
+    so only the listed partitions are read.
+    """
+    col = F.col(column)
+    known = [v for v in values if v is not None]
+    keep = col.isin(*known) if known else F.lit(False)
+    if any(v is None for v in values):
+        keep = keep | col.isNull()
+    return df.filter(keep)
+
+
+def with_month(df: DataFrame, date_column: str) -> DataFrame:
+    """``df`` with the month partition column of ``date_column``."""
+    return df.withColumn(MONTH, F.trunc(F.col(date_column), "month"))
+
+
+def month_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+
+
+def select_dates(df: DataFrame, date_column: str, dates) -> DataFrame:
+    """Rows of the given dates from a table appended by month.
+
+    The month filter prunes folders and the date filter is pushed to Parquet,
+    where the date-sorted files let row-group statistics skip other days.
+    """
+    months = {None if d is None else d.replace(day=1) for d in dates}
+    return select_partitions(select_partitions(df, MONTH, months), date_column, dates).drop(MONTH)
+
+
 class VersionedTable:
     """A Parquet dataset replaced or merged one committed version at a time."""
 
@@ -144,7 +181,7 @@ class VersionedTable:
         version = self._next_version()
         return self._mark(version, self._write(df, version, partition_by), info)
 
-    def append(self, df: DataFrame | None, info: dict | None = None, partition_by=None) -> dict:
+    def append(self, df: DataFrame | None, info: dict | None = None, partition_by=None, sort_by=None) -> dict:
         """Add ``df`` to the current version as one more immutable data folder.
 
         The new version lists the previous folders plus the new one, so an
@@ -156,6 +193,8 @@ class VersionedTable:
         own ``_w=<write id>`` sub-partition, and the marker lists the committed
         write ids. Readers keep only those ids, so a write stopped part-way is
         never seen, and filters on the partition columns prune every append.
+        ``sort_by`` orders the rows inside each file, so Parquet statistics
+        can skip row groups on those columns too.
         """
         last = self.current()
         version = self._next_version()
@@ -163,8 +202,13 @@ class VersionedTable:
             writes = list(last["data"]["writes"]) if last is not None else []
             if df is not None:
                 write_id = f"{version:012d}-{uuid.uuid4().hex[:12]}"
-                (df.withColumn(WRITE_ID, F.lit(write_id)).write.mode("append")
-                 .partitionBy(*partition_by, WRITE_ID).parquet(f"{self.path}/parts"))
+                # Rebalancing on the partition columns gives each partition a few
+                # files instead of one per task, and adaptive execution still
+                # splits a partition too large for one task.
+                out = df.withColumn(WRITE_ID, F.lit(write_id)).hint("rebalance", *partition_by)
+                if sort_by:
+                    out = out.sortWithinPartitions(*partition_by, *sort_by)
+                out.write.mode("append").partitionBy(*partition_by, WRITE_ID).parquet(f"{self.path}/parts")
                 writes.append(write_id)
             return self._mark(version, {"parts": f"{self.path}/parts", "writes": writes}, info, take_next=False)
         folders = [] if last is None else (last["data"] if isinstance(last["data"], list) else [last["data"]])

@@ -29,16 +29,21 @@ def batch_info(table: VersionedTable, stream: str, batch_id: int) -> dict:
     return {"stream": stream, "batch": batch_id, "batches": batches}
 
 
-def append_batch(table: VersionedTable, stream: str, batch_id: int, df: DataFrame | None) -> bool:
+def append_batch(table: VersionedTable, stream: str, batch_id: int, df: DataFrame | None,
+                 partition_by=None, sort_by=None) -> bool:
     """Append one micro-batch's rows unless that batch is already committed."""
     if batch_id <= last_batch(table, stream):
         return False
-    table.append(df, info=batch_info(table, stream, batch_id))
+    table.append(df, info=batch_info(table, stream, batch_id), partition_by=partition_by, sort_by=sort_by)
     return True
 
 
 def compact(table: VersionedTable, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the appended deltas by one version holding ``reduce(all rows)``."""
+    """Replace the appended deltas by one version holding ``reduce(all rows)``.
+
+    For tables appended without partitioning (a partitioned table is pruned
+    by its partition columns instead, and keeps its appends).
+    """
     df = table.read()
     if df is None:
         return

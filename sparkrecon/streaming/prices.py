@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkrecon.operators.pricing import current_internal_prices, daily_pricing_summary
 from sparkrecon.schemas import INTERNAL_PRICES, VENDOR_PRICES
+from sparkrecon.sources.store import MONTH, month_schema, select_dates, with_month
 from sparkrecon.streaming import common
 
 
@@ -51,9 +52,10 @@ def maintain_pricing_summary(vendor: DataFrame, internal: DataFrame, store_dir:
                              available_now: bool = True) -> StreamingQuery:
     """Keep the daily pricing summary current as vendor rows and internal loads stream in.
 
-    Each micro-batch appends its raw rows to two stored tables, then
-    recomputes the summary of only the price dates the batch touched, from
-    all stored rows of those dates, and appends those summary rows. A late
+    Each micro-batch appends its raw rows to two stored tables partitioned
+    by month and sorted by price date, then recomputes the summary of only the price dates the
+    batch touched, from all stored rows of those dates (read by partition
+    pruning, not by scanning the history), and appends those summary rows. A late
     internal load therefore revises its date's counts. The summary is the
     latest row per date (:func:`pricing_summary`).
     """
@@ -67,13 +69,16 @@ def maintain_pricing_summary(vendor: DataFrame, internal: DataFrame, store_dir:
         try:
             v_new = batch.filter("side = 'V'").select(*VENDOR_PRICES.fieldNames())
             i_new = batch.filter("side = 'I'").select(*INTERNAL_PRICES.fieldNames())
-            common.append_batch(v_tab, checkpoint, batch_id, v_new)
-            common.append_batch(i_tab, checkpoint, batch_id, i_new)
+            by_month = {"partition_by": [MONTH], "sort_by": ["price_date"]}
+            common.append_batch(v_tab, checkpoint, batch_id, with_month(v_new, "price_date"), **by_month)
+            common.append_batch(i_tab, checkpoint, batch_id, with_month(i_new, "price_date"), **by_month)
             if batch_id <= common.last_batch(s_tab, checkpoint):
                 return
-            dates = batch.select("price_date").distinct()
-            v_all = v_tab.read_or_empty(VENDOR_PRICES).join(dates, "price_date", "left_semi")
-            i_all = i_tab.read_or_empty(INTERNAL_PRICES).join(dates, "price_date", "left_semi")
+            # A batch's distinct dates are bounded by the calendar; as filters
+            # they make each batch read only its months and, in them, its days.
+            dates = [r[0] for r in batch.select("price_date").distinct().collect()]
+            v_all = select_dates(v_tab.read_or_empty(month_schema(VENDOR_PRICES)), "price_date", dates)
+            i_all = select_dates(i_tab.read_or_empty(month_schema(INTERNAL_PRICES)), "price_date", dates)
             touched = daily_pricing_summary(v_all, i_all).withColumn("_batch", F.lit(batch_id))
             common.append_batch(s_tab, checkpoint, batch_id, touched)
         finally:
