@@ -479,3 +479,44 @@ def manual_journal_summary(gl: DataFrame) -> DataFrame:
                  F.count(F.when(is_open, 1)).alias("open_adjustments"),
                  F.sum(F.when(is_open, F.col("amount"))).cast(AMOUNT).alias("open_amount"),
                  F.count(F.when(F.col("status") == "ORPHAN REVERSAL", 1)).alias("orphan_reversals")))
+
+
+def fx_exposure_by_currency(txns: DataFrame, master: DataFrame) -> DataFrame:
+    """Per trade date and currency: the transaction flows, as in ``transaction_totals``.
+
+    A transaction takes the currency of its security in the master. When that
+    is not possible, currency is NULL and ``basis`` says why: 'NO SECURITY'
+    (fees and other rows without a security), 'NOT IN MASTER', 'NO CURRENCY'
+    (every master copy of the security leaves it NULL) or 'CONFLICTING
+    CURRENCIES' (master copies disagree); otherwise basis is 'MASTER'. No
+    conversion is done: each currency's amounts are in that currency.
+
+    Transactions are first summed per date and security (the partial
+    aggregation absorbs hot securities map-side), so the master, reduced to
+    one row per security, joins one row per date and security.
+
+    Output: txn_date, currency, basis, trade_count, total_buys, total_sells,
+    income, net_flow.
+    """
+    amount = F.col("amount")
+    typ = F.col("txn_type")
+    per_security = (txns.groupBy("txn_date", "security_id")
+                    .agg(F.count(F.lit(1)).alias("trade_count"),
+                         F.sum(F.when(typ == "BUY", amount).otherwise(dec(0))).alias("total_buys"),
+                         F.sum(F.when(typ == "SELL", amount).otherwise(dec(0))).alias("total_sells"),
+                         F.sum(F.when(typ.isin(*INCOME_TYPES), amount).otherwise(dec(0))).alias("income"),
+                         F.sum(amount).alias("net_flow")))
+    currencies = (master.groupBy("security_id")
+                  .agg(F.min("currency").alias("_lo"), F.max("currency").alias("_hi"))
+                  .withColumn("_known", F.lit(True)))
+    basis = (F.when(F.col("security_id").isNull(), "NO SECURITY")
+             .when(F.col("_known").isNull(), "NOT IN MASTER")
+             .when(F.col("_lo").isNull(), "NO CURRENCY")
+             .when(F.col("_lo") != F.col("_hi"), "CONFLICTING CURRENCIES")
+             .otherwise("MASTER"))
+    return (per_security.join(currencies, "security_id", "left")
+            .withColumn("basis", basis)
+            .withColumn("currency", F.when(F.col("basis") == "MASTER", F.col("_lo")))
+            .groupBy("txn_date", "currency", "basis")
+            .agg(F.sum("trade_count").alias("trade_count"),
+                 *[_money(F.sum(c)).alias(c) for c in ("total_buys", "total_sells", "income", "net_flow")]))

@@ -74,3 +74,8 @@ def manual_journal_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manual_journal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.manual_journal_summary(read_input(spark, tables_dir, "gl_entries"))
+
+
+def fx_exposure_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.fx_exposure_by_currency(read_input(spark, tables_dir, "txns"),
+                                       read_input(spark, tables_dir, "securities_master"))

@@ -149,3 +149,43 @@ def test_manual_journals_pair_reversals_one_to_one(spark):
     assert summary["A"] == (3, 2, 1, D("10.00"), 0)
     assert summary["B"] == (1, 0, 1, D("3.00"), 1)
     assert summary["E"] == (1, 0, 1, None, 1)
+
+
+def test_fx_exposure_assigns_currency_from_the_master(spark):
+    from sparkrecon.schemas import SECURITIES_MASTER
+
+    d = dt.date(2025, 3, 3)
+    master = spark.createDataFrame([
+        ("USD1", "One", "Common Stock", "USD", "QNAX"),
+        ("USD1", "One, renamed", "Common Stock", "USD", "QNAX"),
+        ("GBP1", "Two", "Bond", "GBP", "OFFX"),
+        ("GBP2", "Three", "Bond", "GBP", "OFFX"),
+        ("BOTH", "Four", "Common Stock", "USD", "QNAX"),
+        ("BOTH", "Four", "Common Stock", "EUR", "QNAX"),
+        ("NOCCY", "Five", "Common Stock", None, "QNAX"),
+        (None, "No id", "Common Stock", "JPY", "QNAX"),
+    ], SECURITIES_MASTER)
+    rows = [
+        (1, d, "USD1", "BUY", 10, D("10"), D("100.00"), "PF1"),
+        (2, d, "USD1", "SELL", 5, D("10"), D("-50.00"), "PF2"),
+        (3, d, "USD1", "Buy", 1, D("10"), D("10.00"), "PF1"),
+        (4, d, "GBP1", "COUPON", None, D("1"), D("7.50"), "PF1"),
+        (5, d, "GBP2", "BUY", 1, D("99"), D("99.00"), "PF1"),
+        (6, d, "BOTH", "BUY", 1, D("5"), D("5.00"), "PF1"),
+        (7, d, "NOCCY", "BUY", 1, D("6"), D("6.00"), "PF1"),
+        (8, d, "GONE", "BUY", 1, D("8"), D("8.00"), "PF1"),
+        (9, d, None, "FEE", None, None, D("-1.25"), "PF1"),
+        (10, d, "USD1", "BUY", 1, D("1"), None, "PF1"),
+    ]
+    txns = spark.createDataFrame(rows, TXNS)
+    got = {(r["currency"], r["basis"]): (r["trade_count"], r["total_buys"], r["total_sells"], r["income"],
+                                         r["net_flow"])
+           for r in ledger.fx_exposure_by_currency(txns, master).collect()}
+    assert got == {
+        ("USD", "MASTER"): (4, D("100.00"), D("-50.00"), D("0.00"), D("60.00")),
+        ("GBP", "MASTER"): (2, D("99.00"), D("0.00"), D("7.50"), D("106.50")),
+        (None, "CONFLICTING CURRENCIES"): (1, D("5.00"), D("0.00"), D("0.00"), D("5.00")),
+        (None, "NO CURRENCY"): (1, D("6.00"), D("0.00"), D("0.00"), D("6.00")),
+        (None, "NOT IN MASTER"): (1, D("8.00"), D("0.00"), D("0.00"), D("8.00")),
+        (None, "NO SECURITY"): (1, D("0.00"), D("0.00"), D("0.00"), D("-1.25")),
+    }
