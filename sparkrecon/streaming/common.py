@@ -30,11 +30,21 @@ def batch_info(table: VersionedTable, stream: str, batch_id: int) -> dict:
 
 
 def append_batch(table: VersionedTable, stream: str, batch_id: int, df: DataFrame | None,
-                 partition_by=None, sort_by=None) -> bool:
-    """Append one micro-batch's rows unless that batch is already committed."""
+                 partition_by=None, sort_by=None,
+                 reduce: Callable[[DataFrame], DataFrame] | None = None, compact_every: int | None = None) -> bool:
+    """Append one micro-batch's rows unless that batch is already committed.
+
+    With ``compact_every`` (and the table's ``reduce``), every n-th batch also
+    folds the deltas into one version (:func:`compact`), so reads never open
+    more than n deltas. The compacted version keeps the batch marks, so a
+    replayed batch is still recognised; a stop between the append and the
+    compaction only postpones the compaction.
+    """
     if batch_id <= last_batch(table, stream):
         return False
     table.append(df, info=batch_info(table, stream, batch_id), partition_by=partition_by, sort_by=sort_by)
+    if compact_every and reduce is not None and (batch_id + 1) % compact_every == 0:
+        compact(table, reduce)
     return True
 
 

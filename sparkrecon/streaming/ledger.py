@@ -41,12 +41,14 @@ def side_totals(txns: DataFrame, gl: DataFrame) -> DataFrame:
 
 
 def maintain_ledger_recon(txns: DataFrame, gl: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Stream both sides into a table of per-side totals, updated group by group.
 
     In update mode each micro-batch emits only the groups it changed, with
     their new totals; they are appended with the batch id, and the newest
-    row of a group supersedes older ones (:func:`ledger_recon`).
+    row of a group supersedes older ones (:func:`ledger_recon`). With
+    ``compact_every`` the deltas are folded to the newest row per group every
+    n batches.
     """
     spark = txns.sparkSession
     target = common.table(spark, table_path)
@@ -54,17 +56,21 @@ def maintain_ledger_recon(txns: DataFrame, gl: DataFrame, table_path: str, check
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[F.col(c).cast(SIDE_TOTALS[c].dataType) for c in SIDE_TOTALS.fieldNames()
                               if c != "_batch"], F.lit(batch_id).cast("bigint").alias("_batch"))
-        common.append_batch(target, checkpoint, batch_id, rows)
+        common.append_batch(target, checkpoint, batch_id, rows, reduce=_newest_rows, compact_every=compact_every)
 
     query = side_totals(txns, gl).writeStream.outputMode("update").foreachBatch(merge)
     return common.run(query, checkpoint, available_now)
 
 
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """The newest stored row of each (date, account, side), with its batch id."""
+    return (rows.groupBy("recon_date", "account_id", "side")
+            .agg(F.max_by(F.struct(*SIDE_TOTALS.fieldNames()), "_batch").alias("r")).select("r.*"))
+
+
 def latest_side_totals(spark: SparkSession, table_path: str) -> DataFrame:
     rows = common.table(spark, table_path).read_or_empty(SIDE_TOTALS)
-    cols = [c for c in SIDE_TOTALS.fieldNames() if c != "_batch"]
-    return (rows.groupBy("recon_date", "account_id", "side")
-            .agg(F.max_by(F.struct(*cols), "_batch").alias("r")).select("r.*"))
+    return _newest_rows(rows).drop("_batch")
 
 
 def ledger_recon(spark: SparkSession, table_path: str, tolerance="0.01", critical=10000) -> DataFrame:

@@ -13,7 +13,7 @@ from sparkrecon.streaming import common
 
 
 def upsert_current_prices(loads: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Merge streamed internal price loads into the current-price table.
 
     Each micro-batch is reduced to its latest load per (price_date,
@@ -21,12 +21,15 @@ def upsert_current_prices(loads: DataFrame, table_path: str, checkpoint: str,
     load per key over all deltas (:func:`current_prices`), so a later load
     replaces an earlier one, an earlier one never replaces a later one, and
     the result does not depend on how the stream was cut into batches.
+    With ``compact_every`` the deltas are folded to one row per key every n
+    batches.
     """
     spark = loads.sparkSession
     target = common.table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        common.append_batch(target, checkpoint, batch_id, current_internal_prices(batch))
+        common.append_batch(target, checkpoint, batch_id, current_internal_prices(batch),
+                            reduce=current_internal_prices, compact_every=compact_every)
 
     return common.run(loads.writeStream.foreachBatch(merge), checkpoint, available_now)
 

@@ -25,21 +25,24 @@ PARSED = T.StructType([
 
 
 def load_feed_stream(lines: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Parse each landed delivery and append its classified lines.
 
     Every line is kept with its kind (header, empty, good, bad) and delivery
     time, so the loaded prices and the quarantine are views over the latest
     delivery of each file: a re-delivered file replaces its earlier rows, an
     older delivery arriving late never does, and a delivery holding only bad
-    lines still replaces the file's earlier prices.
+    lines still replaces the file's earlier prices. With ``compact_every``
+    the stored lines are reduced to each file's latest delivery every n
+    batches.
     """
     spark = lines.sparkSession
     target = common.table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_lines(batch).select(*PARSED.fieldNames())
-        common.append_batch(target, checkpoint, batch_id, parsed)
+        common.append_batch(target, checkpoint, batch_id, parsed, reduce=feed.latest_deliveries,
+                            compact_every=compact_every)
 
     return common.run(lines.writeStream.foreachBatch(merge), checkpoint, available_now)
 
