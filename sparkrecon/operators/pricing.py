@@ -64,38 +64,32 @@ def current_internal_prices(internal: DataFrame) -> DataFrame:
 def price_coverage(vendor: DataFrame, internal: DataFrame, vendor_name: str = "VENDOR") -> DataFrame:
     """Every key in either feed, with both prices and a coverage status.
 
-    Each vendor row pairs with every internal row of its key or stands alone
-    (a left join), and internal rows of keys the vendor lacks stand alone (an
-    anti join). Status, first match wins: no vendor row, 'MISSING IN
+    Each vendor row pairs with every internal row of its key or stands alone,
+    and internal rows of keys the vendor lacks stand alone. Status, first match wins: no vendor row, 'MISSING IN
     <vendor>'; internal price NULL, 'MISSING IN INTERNAL'; vendor price NULL,
     'MISSING IN <vendor>'; else 'MATCHED' (present, not necessarily equal).
     An internal-only row with a NULL price is thus missing in the vendor feed.
 
-    Two joins rather than one full outer join: adaptive execution can split
-    a skewed key of a left or anti join across tasks, but not of a full outer
-    join, and both joins shuffle the sides on the same key, so the shuffles
-    are shared.
+    Two left joins rather than one full outer join: vendor rows joined with
+    internal rows, and internal rows joined with vendor rows keeping those
+    that found none. Adaptive execution can split a skewed key of a left
+    join across tasks, but not of a full outer join. A NULL key matches
+    nothing and so stands alone, with no separate pass. Each side is scanned
+    and shuffled once per join: Spark adds a NOT NULL key filter to the
+    non-preserved side of a left join, so the two joins see different inputs
+    and cannot share a shuffle.
     """
     missing_vendor = f"MISSING IN {vendor_name}"
-    keyed = F.col("price_date").isNotNull() & F.col("security_id").isNotNull()
-    # Both joins read the same keyed inputs, so each side is shuffled once.
-    v_all, i_all = _vendor(vendor), _internal(internal)
-    v, i = v_all.filter(keyed), i_all.filter(keyed)
-    status = (F.when(F.col("internal_price").isNull(), "MISSING IN INTERNAL")
+    v = _vendor(vendor).withColumn("_vendor_row", F.lit(True))
+    i = _internal(internal)
+    status = (F.when(F.col("_vendor_row").isNull(), missing_vendor)
+              .when(F.col("internal_price").isNull(), "MISSING IN INTERNAL")
               .when(F.col("vendor_price").isNull(), missing_vendor)
               .otherwise("MATCHED"))
-    cols = [*KEY, "vendor_price", "internal_price", "status"]
-    no_vendor_price = F.lit(None).cast(PRICE).alias("vendor_price")
-    no_internal_price = F.lit(None).cast(PRICE).alias("internal_price")
-    both = v.join(i, KEY, "left").select(*KEY, "vendor_price", "internal_price", status.alias("status"))
-    internal_only = (i.join(v, KEY, "left_anti")
-                     .select(*KEY, no_vendor_price, "internal_price", F.lit(missing_vendor).alias("status")))
-    # A NULL key matches nothing: such rows stand alone without a join.
-    v_unkeyed = v_all.filter(~keyed).select(*KEY, "vendor_price", no_internal_price,
-                                            F.lit("MISSING IN INTERNAL").alias("status"))
-    i_unkeyed = i_all.filter(~keyed).select(*KEY, no_vendor_price, "internal_price",
-                                            F.lit(missing_vendor).alias("status"))
-    return both.unionByName(internal_only).unionByName(v_unkeyed).unionByName(i_unkeyed).select(*cols)
+    row = [*KEY, "vendor_price", "internal_price", status.alias("status")]
+    vendor_rows = v.join(i, KEY, "left").select(*row)
+    internal_only = i.join(v, KEY, "left").filter(F.col("_vendor_row").isNull()).select(*row)
+    return vendor_rows.unionByName(internal_only)
 
 
 def missing_prices(vendor: DataFrame, internal: DataFrame, master: DataFrame) -> DataFrame:
