@@ -137,7 +137,7 @@ def test_repeated_keys_multiply(spark):
     assert (summary["total_securities"], summary["price_discrepancies"], summary["critical_issues"]) == (4, 2, 2)
 
 
-def test_late_loads_judge_the_first_load_against_the_cutoff(spark):
+def test_late_loads_compare_the_first_load_with_the_cutoff(spark):
     day = dt.date(2025, 3, 3)
     loads = spark.createDataFrame([
         (day, "ON_TIME", D("1"), dt.datetime(2025, 3, 3, 20, 0)),
