@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, block:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (
         nodes.select("bits")
-        .repartition(tasks, "bits")  # few small rows come in, many postings leave
+        .repartition(tasks)  # few small rows come in, many postings leave
         .mapInArrow(_postings(shared), "key long, bits long")
         .repartition("key")
         .sortWithinPartitions("key")
