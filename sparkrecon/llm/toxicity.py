@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkrecon.llm import words
 from sparkrecon.llm.samples import labelled_sample
 
-SAMPLE_DOCS = 20_000  # labelled documents to fit on
+SAMPLE_DOCS = 6_000  # labelled documents to fit on
 FEATURES = 4096  # most telling features that get a weight
 STEMS = (3, 4, 5)  # bytes of a word's beginning that are features beside the whole word
 GRADES = 4  # clean, mild, harmful, severe
