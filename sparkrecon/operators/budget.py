@@ -19,6 +19,7 @@ from sparkrecon.functions.periods import month_date
 
 AMOUNT = T.DecimalType(24, 2)
 PCT1 = T.DecimalType(20, 1)
+TOTAL = T.DecimalType(18, 2)
 
 MATERIALITY_TIERS = ((15, "MATERIAL — EXPLAIN"), (5, "NOTABLE"))
 REPORT_TIERS = ((15, "MATERIAL"), (5, "NOTABLE"))
@@ -29,6 +30,8 @@ def _money(col: Column) -> Column:
 
 
 def _pct1(num: Column, den: Column) -> Column:
+    # Narrow totals leave the quotient enough places that rounding it once is exact.
+    num, den = num.cast(TOTAL), den.cast(TOTAL)
     return F.round(F.try_divide(num * dec(100), den), 1).cast(PCT1)
 
 

@@ -193,10 +193,11 @@ def order_ledger_report(report: DataFrame) -> DataFrame:
 def deduplicate_records(txns: DataFrame, gl: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop re-sent records: one transaction per txn_id, one posting per gl_id.
 
-    Rows sharing an id are identical, so which copy stays does not matter.
-    Postings that differ in gl_id stay even when otherwise equal.
+    Rows sharing an id are identical, so comparing whole rows gives the same
+    result and aggregates by hashing. Postings that differ in gl_id stay even
+    when otherwise equal. The postings' long descriptions are left out.
     """
-    return txns.dropDuplicates(["txn_id"]), gl.dropDuplicates(["gl_id"])
+    return txns.distinct(), gl.drop("description").distinct()
 
 
 def reconcile_ledger_deduplicated(txns: DataFrame, gl: DataFrame, **kw) -> DataFrame:
@@ -261,116 +262,85 @@ def break_streaks(txns: DataFrame, gl: DataFrame) -> DataFrame:
             .select("account_id", "start_date", "end_date", "days", "total_break"))
 
 
-def late_posting_offsets(txns: DataFrame, gl: DataFrame, max_days: int = 5) -> DataFrame:
-    """Pair a break caused by a late posting with its reversal on the posting date.
+def pair_items(items: DataFrame, keys: list[str], order: list[Column], carry: list[str]) -> DataFrame:
+    """Pair each closing item with the nearest open item of its key, one to one.
 
-    A trade posted late leaves the account short by x on the trade date and
-    over by x on the posting date. Candidate pairs are breaks of the same
-    account with exactly opposite amounts, the second 1..max_days calendar days
-    later; the equi-join on (account, amount) keeps candidates to equal
-    amounts, never all pairs of an account. Each break is used once: a pair is
-    kept when each side is the other's nearest candidate in time.
+    items: ``side`` is 1 for an item that opens and -1 for one that closes; ``order`` must put the
+    openers of a moment first. Adds ``paired``, a struct of the partner's ``carry`` columns, NULL for
+    an item without one. Works like matching brackets: an opener's depth is the running balance, a
+    closer's the balance before it, and within a depth a closer belongs to the opener just before it.
+    A closer that comes too early finds none and shifts nobody else's pair, and no distance in time is
+    too long. NULL keys equal each other.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    balance = F.sum("side").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    deep = items.withColumn("_depth", balance + F.when(F.col("side") < 0, 1).otherwise(0))
+    v = Window.partitionBy(*keys, "_depth").orderBy(*order)
+    other = F.struct("side", *carry)
+    deep = deep.withColumn("_before", F.lag(other).over(v)).withColumn("_after", F.lead(other).over(v))
+    partner = (F.when((F.col("side") < 0) & (F.col("_before.side") > 0), F.col("_before"))
+               .when((F.col("side") > 0) & (F.col("_after.side") < 0), F.col("_after")))
+    return deep.withColumn("paired", partner).drop("_depth", "_before", "_after")
+
+
+def late_posting_offsets(txns: DataFrame, gl: DataFrame) -> DataFrame:
+    """Pair the break of every late posting with its reversal on the posting date.
+
+    A trade posted late leaves its account off by x on the trade date and by -x on the posting date,
+    also when other breaks of those days hide it in the daily totals. So the pairs are the late
+    matches of :func:`item_level_matching`, however late.
 
     Output: account_id, break_date, break_amount, offset_date, offset_amount,
-    days_late.
+    days_late, txn_id, gl_id.
     """
-    breaks = (_account_rows(txns, gl)
-              .filter(F.col("status").isin(*BREAK_STATUSES)
-                      | F.col("status").isin("NO TRANSACTIONS", "NO GL ENTRY"))
-              .filter(F.col("break_amount") != dec(0))
-              .select("account_id", "recon_date", "break_amount"))
-    first = breaks.select("account_id", F.col("recon_date").alias("break_date"), "break_amount",
-                          (-F.col("break_amount")).cast(AMOUNT).alias("_want"))
-    second = breaks.select("account_id", F.col("recon_date").alias("offset_date"),
-                           F.col("break_amount").alias("_want"))
-    pairs = (first.join(second, ["account_id", "_want"], "inner")
-             .withColumn("offset_amount", F.col("_want"))
-             .withColumn("days_late", F.datediff("offset_date", "break_date"))
-             .filter((F.col("days_late") >= 1) & (F.col("days_late") <= max_days)))
-    by_first = Window.partitionBy("account_id", "break_date", "break_amount").orderBy("offset_date")
-    by_second = Window.partitionBy("account_id", "offset_date", "offset_amount").orderBy(
-        F.col("break_date").desc())
-    return (pairs.withColumn("_a", F.row_number().over(by_first))
-            .withColumn("_b", F.row_number().over(by_second))
-            .filter((F.col("_a") == 1) & (F.col("_b") == 1))
-            .select("account_id", "break_date", "break_amount", "offset_date", "offset_amount",
-                    F.col("days_late").cast("int").alias("days_late")))
-
-
-def item_level_matching(txns: DataFrame, gl: DataFrame, max_lag_days: int = 2,
-                        work_dir: str | None = None) -> DataFrame:
+    late = item_level_matching(txns, gl).filter(F.col("match_status") == "MATCHED LATE")
+    return late.select("account_id", F.col("txn_date").alias("break_date"), F.col("amount").alias("break_amount"),
+                       F.col("entry_date").alias("offset_date"),
+                       (-F.col("amount")).cast(AMOUNT).alias("offset_amount"),
+                       F.col("lag_days").alias("days_late"), "txn_id", "gl_id")
+
+
+def _posted(debit: Column, credit: Column) -> Column:
+    """debit - credit with a blank side read as zero; NULL when both are blank."""
+    return F.when(debit.isNotNull() | credit.isNotNull(),
+                  F.coalesce(debit, dec(0)) - F.coalesce(credit, dec(0))).cast(AMOUNT)
+
+
+def item_level_matching(txns: DataFrame, gl: DataFrame) -> DataFrame:
     """Match single postings to the transactions they record.
 
     After dropping re-sent records, a posting records a transaction when they
     share account and security (NULL security matching NULL, for fees and
-    adjustments), the posting's debit - credit equals the transaction amount,
-    and it is posted 0..max_lag_days calendar days after the trade date.
-
-    Matching runs in passes of increasing lag. In a pass both sides are keyed
-    on (account, security, amount, date), where the transaction's date is its
-    trade date plus the lag, and ranked by id within the key; one full outer
-    join on (key, rank) then pairs equal keys one to one, so repeated amounts
-    never produce all pairs, and the rows left on either side carry over to
-    the next pass. Each pass's result is written under ``work_dir`` (a
-    shared folder; without one, ``DataFrame.checkpoint`` is used), which cuts
-    the lineage so later passes never recompute earlier ones.
+    adjustments), the posting's debit - credit (a blank side is zero) equals
+    the transaction amount, and it is posted on the trade date or later.
+    Among equal items a posting takes the nearest open transaction, see
+    :func:`pair_items`; both tables are shuffled once.
 
     Output: txn_id, gl_id, account_id, security_id, txn_date, entry_date,
     amount, lag_days, match_status ('MATCHED', 'MATCHED LATE',
     'UNMATCHED TRANSACTION', 'UNMATCHED POSTING'). Split postings (one trade
-    posted in parts) are left unmatched.
+    posted in parts) are left unmatched, as are items without an account or amount.
     """
     t, g = deduplicate_records(txns, gl)
-    t = t.select("txn_id", "txn_date", "account_id", "security_id", "amount")
-    g = g.select("gl_id", "entry_date", "account_id", F.col("security_id").alias("g_security_id"),
-                 (F.col("debit") - F.col("credit")).cast(AMOUNT).alias("posted"))
-    ready_t = F.col("amount").isNotNull() & F.col("account_id").isNotNull()
-    ready_g = F.col("posted").isNotNull() & F.col("account_id").isNotNull()
-    never_t, open_t = t.filter(~ready_t | ready_t.isNull()), t.filter(ready_t)
-    never_g, open_g = g.filter(~ready_g | ready_g.isNull()), g.filter(ready_g)
-
-    def sec_key(col: str) -> Column:
-        # NULL security must pair with NULL security: key on a tagged text
-        # that keeps NULL apart from every real id.
-        return F.when(F.col(col).isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col(col)))
-
-    keys = ["account_id", "_sec", "_amt", "_d"]
-    matched = []
-    for lag in range(max_lag_days + 1):
-        tk = (open_t.withColumn("_sec", sec_key("security_id")).withColumn("_amt", F.col("amount"))
-              .withColumn("_d", F.date_add("txn_date", lag))
-              .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("txn_id"))))
-        gk = (open_g.withColumn("_sec", sec_key("g_security_id")).withColumn("_amt", F.col("posted"))
-              .withColumn("_d", F.col("entry_date"))
-              .withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("gl_id"))))
-        joined = tk.join(gk, [*keys, "_n"], "full_outer").drop(*keys[1:], "_n")
-        if work_dir is None:
-            joined = joined.checkpoint()
-        else:
-            path = f"{work_dir.rstrip('/')}/pass={lag}"
-            joined.write.mode("errorifexists").parquet(path)
-            joined = txns.sparkSession.read.parquet(path)
-        pair = F.col("txn_id").isNotNull() & F.col("gl_id").isNotNull()
-        matched.append(joined.filter(pair).withColumn("lag_days", F.lit(lag)))
-        open_t = joined.filter(F.col("gl_id").isNull()).select(*t.columns)
-        open_g = joined.filter(F.col("txn_id").isNull()).select(*g.columns)
-    cols = ["txn_id", "gl_id", "account_id", "security_id", "txn_date", "entry_date", "amount",
-            "lag_days", "match_status"]
-    out = None
-    for m in matched:
-        m = m.select("txn_id", "gl_id", "account_id", "security_id", "txn_date", "entry_date", "amount",
-                     F.col("lag_days").cast("int").alias("lag_days"),
-                     F.when(F.col("lag_days") == 0, "MATCHED").otherwise("MATCHED LATE").alias("match_status"))
-        out = m if out is None else out.unionByName(m)
-    no_int, no_date, no_long = F.lit(None).cast("int"), F.lit(None).cast("date"), F.lit(None).cast("bigint")
-    left_t = open_t.unionByName(never_t).select(
-        "txn_id", no_long.alias("gl_id"), "account_id", "security_id", "txn_date", no_date.alias("entry_date"),
-        "amount", no_int.alias("lag_days"), F.lit("UNMATCHED TRANSACTION").alias("match_status"))
-    left_g = open_g.unionByName(never_g).select(
-        no_long.alias("txn_id"), "gl_id", "account_id", F.col("g_security_id").alias("security_id"),
-        no_date.alias("txn_date"), "entry_date", F.col("posted").alias("amount"), no_int.alias("lag_days"),
-        F.lit("UNMATCHED POSTING").alias("match_status"))
-    return out.unionByName(left_t).unionByName(left_g).select(*cols)
+    items = t.select(F.lit(1).alias("side"), F.col("txn_id").alias("id"), F.col("txn_date").alias("day"),
+                     "account_id", "security_id", F.col("amount").cast(AMOUNT).alias("amount"))
+    items = items.unionByName(g.select(
+        F.lit(-1).alias("side"), F.col("gl_id").alias("id"), F.col("entry_date").alias("day"),
+        "account_id", "security_id", _posted(F.col("debit"), F.col("credit")).alias("amount")))
+    known = F.col("account_id").isNotNull() & F.col("amount").isNotNull()
+    # Items without an account or amount pair with nothing; their own id keeps them apart.
+    items = items.withColumn("_alone", F.when(~known, F.struct("side", "id")))
+    paired = pair_items(items, ["account_id", "security_id", "amount", "_alone"],
+                        [F.col("day"), F.col("side").desc(), F.col("id")], ["id", "day"])
+    is_txn, found = F.col("side") > 0, F.col("paired").isNotNull()
+    lag = F.datediff("day", "paired.day")
+    return paired.filter(~(is_txn & found)).select(
+        F.when(is_txn, F.col("id")).otherwise(F.col("paired.id")).alias("txn_id"),
+        F.when(~is_txn, F.col("id")).alias("gl_id"), "account_id", "security_id",
+        F.when(is_txn, F.col("day")).otherwise(F.col("paired.day")).alias("txn_date"),
+        F.when(~is_txn, F.col("day")).alias("entry_date"), "amount", lag.cast("int").alias("lag_days"),
+        F.when(is_txn, "UNMATCHED TRANSACTION").when(~found, "UNMATCHED POSTING")
+        .when(lag == 0, "MATCHED").otherwise("MATCHED LATE").alias("match_status"))
 
 
 ADJUSTMENT_PREFIX = "Manual journal"
@@ -378,25 +348,15 @@ REVERSAL_PREFIX = "Reversal of manual journal"
 
 
 def _pair_reversals(adjustments: DataFrame, reversals: DataFrame) -> DataFrame:
-    """One-to-one pairs of reversals with the adjustments they undo.
-
-    Within an account and an adjustment amount, adjustments and the reversals
-    of opposite amount are numbered in posting order; the n-th reversal pairs
-    with the n-th adjustment when it was posted after it. Numbering within the
-    key keeps repeated amounts one to one, never all pairs of a group.
-    """
-    by_posting = Window.partitionBy("account_id", "_amt").orderBy("gl_id")
-    a = (adjustments.select("gl_id", "entry_date", "account_id", F.col("amount").alias("_amt"))
-         .withColumn("_n", F.row_number().over(by_posting))
-         .select("account_id", "_amt", "_n", F.col("gl_id").alias("adj_gl_id"),
-                 F.col("entry_date").alias("adj_date")))
-    r = (reversals.select("gl_id", "entry_date", "account_id", (-F.col("amount")).cast(AMOUNT).alias("_amt"))
-         .withColumn("_n", F.row_number().over(by_posting))
-         .select("account_id", "_amt", "_n", F.col("gl_id").alias("rev_gl_id"),
-                 F.col("entry_date").alias("rev_date")))
-    return (a.join(r, ["account_id", "_amt", "_n"], "inner")
-            .filter(F.col("adj_gl_id") < F.col("rev_gl_id"))
-            .select("adj_gl_id", "adj_date", "rev_gl_id", "rev_date"))
+    """One-to-one pairs of reversals with the nearest open adjustment of opposite amount, in posting order."""
+    row = ["gl_id", "entry_date", "account_id"]
+    items = adjustments.select(F.lit(1).alias("side"), *row, F.col("amount").alias("_amt")).unionByName(
+        reversals.select(F.lit(-1).alias("side"), *row, (-F.col("amount")).cast(AMOUNT).alias("_amt")))
+    items = items.filter(F.col("account_id").isNotNull() & F.col("_amt").isNotNull())
+    paired = pair_items(items, ["account_id", "_amt"], [F.col("gl_id")], ["gl_id", "entry_date"])
+    return (paired.filter((F.col("side") < 0) & F.col("paired").isNotNull())
+            .select(F.col("paired.gl_id").alias("adj_gl_id"), F.col("paired.entry_date").alias("adj_date"),
+                    F.col("gl_id").alias("rev_gl_id"), F.col("entry_date").alias("rev_date")))
 
 
 def manual_journal_review(gl: DataFrame) -> DataFrame:
@@ -424,9 +384,7 @@ def manual_journal_review(gl: DataFrame) -> DataFrame:
     paired_entry_date.
     """
     desc = F.col("description")
-    debit, credit = F.col("debit"), F.col("credit")
-    amount = F.when(debit.isNull() & credit.isNull(), F.lit(None)).otherwise(
-        F.coalesce(debit, dec(0)) - F.coalesce(credit, dec(0))).cast(AMOUNT)
+    amount = _posted(F.col("debit"), F.col("credit"))
     kind = (F.when(desc.startswith(REVERSAL_PREFIX), "REVERSAL")
             .when(desc.startswith(ADJUSTMENT_PREFIX), "ADJUSTMENT")
             .when(desc.isNull(), "UNLABELLED"))

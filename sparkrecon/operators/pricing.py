@@ -55,10 +55,8 @@ def current_internal_prices(internal: DataFrame) -> DataFrame:
     partially on the map side, so a key reloaded many times, or a hot
     security, never gathers its rows in one task.
     """
-    latest = F.max_by(F.struct("close_price", "loaded_at"), F.col("loaded_at"))
-    return (internal.groupBy(*KEY).agg(latest.alias("_l"))
-            .select(*KEY, F.col("_l.close_price").alias("close_price"),
-                    F.col("_l.loaded_at").alias("loaded_at")))
+    return internal.groupBy(*KEY).agg(F.max_by("close_price", "loaded_at").alias("close_price"),
+                                      F.max("loaded_at").alias("loaded_at"))
 
 
 def price_coverage(vendor: DataFrame, internal: DataFrame, vendor_name: str = "VENDOR") -> DataFrame:
@@ -70,26 +68,18 @@ def price_coverage(vendor: DataFrame, internal: DataFrame, vendor_name: str = "V
     'MISSING IN <vendor>'; else 'MATCHED' (present, not necessarily equal).
     An internal-only row with a NULL price is thus missing in the vendor feed.
 
-    Two left joins rather than one full outer join: vendor rows joined with
-    internal rows, and internal rows joined with vendor rows keeping those
-    that found none. Adaptive execution can split a skewed key of a left
-    join across tasks, but not of a full outer join. A NULL key matches
-    nothing and so stands alone, with no separate pass. Each side is scanned
-    and shuffled once per join: Spark adds a NOT NULL key filter to the
-    non-preserved side of a left join, so the two joins see different inputs
-    and cannot share a shuffle.
+    One full outer join, so each side is read and shuffled once. Keys repeat
+    only through copies and reloads, so none is hot. A NULL key matches
+    nothing and stands alone.
     """
     missing_vendor = f"MISSING IN {vendor_name}"
     v = _vendor(vendor).withColumn("_vendor_row", F.lit(True))
-    i = _internal(internal)
     status = (F.when(F.col("_vendor_row").isNull(), missing_vendor)
               .when(F.col("internal_price").isNull(), "MISSING IN INTERNAL")
               .when(F.col("vendor_price").isNull(), missing_vendor)
               .otherwise("MATCHED"))
-    row = [*KEY, "vendor_price", "internal_price", status.alias("status")]
-    vendor_rows = v.join(i, KEY, "left").select(*row)
-    internal_only = i.join(v, KEY, "left").filter(F.col("_vendor_row").isNull()).select(*row)
-    return vendor_rows.unionByName(internal_only)
+    return (v.join(_internal(internal), KEY, "full_outer")
+            .select(*KEY, "vendor_price", "internal_price", status.alias("status")))
 
 
 def missing_prices(vendor: DataFrame, internal: DataFrame, master: DataFrame) -> DataFrame:
@@ -306,10 +296,14 @@ def approx_pct_diff_quantiles(vendor: DataFrame, internal: DataFrame, accuracy:
 def audit_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 20251231) -> DataFrame:
     """An independent Bernoulli sample of rows for manual review.
 
-    Each row is kept with probability ``fraction``; a seed repeats its pick
-    for the same input partitioning.
+    Each row is kept with probability ``fraction``, decided by a hash of its
+    values, the seed and, for repeated rows, the number of the copy. So a seed
+    repeats its pick however the input is partitioned.
     """
-    return detail.sample(withReplacement=False, fraction=fraction, seed=seed)
+    values = [F.col(c) for c in detail.columns]
+    copy = F.row_number().over(Window.partitionBy(*values).orderBy(F.lit(1)))
+    draw = F.pmod(F.xxhash64(*values, "_copy", F.lit(seed)), F.lit(1_000_000))
+    return detail.withColumn("_copy", copy).filter(draw < round(fraction * 1_000_000)).drop("_copy")
 
 
 def late_internal_loads(internal: DataFrame, cutoff: str = "20:00:00") -> DataFrame:

@@ -57,14 +57,15 @@ def duplicate_gl_postings(gl: DataFrame) -> DataFrame:
     Rows equal in entry_date, account_id, security_id, debit and credit
     (NULL equal to NULL) with more than one distinct gl_id; re-sent copies
     share a gl_id and count once. Posting ids are first reduced to one row per
-    (item, gl_id), so only the ids of real duplicates are gathered.
+    (item, gl_id), and ids are gathered only for items with more than one.
     """
     item = ["entry_date", "account_id", "security_id", "debit", "credit"]
-    ids = gl.select(*item, "gl_id").distinct()
-    return (ids.groupBy(*item)
-            .agg(F.count(F.lit(1)).alias("postings"),
-                 F.sort_array(F.collect_list("gl_id")).alias("gl_ids"))
-            .filter(F.col("postings") > 1))
+    repeated = (gl.groupBy(*item).agg(F.min("gl_id").alias("_lo"), F.max("gl_id").alias("_hi"))
+                .filter("_lo < _hi").select(*[F.col(c).alias(f"_{c}") for c in item]))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in item])
+    ids = gl.select(*item, "gl_id").join(repeated, same, "left_semi").distinct()
+    return ids.groupBy(*item).agg(F.count(F.lit(1)).alias("postings"),
+                                  F.sort_array(F.collect_list("gl_id")).alias("gl_ids"))
 
 
 def enforce_key(df: DataFrame, keys, order_by: list[Column]) -> DataFrame:
@@ -86,13 +87,14 @@ def clean_inputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
     One transaction per txn_id, one posting per gl_id, one internal price per
     key (the greatest loaded_at); exact repeated rows of the other inputs are
-    dropped (NULL equal to NULL). Nothing is trimmed or re-cased.
+    dropped (NULL equal to NULL). Nothing is trimmed or re-cased. The postings'
+    long descriptions, which no report uses, are left out.
     """
+    from sparkrecon.operators.ledger import deduplicate_records
     from sparkrecon.operators.pricing import current_internal_prices
 
     out = dict(tables)
-    out["txns"] = tables["txns"].dropDuplicates(["txn_id"])
-    out["gl_entries"] = tables["gl_entries"].dropDuplicates(["gl_id"])
+    out["txns"], out["gl_entries"] = deduplicate_records(tables["txns"], tables["gl_entries"])
     out["internal_prices"] = current_internal_prices(tables["internal_prices"])
     for name in ("vendor_prices", "securities_master", "budget_vs_actuals"):
         out[name] = tables[name].distinct()

@@ -47,3 +47,9 @@ def tag_exceptions(df: DataFrame, columns=None, palette=PALETTE) -> DataFrame:
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     return df.select("*", *[fill_colour(F.col(c), palette).alias(f"{c}_fill") for c in columns])
+
+
+def order_dashboard(dashboard: DataFrame) -> DataFrame:
+    """The dashboard's checks in their fixed order."""
+    place = F.array_position(F.array(*[F.lit(c) for c in CHECKS]), F.col("Check"))
+    return dashboard.orderBy(place)

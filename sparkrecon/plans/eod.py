@@ -47,10 +47,7 @@ def run_report(spark: SparkSession, tables: dict[str, DataFrame], report_dir: st
                             stored["Budget Variance"])
     if "Dashboard" not in sections:
         return dash
-    return (report_sink.write_section(spark, report_dir, "Dashboard", dash, run_id)
-            .withColumn("_ord", F.array_position(F.array(*[F.lit(c) for c in report.CHECKS]),
-                                                 F.col("Check")))
-            .orderBy("_ord").drop("_ord"))
+    return report.order_dashboard(report_sink.write_section(spark, report_dir, "Dashboard", dash, run_id))
 
 
 def report_dir_for(spark: SparkSession, name: str = "eod_report") -> str:

@@ -123,6 +123,9 @@ class IncrementalLedgerRecon:
         high_g = new_g.agg(F.max("gl_id")).first()[0]
         if high_t is None and high_g is None:
             return marks
+        # Rows that arrive from here on belong to the next run.
+        new_t = new_t.filter(F.col("txn_id") <= F.lit(high_t))
+        new_g = new_g.filter(F.col("gl_id") <= F.lit(high_g))
         run = marks["run"] + 1
         new_marks = {"run": run,
                      "txn_id": high_t if high_t is not None else marks["txn_id"],

@@ -8,20 +8,32 @@ m AS (SELECT gl_id, entry_date, account_id,
                   WHEN description IS NULL THEN 'UNLABELLED' END AS kind,
              NULLIF(regexp_extract(description, '(?s)— (.*)$', 1), '') AS reason
       FROM g),
-adj AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, amount ORDER BY gl_id) AS n
-        FROM m WHERE kind = 'ADJUSTMENT'),
-rev AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, -amount ORDER BY gl_id) AS n
-        FROM m WHERE kind = 'REVERSAL'),
-p1 AS (SELECT a.gl_id AS adj_gl_id, a.entry_date AS adj_date, r.gl_id AS rev_gl_id, r.entry_date AS rev_date
-       FROM adj a JOIN rev r ON a.account_id = r.account_id AND a.amount = -r.amount AND a.n = r.n
-       WHERE a.gl_id < r.gl_id),
-unl AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, amount ORDER BY gl_id) AS n
-        FROM m WHERE kind = 'UNLABELLED'),
-rest AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, -amount ORDER BY gl_id) AS n2
-         FROM m WHERE kind = 'REVERSAL' AND gl_id NOT IN (SELECT rev_gl_id FROM p1)),
-p2 AS (SELECT u.gl_id AS adj_gl_id, u.entry_date AS adj_date, r.gl_id AS rev_gl_id, r.entry_date AS rev_date
-       FROM unl u JOIN rest r ON u.account_id = r.account_id AND u.amount = -r.amount AND u.n = r.n2
-       WHERE u.gl_id < r.gl_id),
+p1i AS (
+    SELECT 1 AS side, gl_id, entry_date, account_id, amount FROM m WHERE kind = 'ADJUSTMENT'
+    UNION ALL
+    SELECT -1, gl_id, entry_date, account_id, -amount FROM m WHERE kind = 'REVERSAL'),
+p1d AS (
+    SELECT *, SUM(side) OVER (PARTITION BY account_id, amount ORDER BY gl_id) + IF(side < 0, 1, 0) AS depth
+    FROM p1i WHERE account_id IS NOT NULL AND amount IS NOT NULL),
+p1n AS (
+    SELECT *, LAG(side) OVER w AS side0, LAG(gl_id) OVER w AS gl_id0, LAG(entry_date) OVER w AS entry_date0
+    FROM p1d WINDOW w AS (PARTITION BY account_id, amount, depth ORDER BY gl_id)),
+p1 AS (
+    SELECT gl_id0 AS adj_gl_id, entry_date0 AS adj_date, gl_id AS rev_gl_id, entry_date AS rev_date
+    FROM p1n WHERE side < 0 AND side0 > 0),
+p2i AS (
+    SELECT 1 AS side, gl_id, entry_date, account_id, amount FROM m WHERE kind = 'UNLABELLED'
+    UNION ALL
+    SELECT -1, gl_id, entry_date, account_id, -amount FROM m WHERE kind = 'REVERSAL' AND gl_id NOT IN (SELECT rev_gl_id FROM p1)),
+p2d AS (
+    SELECT *, SUM(side) OVER (PARTITION BY account_id, amount ORDER BY gl_id) + IF(side < 0, 1, 0) AS depth
+    FROM p2i WHERE account_id IS NOT NULL AND amount IS NOT NULL),
+p2n AS (
+    SELECT *, LAG(side) OVER w AS side0, LAG(gl_id) OVER w AS gl_id0, LAG(entry_date) OVER w AS entry_date0
+    FROM p2d WINDOW w AS (PARTITION BY account_id, amount, depth ORDER BY gl_id)),
+p2 AS (
+    SELECT gl_id0 AS adj_gl_id, entry_date0 AS adj_date, gl_id AS rev_gl_id, entry_date AS rev_date
+    FROM p2n WHERE side < 0 AND side0 > 0),
 p AS (SELECT * FROM p1 UNION ALL SELECT * FROM p2)
 SELECT a.gl_id, a.entry_date, a.account_id, a.amount, 'ADJUSTMENT' AS kind, a.reason,
        CASE WHEN p.rev_gl_id IS NULL THEN 'OPEN' ELSE 'REVERSED' END AS status,

@@ -34,15 +34,18 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
     An empty field is NULL; dates and timestamps are recognised; a column that
     is blank throughout is read as text. A leading byte-order mark on the
-    header is dropped from the first column name.
+    header is dropped from the first column name. A line that does not fit, for
+    instance with a field too many, is kept and its text stands in ``_corrupt_record``,
+    which is NULL for the others.
     """
-    df = (spark.read
-          .option("header", True)
-          .option("inferSchema", True)
-          .option("samplingRatio", sampling_ratio)
-          .option("preferDate", True)
-          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-          .csv(path))
+    reader = (spark.read
+              .option("header", True)
+              .option("preferDate", True)
+              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
+    inferred = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
+    df = (reader.option("inferSchema", False)
+          .schema(T.StructType(inferred.fields + [T.StructField(CORRUPT, T.StringType())]))
+          .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
     first = df.columns[0] if df.columns else None
     if first is not None and first.startswith("﻿"):
         df = df.withColumnRenamed(first, first.lstrip("﻿"))

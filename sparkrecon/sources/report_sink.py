@@ -11,10 +11,22 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrecon.operators.budget import order_budget_report
+from sparkrecon.operators.ledger import order_ledger_report
+from sparkrecon.operators.pricing import order_pricing_detail
+from sparkrecon.operators.report import order_dashboard
 from sparkrecon.sources.store import VersionedTable
 
 SECTIONS = ("Pricing Summary", "Pricing Detail", "GL Reconciliation", "Budget Variance", "Dashboard")
 
+ORDERS = {
+    "Pricing Summary": lambda df: df.orderBy("price_date"),
+    "Pricing Detail": order_pricing_detail,
+    "GL Reconciliation": order_ledger_report,
+    "Budget Variance": order_budget_report,
+    "Dashboard": order_dashboard,
+}
+
 
 def section_path(report_dir: str, section: str) -> str:
     slug = re.sub(r"[^a-z0-9]+", "_", section.lower()).strip("_")
@@ -33,7 +45,9 @@ def write_section(spark: SparkSession, report_dir: str, section: str, df: DataFr
 
 
 def read_section(spark: SparkSession, report_dir: str, section: str) -> DataFrame | None:
-    return section_table(spark, report_dir, section).read()
+    """The stored section in the report's order, which files read together do not keep by themselves."""
+    stored = section_table(spark, report_dir, section).read()
+    return stored if stored is None else ORDERS[section](stored)
 
 
 def export_report(spark: SparkSession, report_dir: str, out_dir: str, fmt: str = "csv") -> dict[str, str]:

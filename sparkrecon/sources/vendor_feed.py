@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from sparkrecon.schemas import PRICE
 
-# A comma with an even number of double quotes after it lies outside quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 PLAIN_DECIMAL = r"^-?\d+(\.\d{1,4})?$"
 
@@ -39,6 +37,17 @@ def _unquote(field: Column) -> Column:
     return F.regexp_replace(field, r'^"(.*)"$', "$1")
 
 
+def _fields(text: Column) -> Column:
+    """Split at commas outside double quotes; an unclosed quote reaches to the end.
+
+    Quotes cut the text into pieces that lie outside and inside them in turn. Commas of the outer
+    pieces become line feeds, which a single line cannot hold.
+    """
+    pieces = F.transform(F.split(text, '"', -1),
+                         lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n", -1)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse feed lines.
 
@@ -47,11 +56,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unless the line is good). Input columns are kept.
     """
     text = F.regexp_replace(F.col("line"), r"\r+$", "")
-    fields = F.transform(F.split(text, FIELD_SPLIT, -1), _unquote)
+    fields = F.transform(_fields(text), _unquote)
     f_date, f_id, f_price, f_source = (F.get(F.col("_f"), k) for k in range(4))
     date = F.try_to_date(f_date, "yyyy-MM-dd")
     price = F.when(f_price == "", F.lit(None).cast(PRICE)).otherwise(f_price.try_cast(PRICE))
-    good = ((F.size("_f") == 4)
+    good = ((F.size("_f") == 4) & ~F.contains(F.col("_t"), F.lit("\n"))
             & f_date.rlike(DATE_TEXT) & date.isNotNull()
             & (F.length(f_id) > 0)
             & ((f_price == "") | (f_price.rlike(PLAIN_DECIMAL) & f_price.try_cast(PRICE).isNotNull())))

@@ -106,6 +106,47 @@ def test_late_posting_is_paired_with_its_offset(spark):
     assert cum == {d1: D("250.00"), d2: D("0.00")}
 
 
+def test_postings_match_the_nearest_open_transaction(spark):
+    """Blank sides, a weekend between trade and posting, overlapping late postings and an early posting."""
+    fri, mon, tue = dt.date(2025, 3, 7), dt.date(2025, 3, 10), dt.date(2025, 3, 11)
+    txns = spark.createDataFrame([
+        (1, fri, "S", "BUY", 1, D("1"), D("10.00"), "PF1"),
+        (2, fri, "S", "BUY", 1, D("1"), D("20.00"), "PF1"),
+        (3, mon, "S", "BUY", 1, D("1"), D("20.00"), "PF1"),
+        (4, mon, None, "FEE", None, None, D("-5.00"), "PF1"),
+        (5, tue, "S", "BUY", 1, D("1"), D("30.00"), "PF1"),
+        (6, fri, "S", "BUY", 1, D("1"), D("40.00"), None),
+    ], TXNS)
+    gl = spark.createDataFrame([
+        (11, mon, "PF1", "S", D("10.00"), None, None),
+        (12, tue, "PF1", "S", D("20.00"), D("0.00"), None),
+        (13, tue, "PF1", "S", D("20.00"), D("0.00"), None),
+        (14, mon, "PF1", None, None, D("5.00"), None),
+        (15, mon, "PF1", "S", D("30.00"), None, None),
+        (16, fri, None, "S", D("40.00"), None, None),
+        (17, fri, "PF1", "S", None, None, None),
+    ], GL_ENTRIES)
+    got = {(r["txn_id"], r["gl_id"], r["lag_days"], r["match_status"])
+           for r in ledger.item_level_matching(txns, gl).collect()}
+    assert got == {
+        (1, 11, 3, "MATCHED LATE"), (3, 12, 1, "MATCHED LATE"), (2, 13, 4, "MATCHED LATE"), (4, 14, 0, "MATCHED"),
+        (5, None, None, "UNMATCHED TRANSACTION"), (None, 15, None, "UNMATCHED POSTING"),
+        (6, None, None, "UNMATCHED TRANSACTION"), (None, 16, None, "UNMATCHED POSTING"),
+        (None, 17, None, "UNMATCHED POSTING"),
+    }
+    late = {(r["break_date"], r["offset_date"], r["break_amount"]) for r in ledger.late_posting_offsets(txns, gl).collect()}
+    assert late == {(fri, mon, D("10.00")), (mon, tue, D("20.00")), (fri, tue, D("20.00"))}
+
+
+def test_an_early_orphan_reversal_shifts_no_other_pair(spark):
+    d, adj, rev = dt.date(2025, 3, 3), "Manual journal — a", "Reversal of manual journal — a"
+    rows = [(1, d, "A", None, D("0"), D("10"), rev), (2, d, "A", None, D("10"), D("0"), adj),
+            (3, d, "A", None, D("0"), D("10"), rev), (4, d, "A", None, D("10"), D("0"), adj),
+            (5, d, "A", None, D("0"), D("10"), rev)]
+    review = ledger.manual_journal_review(spark.createDataFrame(rows, GL_ENTRIES)).collect()
+    assert {r["gl_id"]: r["paired_gl_id"] for r in review} == {1: None, 2: 3, 3: 2, 4: 5, 5: 4}
+
+
 def test_manual_journals_pair_reversals_one_to_one(spark):
     adj, rev = "Manual journal — rounding", "Reversal of manual journal — rounding"
     d = dt.date(2025, 3, 3)
@@ -135,7 +176,7 @@ def test_manual_journals_pair_reversals_one_to_one(spark):
            for r in ledger.manual_journal_review(gl).collect()}
     assert got == {
         1: ("ADJUSTMENT", "REVERSED", 2), 2: ("REVERSAL", "REVERSES", 1),
-        3: ("ADJUSTMENT", "REVERSED", 5), 4: ("ADJUSTMENT", "OPEN", None), 5: ("REVERSAL", "REVERSES", 3),
+        3: ("ADJUSTMENT", "OPEN", None), 4: ("ADJUSTMENT", "REVERSED", 5), 5: ("REVERSAL", "REVERSES", 4),
         10: ("REVERSAL", "ORPHAN REVERSAL", None), 11: ("ADJUSTMENT", "OPEN", None),
         20: ("ADJUSTMENT", "REVERSED", 21), 21: ("REVERSAL", "REVERSES", 20),
         30: ("ADJUSTMENT", "OPEN", None), 31: ("REVERSAL", "ORPHAN REVERSAL", None),
@@ -144,7 +185,7 @@ def test_manual_journals_pair_reversals_one_to_one(spark):
     }
     review = {r["gl_id"]: r for r in ledger.manual_journal_review(gl).collect()}
     assert (review[1]["reason"], review[20]["reason"], review[20]["amount"]) == ("rounding", None, D("-5.00"))
-    assert review[3]["paired_entry_date"] == d + dt.timedelta(days=2)
+    assert review[4]["paired_entry_date"] == d + dt.timedelta(days=2)
     summary = {r["account_id"]: tuple(r)[1:] for r in ledger.manual_journal_summary(gl).collect()}
     assert summary["A"] == (3, 2, 1, D("10.00"), 0)
     assert summary["B"] == (1, 0, 1, D("3.00"), 1)
