@@ -49,7 +49,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Add size, source_size, target and taken: the words that the mix takes of each document."""
     mixed = mixing.mix_sources(docs).drop("source").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id")
     docs = docs.drop("size", "source_size", "target", "taken")
-    return docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    return docs.join(mixed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
 STAGES = [

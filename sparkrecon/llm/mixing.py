@@ -73,14 +73,15 @@ def schedule(sources: DataFrame, slots: list[int]) -> DataFrame:
     chunks = -(-sum(slots) // CHUNK)
     drawn = spark.range(chunks).mapInArrow(_owners(slots), "chunk long, slot long, number long, rank long")
     counts = drawn.groupBy("number", "chunk").agg(F.count("*").alias("n"))
-    ranked = drawn.join(_before(counts, "n"), ["number", "chunk"]).select(
+    # Slots come from few chunks, so Spark takes them for a small table; the hint keeps them from being broadcast.
+    ranked = drawn.hint("merge").join(_before(counts, "n"), ["number", "chunk"]).select(
         "number", "slot", (F.col("before") + F.col("rank")).alias("turn")
     )
     lacking = sources.join(counts.groupBy("number").agg(F.sum("n").alias("n")), "number", "left")
     lacking = lacking.where("coalesce(n, 0) < slots").select(
         "number", F.lit(None).cast("long").alias("slot"), F.explode(F.expr("sequence(coalesce(n, 0), slots - 1)")).alias("turn")
     )
-    turns = ranked.union(lacking).join(sources, "number").where("turn < slots")
+    turns = ranked.union(lacking).join(F.broadcast(sources), "number").where("turn < slots")
     return turns.select("slot", "number", "turn", F.expr("turn % greatest(blocks, 1)").alias("block"))
 
 
@@ -100,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: Weights = cyclic_weights, block: int =
     words. The schedule's slots take these blocks, beginning again after a source's last one, and a
     source's last slot takes what is left of its target. Places and ranks are counted within small chunks
     and joined with the chunks' totals, so no source is gathered in one task. One row for each source
-    comes to the driver.
+    comes to the driver and goes to every task.
 
     A null or blank text has size 0 and nothing is taken of it; a null source is a source of its own.
     Equal rows each have their own place. An empty table gives an empty result. Reruns give the same mix.
@@ -126,12 +127,12 @@ def mix_sources(docs: DataFrame, weights: Weights = cyclic_weights, block: int =
     # A slot takes its whole block; a source's last one takes only the target's remaining words.
     turns = schedule(sources.select("number", "slots", "blocks"), [r[4] for r in rows])
     last = F.expr(f"turn = slots - 1 AND rest % {block} > 0")
-    uses = turns.join(sources.select("number", "slots", "rest"), "number")
+    uses = turns.join(F.broadcast(sources.select("number", "slots", "rest")), "number")
     uses = uses.groupBy("number", "block").agg(
         F.count_if(~last).alias("times"), F.max(F.when(last, F.expr(f"rest % {block}")).otherwise(0)).alias("part")
     )
 
-    named = sized.join(sources, sized.source.eqNullSafe(sources.source)).drop(sources.source)
+    named = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.source)).drop(sources.source)
     named = named.withColumn("hash", F.xxhash64("doc_id", "size")).withColumn("chunk", F.expr(f"pmod(hash, {chunks})"))
     order = Window.partitionBy("number", "chunk").orderBy("hash", "doc_id", "size")
     placed = named.withColumn("place", F.row_number().over(order)).withColumn("until", F.sum("size").over(
@@ -140,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: Weights = cyclic_weights, block: int =
     placed = placed.join(offsets, ["number", "chunk"]).withColumn("start", F.expr("before + until - size"))
     pieces = placed.withColumn(
         "block", F.explode_outer(F.expr(f"CASE WHEN size > 0 THEN sequence(start div {block}, (start + size - 1) div {block}) END"))
-    ).join(uses, ["number", "block"], "left")
+    ).join(uses.hint("merge"), ["number", "block"], "left")
     begin = f"greatest(start - block * {block}, 0)"
     end = f"least(start + size - block * {block}, {block})"
     taken = F.expr(f"times * ({end} - {begin}) + greatest(least({end}, part) - {begin}, 0)")
