@@ -15,6 +15,7 @@ from sparkrecon.llm.samples import labelled_sample
 
 SAMPLE_DOCS = 6_000  # labelled documents to fit on
 FEATURES = 4096  # most telling features that get a weight
+LEAST = 3  # toxic documents that a feature must occur in
 STEMS = (3, 4, 5)  # bytes of a word's beginning that are features beside the whole word
 GRADES = 4  # clean, mild, harmful, severe
 
@@ -61,22 +62,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
     toxic = np.array([r.label > 0 for r in rows], bool)
     if not toxic.any() or toxic.all():
         return Toxicity(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 40.0))
-    name, of = np.unique(np.concatenate(held), return_inverse=True)
-    row = np.repeat(np.arange(len(held)), [len(x) for x in held])
-    bad = np.bincount(of, toxic[row], len(name))
-    good = np.bincount(of, ~toxic[row], len(name))
+    name, bad = np.unique(np.concatenate([x for x, y in zip(held, toxic, strict=True) if y]), return_counts=True)
+    name, bad = name[bad >= LEAST], bad[bad >= LEAST]
+    good = sum((np.isin(name, x, assume_unique=True) for x, y in zip(held, toxic, strict=True) if not y), np.zeros(len(name), int))
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
     sure = odds / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
     chosen = np.sort(np.argsort(-sure, kind="stable")[:FEATURES])
-    chosen = chosen[sure[chosen] > 3]
-    slot = np.full(len(name), -1)
-    slot[chosen] = np.arange(len(chosen))
-    row, of = row[slot[of] >= 0], slot[of[slot[of] >= 0]]
+    name = name[chosen[sure[chosen] > 3]]
+    found = [np.flatnonzero(np.isin(name, x, assume_unique=True)) for x in held]
+    row, of = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
 
     count = np.bincount(row, minlength=len(held))
     thirds = np.quantile(count[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
     grade = np.where(toxic, 1 + np.searchsorted(thirds, count, "left"), 0)
-    return _fit(name[chosen], row, of, grade)
+    return _fit(name, row, of, grade)
 
 
 def _fit(features: np.ndarray, row: np.ndarray, of: np.ndarray, grade: np.ndarray, turns: int = 800) -> Toxicity:
