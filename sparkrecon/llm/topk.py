@@ -6,43 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS = 1 << 15  # rows of one index block
-QUERIES = 64  # queries that meet a block at a time
+BLOCK = 1 << 24  # vector components of one index block, 8 bytes each
+SPREAD = 4  # tasks that may share one block's queries when there are fewer blocks than tasks
 COARSE = 4  # low bits of each component that the slices leave out
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.int64)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows of (id, integer vector) into blocks of at most ROWS rows of one width."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-
-    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        ids, x = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-        row = [pa.array([x.shape[1]], pa.int32()), pa.array([ids.tobytes()]), pa.array([x.tobytes()])]
-        return pa.record_batch(row, names=["width", "ids", "vectors"])
-
-    for batch in batches:
-        ids, vectors = batch.column(0).to_numpy(), batch.column(1)
-        widths = vectors.value_lengths().to_numpy()
-        for width in np.unique(widths):
-            rows = np.flatnonzero(widths == width)
-            for i in range(0, len(rows), ROWS):
-                part = rows[i : i + ROWS]
-                parts = held.setdefault(int(width), [])
-                if sum(len(p[0]) for p in parts) + len(part) > ROWS:
-                    yield packed(held.pop(int(width)))
-                    parts = held.setdefault(int(width), [])
-                parts.append((ids[part], _matrix(vectors.take(pa.array(part))).reshape(len(part), width)))
-    for parts in held.values():
-        yield packed(parts)
-
-
 def _slices(x: np.ndarray) -> np.ndarray:
     """Bitmaps over the rows: for each component its coarse value's bits, from the lowest to the sign."""
     coarse = x >> COARSE
@@ -120,23 +91,40 @@ def _candidates(sums: list[np.ndarray], n: int, k: int, slack: int) -> np.ndarra
     return np.flatnonzero(np.unpackbits((above | equal).view(np.uint8), bitorder="little"))
 
 
+def _nearest(own: int, query: np.ndarray, ids: np.ndarray, x: np.ndarray, slices: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the block's k best rows for one query."""
+    slack = int(np.abs(query).sum())  # what the left-out bits can change between two rows, in coarse units
+    rows = _candidates(_coarse_sums(slices, query), len(ids), k + int((ids == own).sum()), slack + 1)
+    rows = rows[ids[rows] != own]
+    score = x[rows] @ query
+    best = np.lexsort((ids[rows], -score))[:k]
+    return ids[rows][best], score[best]
+
+
 def _search(k: int):
+    """Answer the queries of each cell from its rows; both come sorted by cell and width, rows first."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, index = None, [], None
         for batch in batches:
-            for width, ids, vectors, query_ids, queries in zip(*(c.to_pylist() for c in batch.columns[:5]), strict=True):
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                x = np.frombuffer(vectors, np.int64).reshape(len(ids), width)
-                slices, out = _slices(x), []
-                for own, query in zip(query_ids, np.frombuffer(queries, np.int64).reshape(-1, width), strict=True):
-                    slack = int(np.abs(query).sum())  # what the left-out bits can change between two rows, in coarse units
-                    wanted = k + int((ids == own).sum())
-                    rows = _candidates(_coarse_sums(slices, query), len(ids), wanted, slack + 1)
-                    rows = rows[ids[rows] != own]
-                    score = x[rows] @ query
-                    best = np.lexsort((ids[rows], -score))[:k]
-                    out.append((np.full(len(best), own), ids[rows][best], score[best]))
-                columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
-                yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+            cell, width, asked, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            change = (np.diff(cell) != 0) | (np.diff(width) != 0) | (asked[1:] != asked[:-1])
+            cuts = [0, *(np.flatnonzero(change) + 1), len(ids)] if len(ids) else []
+            for lo, hi in zip(cuts, cuts[1:], strict=False):
+                x = batch.column(4).slice(lo, hi - lo).flatten().to_numpy().reshape(hi - lo, -1)
+                if group != (cell[lo], width[lo]):
+                    group, held, index = (cell[lo], width[lo]), [], None
+                if not asked[lo]:
+                    held.append((ids[lo:hi].copy(), x.copy()))
+                    continue
+                if held:
+                    rows = [np.concatenate(part) for part in zip(*held, strict=True)]
+                    index, held = (*rows, _slices(rows[1])), []
+                if index:
+                    found = [_nearest(own, query, *index, k) for own, query in zip(ids[lo:hi], x, strict=True)]
+                    query_ids = np.repeat(ids[lo:hi], [len(f[0]) for f in found])
+                    columns = [query_ids, *(np.concatenate(c) for c in zip(*found, strict=True))]
+                    yield pa.record_batch([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -145,26 +133,42 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
     """For each query the k rows with the largest inner products, itself left out, ties to smaller ids.
 
     rows and queries: vec_id long and vector array<long>; other columns are ignored. Returns query_id,
-    rank (from 1), vec_id and score. Rows are packed into blocks with one bitmap for each bit of each
-    component; a query adds them up with bitmap arithmetic, takes the top rows from the highest slice
-    downward and settles those near the boundary by their exact products. Each block of queries meets
-    each block of rows in a task of its own, which returns k rows a query.
+    rank (from 1), vec_id and score. Rows are dealt evenly into blocks of about BLOCK components, each
+    with one bitmap for each bit of each component; a query adds them up with bitmap arithmetic, takes
+    the top rows from the highest slice downward and settles those near the boundary by their exact
+    products. A block stays in its task while the queries stream past it, so only the queries are copied
+    to every block; a block is copied, at most SPREAD times, only when there are fewer blocks than tasks.
 
     Rows with a null id or vector, or a null component, take no part; a query meets rows of its own
     width only. Fewer than k rows give fewer results. Rows that repeat the query's id are left out
-    with it; other repeated rows each count. Products must fit 64 bits.
+    with it; other repeated rows each count. Repeated queries are answered once. Products must fit 64 bits.
     """
-    spark = rows.sparkSession
 
-    def packed(table: DataFrame, size: int) -> DataFrame:
+    def usable(table: DataFrame) -> DataFrame:
         table = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        table = table.where("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL) AND size(vector) > 0")
-        table = table.checkpoint()
-        return table.repartition(1 + table.count() // size).mapInArrow(_blocks, "width int, ids binary, vectors binary")
-
-    asked = packed(queries, QUERIES).select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    met = packed(rows, ROWS).join(asked, "width").select("width", "ids", "vectors", "query_ids", "queries")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = met.repartition(tasks, F.xxhash64("query_ids", "ids")).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+        return table.where("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL) AND size(vector) > 0")
+
+    # The dealt number is stored with the row, so that a repeated task deals it to the same block.
+    number = F.xxhash64(F.monotonically_increasing_id()).alias("number")
+    held = usable(rows).select("*", number).checkpoint()
+    components = held.agg(F.sum(F.size("vector").cast("long"))).first()[0] or 0
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 1 + components // BLOCK
+    spread = min(SPREAD, -(-tasks // blocks))
+
+    def dealt(table: DataFrame, asked: bool, block: Column, share: Column) -> DataFrame:
+        table = table.select("vec_id", "vector", block.alias("block"), share.alias("share"))
+        cell = (F.col("block") * spread + F.col("share")).cast("int").alias("cell")
+        return table.select(cell, F.size("vector").alias("width"), F.lit(asked).alias("asked"), "vec_id", "vector")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    asked = usable(queries).distinct()
+    cells = dealt(held, False, F.pmod("number", F.lit(blocks)), every(spread)).unionByName(
+        dealt(asked, True, every(blocks), F.pmod(F.xxhash64("vec_id"), F.lit(spread)))
+    )
+    cells = cells.repartitionById(blocks * spread, "cell").sortWithinPartitions("cell", "width", "asked")
+    found = cells.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
