@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 200  # documents of each language that its dictionary may draw on
 DICTIONARY_BYTES = 60_000
+PIECES = 5  # pieces that a long document gives to the dictionary
 LEVEL = 6
 PART = 500  # bytes compressed at a time, so that the dictionary and not the text's own repeats decides
 
@@ -34,9 +35,12 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     ranked = usable.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id")))
     picked = ranked.where(f"n <= {SAMPLE_DOCS}").select("doc_id", "lang").collect()
     ids = docs.sparkSession.createDataFrame([(r.doc_id,) for r in picked], "doc_id long").distinct()
-    # A long document gives only its share, as the dictionary has room for so much.
+    # A long document gives its share of the dictionary in PIECES pieces, evenly spaced over the whole text.
+    size = DICTIONARY_BYTES // 50 // PIECES
+    spread = f"transform(sequence(0, {PIECES - 1}), i -> substring(text, 1 + int(i * (length(text) - {size}) / {PIECES - 1}), {size}))"
+    share = F.expr(f"if(length(text) <= {size * PIECES}, text, array_join({spread}, ' '))")
     texts = docs.join(F.broadcast(ids), "doc_id").where("text IS NOT NULL AND lang IS NOT NULL")
-    texts = texts.select("lang", "doc_id", F.substring("text", 1, DICTIONARY_BYTES // 50).alias("text"))
+    texts = texts.select("lang", "doc_id", share.alias("text"))
     found: dict[str, list[bytes]] = {}
     for r in sorted(texts.collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
         found.setdefault(r.lang, []).append(_plain(r.text))
