@@ -478,3 +478,39 @@ def fx_exposure_by_currency(txns: DataFrame, master: DataFrame) -> DataFrame:
             .groupBy("txn_date", "currency", "basis")
             .agg(F.sum("trade_count").alias("trade_count"),
                  *[_money(F.sum(c)).alias(c) for c in ("total_buys", "total_sells", "income", "net_flow")]))
+
+
+def break_causes(txns: DataFrame, gl: DataFrame) -> DataFrame:
+    """Split each break into what re-sent records, manual journals and double postings explain.
+
+    Re-sent records are all copies but one of an id. A double posting equals another of lower gl_id in
+    date, account, security and net amount; manual journals are counted by themselves. The five parts
+    add up to the break. Everything is summed by date and account before it meets the breaks, so an
+    active account costs one row a day.
+    """
+    key = ["recon_date", "account_id"]
+    copies = F.count(F.lit(1)) - 1
+    resent = (txns.groupBy("txn_id", F.col("txn_date").alias("recon_date"), "account_id", "amount").agg(copies.alias("n"))
+              .where("n > 0").select(*key, (F.col("n") * F.col("amount")).alias("resent_txns")))
+
+    net = F.coalesce("debit", dec("0.00")) - F.coalesce("credit", dec("0.00"))
+    by_hand = F.col("description").startswith("Manual journal") | F.col("description").startswith("Reversal of manual journal")
+    line = [F.col("entry_date").alias("recon_date"), F.col("account_id"), F.col("security_id"), net.alias("net"),
+            F.coalesce(by_hand, F.lit(False)).alias("manual")]
+    alike = (gl.select("gl_id", *line).groupBy("gl_id", *key, "security_id", "net", "manual").agg(copies.alias("again"))
+             .groupBy(*key, "security_id", "net", "manual").agg(F.sum("again").alias("again"), F.count(F.lit(1)).alias("n")))
+    postings = alike.select(
+        *key, (-F.col("again") * F.col("net")).alias("resent_postings"),
+        F.when(F.col("manual"), -F.col("n") * F.col("net")).alias("manual_journals"),
+        F.when(~F.col("manual"), (1 - F.col("n")) * F.col("net")).alias("double_postings"))
+
+    causes = ("resent_txns", "resent_postings", "manual_journals", "double_postings")
+    found = (resent.unionByName(postings, allowMissingColumns=True).groupBy(*key)
+             .agg(*[F.sum(c).alias(c) for c in causes]))
+    breaks = _account_rows(txns, gl).where(F.col("status").isin(*BREAK_STATUSES)).select(*key, "break_amount")
+    rows = breaks.join(found, key, "left").select(
+        *key, "break_amount", *[F.coalesce(c, dec("0.00")).cast(AMOUNT).alias(c) for c in causes])
+    left = F.col("break_amount")
+    for c in causes:
+        left = left - F.col(c)
+    return rows.withColumn("unexplained", left.cast(AMOUNT))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sparkrecon.functions.highlight import PALETTE, fill_colour
 
 CHECKS = ("Pricing – Total Issues", "Pricing – Critical", "GL Breaks", "Budget Material Variances")
+REJECTED = "Input – Rejected Rows"
 CLEAN = "✓ CLEAN"
 REVIEW = "⚠ NEEDS REVIEW"
 
@@ -37,6 +38,12 @@ def dashboard(pricing_detail: DataFrame, ledger_report: DataFrame, budget_report
                     F.when(F.col("Count") == 0, CLEAN).otherwise(REVIEW).alias("Status")))
 
 
+def rejected_check(rejected: DataFrame) -> DataFrame:
+    """The dashboard row that counts input rows set aside as unreadable."""
+    return rejected.agg(F.count(F.lit(1)).alias("Count")).select(
+        F.lit(REJECTED).alias("Check"), "Count", F.when(F.col("Count") == 0, CLEAN).otherwise(REVIEW).alias("Status"))
+
+
 def tag_exceptions(df: DataFrame, columns=None, palette=PALETTE) -> DataFrame:
     """Add ``<column>_fill``: the colour of the first palette keyword in the value.
 
@@ -51,5 +58,5 @@ def tag_exceptions(df: DataFrame, columns=None, palette=PALETTE) -> DataFrame:
 
 def order_dashboard(dashboard: DataFrame) -> DataFrame:
     """The dashboard's checks in their fixed order."""
-    place = F.array_position(F.array(*[F.lit(c) for c in CHECKS]), F.col("Check"))
+    place = F.array_position(F.array(*[F.lit(c) for c in (*CHECKS, REJECTED)]), F.col("Check"))
     return dashboard.orderBy(place)

@@ -10,12 +10,15 @@ memory; a lost executor only re-runs tasks of the section being written.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecon.operators import budget, ledger, pricing, quality, report
+from sparkrecon.schemas import INPUTS
 from sparkrecon.sources import report_sink
+from sparkrecon.sources.csv import CORRUPT, FILE, load_csv_table
 from sparkrecon.sources.store import VersionedTable, shared_dir
 from sparkrecon.sources.tables import read_inputs
 
@@ -95,6 +98,24 @@ def eod_recon_report_deduplicated(spark: SparkSession, tables_dir: str,
     return run_report(spark, clean, report_dir, run_id=run_id)
 
 
+def run_report_from_csv(spark: SparkSession, csv_dir: str, report_dir: str) -> DataFrame:
+    """The end-of-day job started from headed CSV files, ``<csv_dir>/<table>``; returns the dashboard.
+
+    Each file is parsed once, in its declared schema, and stored. Rows that do not fit are set aside whole
+    as the "Rejected Rows" dataset (table, file, line) and counted on the dashboard; the report is built
+    from all others.
+    """
+    run_id = uuid.uuid4().hex
+    loaded = store_inputs(spark, {n: load_csv_table(spark, n, f"{csv_dir}/{n}") for n in INPUTS}, f"{report_dir}/input", run_id)
+    accepted = {n: df.where(F.col(CORRUPT).isNull()).select(*INPUTS[n].fieldNames()) for n, df in loaded.items()}
+    bad = [df.where(F.col(CORRUPT).isNotNull()).select(F.lit(n).alias("table"), F.col(FILE).alias("file"), F.col(CORRUPT).alias("line"))
+           for n, df in loaded.items()]
+    rejected = report_sink.write_section(spark, report_dir, "Rejected Rows", reduce(DataFrame.unionByName, bad), run_id)
+    checks = run_report(spark, accepted, report_dir, run_id, [s for s in report_sink.SECTIONS if s != "Dashboard"])
+    checks = checks.unionByName(report.rejected_check(rejected))
+    return report.order_dashboard(report_sink.write_section(spark, report_dir, "Dashboard", checks, run_id))
+
+
 def section_row_counts(spark: SparkSession, report_dir: str) -> DataFrame:
     """Rows stored in each report section: section, rows."""
     parts = []

@@ -75,3 +75,8 @@ def manual_journal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fx_exposure_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.fx_exposure_by_currency(read_input(spark, tables_dir, "txns"),
                                        read_input(spark, tables_dir, "securities_master"))
+
+
+def ledger_break_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What explains each ledger break, and what is left to investigate."""
+    return ops.break_causes(*_sides(spark, tables_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrecon.operators import price_history
 from sparkrecon.operators import pricing as ops
 from sparkrecon.sources.store import VersionedTable, shared_dir
 from sparkrecon.sources.tables import read_input
@@ -109,3 +110,20 @@ def late_internal_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_internal_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stale_internal_prices(*_read(spark, tables_dir, "vendor_prices", "internal_prices"))
+
+
+def vendor_price_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-day vendor price errors, and whether they reached the books."""
+    return price_history.vendor_price_spikes(*_read(spark, tables_dir, "vendor_prices", "internal_prices"))
+
+
+def pricing_signoff_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices graded differently after the evening sign-off."""
+    return price_history.signoff_changes(*_read(spark, tables_dir, "vendor_prices", "internal_prices"))
+
+
+def official_price_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the official price of every security and day for other jobs, replacing the last history."""
+    table = VersionedTable(spark, store_dir or shared_dir(spark, "sparkrecon", "official_prices"))
+    table.commit(price_history.official_prices(*_read(spark, tables_dir, "vendor_prices", "internal_prices")))
+    return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrecon.operators import budget, ledger, pricing, report
+from sparkrecon.operators import budget, ledger, monthly, pricing, report
 from sparkrecon.sources.tables import read_input, read_inputs
 
 
@@ -31,3 +31,9 @@ def tag_exceptions_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_exceptions_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     section = budget.budget_report(read_input(spark, tables_dir, "budget_vs_actuals"))
     return report.tag_exceptions(section, ["month", "department", "category", "type", "materiality"])
+
+
+def monthly_control_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pricing errors, ledger breaks and budget variance side by side, one row per month."""
+    t = read_inputs(spark, tables_dir)
+    return monthly.monthly_controls(*[t[n] for n in ("vendor_prices", "internal_prices", "txns", "gl_entries", "budget_vs_actuals")])

@@ -65,6 +65,14 @@ VENDOR_FEED_LINES = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+CUSTODY_POSITIONS = T.StructType([
+    T.StructField("position_id", T.LongType()),
+    T.StructField("statement_date", T.DateType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("security_id", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+])
+
 # The six inputs of the end-of-day job, in load order.
 INPUTS: dict[str, T.StructType] = {
     "securities_master": SECURITIES_MASTER,
@@ -75,4 +83,8 @@ INPUTS: dict[str, T.StructType] = {
     "budget_vs_actuals": BUDGET_VS_ACTUALS,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**INPUTS, "vendor_feed_lines": VENDOR_FEED_LINES}
+ALL_TABLES: dict[str, T.StructType] = {
+    **INPUTS,
+    "vendor_feed_lines": VENDOR_FEED_LINES,
+    "custody_positions": CUSTODY_POSITIONS,
+}

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sparkrecon.schemas import ALL_TABLES
 
 CORRUPT = "_corrupt_record"
+FILE = "_file"
 
 
 def read_csv_table(spark: SparkSession, name: str, path: str, keep_bad_rows: bool = True) -> DataFrame:
@@ -29,6 +30,19 @@ def read_csv_table(spark: SparkSession, name: str, path: str, keep_bad_rows: boo
     return reader.schema(schema).option("mode", "FAILFAST").csv(path)
 
 
+def load_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Headed CSV files in their declared schema, with each row's file and, where it does not fit, its text.
+
+    Quoted values may hold line breaks, and a quote inside them is doubled. Empty text is NULL; all other
+    text stays as written. Read all columns (to store them, say) before filtering on ``_corrupt_record``:
+    Spark checks only the fields it is asked for.
+    """
+    schema = T.StructType([*ALL_TABLES[name].fields, T.StructField(CORRUPT, T.StringType())])
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+    return rows.withColumn(FILE, F.input_file_name())
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Load headed CSV files with column types inferred from their content.
 
