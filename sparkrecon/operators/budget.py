@@ -3,7 +3,7 @@
 variance = actual - budget, so a positive variance is an overspend. Amounts
 are shown to 2 places and percentages to 1; thresholds test the unrounded
 exact percentage. ``month`` is text (``Jan-24``). ``period_order="text"``
-orders months as text, as the original report does (Apr, Aug, Dec, Feb, ...),
+orders months as text (Apr, Aug, Dec, Feb, ...),
 so running totals and "prior month" follow that order; ``"calendar"`` reads
 the text as a calendar month and leaves out months that do not read so.
 """
