@@ -16,7 +16,9 @@ from sparkrecon.llm import words
 MASKS = ("11011011", "111001011", "1100110101", "11111")
 SHORTEST = 5  # words of an item worth looking for
 BLOCK_CHARS = 32_000_000  # text of benchmark items that one pass over the documents looks for
+GAP = 8  # words in a row that may differ within an overlap
 _HITS = 1 << 20
+_STRIDE = 64  # words compared at a time
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, n_matched long"
 
 
@@ -54,9 +56,9 @@ def _index(ids: list[int], texts: list[str]) -> _Index:
     return _Index(np.array(ids, np.int64), w.names, w.first, seeds)
 
 
-def _overlaps(w: words.Words, index: _Index, share: float) -> np.ndarray:
-    """Rows of (row, item, first word, words, equal words) whose overlap reaches the share of the item."""
-    found = [np.zeros((0, 5), np.int64)]
+def _overlaps(w: words.Words, index: _Index, share: float, least: int) -> np.ndarray:
+    """Rows of (row, item, first word, words, equal words), one for each overlap."""
+    hits = [np.zeros((0, 4), np.int64)]
     item_of = np.repeat(np.arange(len(index.ids)), np.diff(index.first))
     for mask, (seed, place, likely) in zip(MASKS, index.seeds, strict=True):
         own = _seeds(w.names, mask)
@@ -70,27 +72,87 @@ def _overlaps(w: words.Words, index: _Index, share: float) -> np.ndarray:
             n = c - b
             which = place[np.repeat(b, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
             item, a = item_of[which], np.repeat(a, n)
-            start = a - (which - index.first[item])  # where the item's first word would stand
-            found.append(_verify(w, index, np.unique(np.stack([w.row[a], item, start], 1), axis=0), share))
-    return np.unique(np.concatenate(found), axis=0)
-
-
-def _verify(w: words.Words, index: _Index, pairs: np.ndarray, share: float) -> np.ndarray:
-    row, item, start = pairs.T
-    size = np.diff(index.first)[item]
-    part, out = np.cumsum(size) // _HITS, []
-    for k in np.unique(part):
-        r, i, s, n = (x[part == k] for x in (row, item, start, size))
-        of, step = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        here = s[of] + step
-        inside = (here >= w.first[r[of]]) & (here < w.first[r[of] + 1])
-        equal = inside & (w.names[np.where(inside, here, 0)] == index.names[index.first[i[of]] + step])
-        matched = np.bincount(of, equal, len(n)).astype(np.int64)
-        first = np.maximum(s - w.first[r], 0)
-        held = np.bincount(of, inside, len(n)).astype(np.int64)
-        good = matched >= share * n
-        out.append(np.stack([r, i, first, held, matched], 1)[good])
-    return np.concatenate([np.zeros((0, 5), np.int64), *out])
+            hits.append(_heads(np.stack([w.row[a], item, a - (which - index.first[item]), a], 1)))
+    hits = _heads(np.concatenate(hits))
+    hits = hits[np.lexsort((hits[:, 2], hits[:, 3], hits[:, 1], hits[:, 0]))]
+    found = []
+    for group in np.split(hits, np.flatnonzero(np.diff(hits[:, :2], axis=0).any(1)) + 1) if len(hits) else []:
+        row, item = group[0, :2]
+        doc, words_of = (x.names[x.first[i] : x.first[i + 1]] for x, i in ((w, row), (index, item)))
+        starts = group[:, 2:] - w.first[row]
+        found += [(row, item, *x) for x in _stretches(doc, words_of, starts.tolist(), share, least)]
+    return np.array(found, np.int64).reshape(-1, 5)
+
+
+def _heads(hits: np.ndarray) -> np.ndarray:
+    """Of hits (row, item, diagonal, word) that follow each other closely on one diagonal, the first."""
+    hits = hits[np.lexsort(hits.T[::-1])]
+    step = np.diff(hits, axis=0)
+    return hits[np.append(True, step[:, :3].any(1) | (step[:, 3] > GAP))[: len(hits)]]
+
+
+def _stretches(doc: np.ndarray, item: np.ndarray, hits: list[list[int]], share: float, least: int) -> Iterator[tuple[int, int, int]]:
+    """First word, words and equal words of the document's overlaps with an item, which do not overlap each other."""
+    need = min(least, share * len(item))
+    seen: dict[int, int] = {}  # how far each diagonal has been followed
+    end = 0
+    for diagonal, at in hits:
+        at = max(at, end)
+        if at - diagonal >= len(item) or seen.get(diagonal, -1) >= at:
+            continue
+        back = _follow(doc[end:at][::-1], item[: at - diagonal][::-1])
+        ahead = _follow(doc[at:], item[at - diagonal :])
+        pairs = [(at - 1 - d, at - diagonal - 1 - i) for d, i in reversed(back)]
+        pairs += [(at + d, at - diagonal + i) for d, i in ahead]
+        if not pairs:
+            continue
+        seen |= {d - i: d for d, i in pairs}
+        pairs = np.array(pairs)
+        column = np.append(0, np.cumsum(np.diff(pairs, axis=0).max(1)))  # a replaced, added or missing word takes one
+        parts = [(0, len(pairs))]
+        while parts:
+            lo, hi = parts.pop()
+            if hi - lo < need:
+                continue
+            # The longest part with enough equal words: those up to j less their due must not be fewer than before i.
+            surplus = np.arange(lo, hi) - share * column[lo:hi]
+            i = np.searchsorted(-np.minimum.accumulate(surplus), -(surplus + 1 - share + 1e-9), "left")
+            j = int(np.argmax(np.arange(hi - lo) - i))
+            i, j = lo + int(i[j]), lo + j + 1
+            if j - i >= need:
+                first, last = int(pairs[i, 0]), int(pairs[j - 1, 0])
+                yield first, last + 1 - first, j - i
+                end = max(end, last + 1)
+                parts += [(lo, i), (j, hi)]
+
+
+def _follow(doc: np.ndarray, item: np.ndarray) -> list[tuple[int, int]]:
+    """Places of equal words from the start of both on, past up to GAP replaced, added or missing words at a time."""
+    pairs, d, i = [], 0, 0
+    while True:
+        n = min(len(doc) - d, len(item) - i, _STRIDE)
+        differs = np.flatnonzero(doc[d : d + n] != item[i : i + n])
+        run = int(differs[0]) if len(differs) else n
+        pairs += zip(range(d, d + run), range(i, i + run), strict=True)
+        d, i = d + run, i + run
+        if run == n == _STRIDE:
+            continue
+        step = _resume(doc[d : d + GAP + 2].tolist(), item[i : i + GAP + 2].tolist())
+        if not step:
+            return pairs
+        d, i = d + step[0], i + step[1]
+
+
+def _resume(doc: list[int], item: list[int]) -> tuple[int, int] | None:
+    """The fewest words to pass in each until they are equal again: one word on the same diagonal, two on another."""
+    for far in range(1, GAP + 1):
+        for near in range(far):
+            for d, i in ((far, near), (near, far)):
+                if len(doc) > d + 1 and len(item) > i + 1 and doc[d] == item[i] and doc[d + 1] == item[i + 1]:
+                    return d, i
+        if len(doc) > far and len(item) > far and doc[far] == item[far]:
+            return far, far
+    return None
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[_Index]:
@@ -104,13 +166,15 @@ def _blocks(benchmark: DataFrame) -> Iterator[_Index]:
             yield _index([-1 if r.item_id is None else r.item_id for r in rows], [r.text for r in rows])
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
-    """Every place where at least ``share`` of a benchmark item's words stand in a document.
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least: int = 20) -> DataFrame:
+    """Every place where a passage of a benchmark item, or the whole item, stands in a document.
 
     docs: doc_id, text; benchmark: item_id, text; other columns are ignored. Words are lower-cased runs
     of letters and digits. Hashes of both sides under fixed masks are matched, so a hit survives
-    replaced words; around each hit the whole item is compared word by word. Returns doc_id, item_id,
-    first_word (from 0), n_words (of the item inside the document) and n_matched.
+    replaced words; from each hit the overlap is followed both ways, past replaced, added and missing
+    words. It counts if ``share`` of its words are equal, and these are at least ``least`` words or, for
+    short items, ``share`` of the item. Returns doc_id, item_id, first_word (from 0), n_words (of the
+    document, from the first equal word to the last) and n_matched.
 
     The benchmark is read in parts of a bounded size, each sent to all tasks for one pass over the
     documents, which are never shuffled. Null and empty texts overlap with nothing; items under
@@ -125,7 +189,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for piece in words.pieces(batches, "text"):
                 w = words.split(piece.column(1), words.ALNUM_BREAK, lower=True)
-                rows = _overlaps(w, sent.value, share)
+                rows = _overlaps(w, sent.value, share, least)
                 columns = [piece.column(0).take(pa.array(rows[:, 0])), pa.array(sent.value.ids[rows[:, 1]])]
                 columns += [pa.array(rows[:, k]) for k in (2, 3, 4)]
                 yield pa.record_batch(columns, names=["doc_id", "item_id", "first_word", "n_words", "n_matched"])
@@ -134,7 +198,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least: int = 20) -> DataFrame:
     """The documents without any overlap found by the rule of ``benchmark_overlaps``; all columns stay.
 
     Null and empty texts stay, repeated rows share their fate.
@@ -146,7 +210,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
             for piece in words.pieces(batches, "text"):
                 texts = piece.column(piece.schema.get_field_index("text"))
                 clean = np.ones(piece.num_rows, bool)
-                clean[_overlaps(words.split(texts, words.ALNUM_BREAK, lower=True), sent.value, share)[:, 0]] = False
+                clean[_overlaps(words.split(texts, words.ALNUM_BREAK, lower=True), sent.value, share, least)[:, 0]] = False
                 yield piece.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

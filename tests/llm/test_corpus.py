@@ -98,6 +98,18 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_parts_of_benchmark_items_and_items_with_added_or_missing_words_are_found(spark):
+    long, short = _prose("long item", 200).split(), _prose("short item", 30).split()
+    before, after = _prose(1, 40), _prose(2, 40)
+    docs = {1: long[50:150], 2: [*short[:15], "added", *short[15:]], 3: short[:14] + short[15:], 4: long[50:69],
+            5: [*long[:30], *_prose(3, 50).split(), *long[100:130]], 6: [*short[:3], "added", *short[3:]]}
+    docs = spark.createDataFrame([(i, f"{before} {' '.join(x)} {after}") for i, x in docs.items()], DOCS)
+    benchmark = spark.createDataFrame([(7, " ".join(long)), (8, " ".join(short))], "item_id long, text string")
+    got = sorted(tuple(r) for r in decontaminate.benchmark_overlaps(docs, benchmark).collect())
+    assert got == [(1, 7, 40, 100, 100), (2, 8, 40, 31, 30), (3, 8, 40, 29, 29), (5, 7, 40, 30, 30), (5, 7, 120, 30, 30), (6, 8, 40, 31, 30)]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [4]
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies, a long notice that goes on and on for quite a while.</div>
