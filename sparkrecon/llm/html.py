@@ -40,7 +40,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # element, skipped, region
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = 0
+        self.regions = [(0, 0, True)]  # parent, first line, whether it is the whole page
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -63,9 +64,9 @@ class _Lines(HTMLParser):
         inside = any(name in ("article", "main") for name, _, _ in self.open)
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         own = tag in SKIPPED or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and AROUND.search(marks)
-        if tag in REGIONS:
-            self.regions += 1
-            region = self.regions
+        if tag in REGIONS and not inside:  # an article is one region with all that it holds
+            self.regions.append((region, len(self.lines), tag == "body"))
+            region = len(self.regions) - 1
         self.open.append((tag, skipped or bool(own), region))
 
     def handle_endtag(self, tag: str) -> None:
@@ -84,12 +85,29 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+def _with_parts(content: set[int], parser: _Lines) -> set[int]:
+    """The content regions with those nested in them or lying between content of the same parent."""
+    first, last = {}, {}
+    for line, (_, _, region) in enumerate(parser.lines):
+        if region in content:
+            for holder in (region, parser.regions[region][0]):
+                first.setdefault(holder, line)
+                last[holder] = line
+    found = set(content)
+    for region, (parent, begin, _) in enumerate(parser.regions):  # parents come before what they hold
+        nested = parent in found and not parser.regions[parent][2]
+        if nested or parent in first and first[parent] < begin <= last[parent]:
+            found.add(region)
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The page's main text: its blocks in order, joined by line ends.
 
     Elements that never hold an article are left out. The ratio of text to tags of the remaining lines
     is smoothed with a Gaussian and split into two clusters; every region with a line of the upper
-    cluster is content, and all its lines stay, however short.
+    cluster is content, and all its lines stay, however short. So do the regions that it holds, and
+    those between content of the same parent, such as a table between two sections.
     """
     parser = _Lines()
     parser.feed(page or "")
@@ -108,6 +126,7 @@ def main_text(page: str | None) -> str:
             break
         cut = (smooth[upper].mean() + smooth[~upper].mean()) / 2
     content = {region for (_, _, region), kept in zip(parser.lines, smooth >= cut, strict=True) if kept}
+    content = _with_parts(content, parser)
     return "\n".join(text for text, _, region in parser.lines if region in content)
 
 

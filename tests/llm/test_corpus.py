@@ -120,6 +120,20 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [html.main_text(x) for x in (None, "", "<p>", "<div></div>")] == ["", "", "", ""]
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div", "body"])
+def test_main_text_keeps_short_parts_of_the_article(holder):
+    long = [_prose(i, 100) for i in range(16)]
+    cells = "".join(f"<tr><td>{i}</td><td>{i * i}</td></tr>" for i in range(6))
+    before, after = ("".join(f"<p>{x}</p>" for x in part) for part in (long[:8], long[8:]))
+    page = f"{before}<table>{cells}</table>{after}"
+    expected = [*long[:8], *(str(x) for i in range(6) for x in (i, i * i)), *long[8:]]
+    if holder != "body":
+        page = f"<div><h1>Head</h1></div>{page}<section><p>In short.</p><p>The end.</p></section>"
+        expected = ["Head", *expected, "In short.", "The end."]
+    page = f"<{holder}>{page}</{holder}>"
+    assert html.main_text(page).split("\n") == expected
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [int(v) for v in rng.integers(-900, 900, 8)]) for i in range(300)]
