@@ -4,7 +4,7 @@ Each document's words are renamed in rounds: a run of one word becomes one symbo
 symbols join into pairs. A symbol's name, and whether two symbols join, follow from their contents
 alone, so equal passages get the same symbols in every task, except near their ends. Every window of
 ``window`` words therefore shares a high-level symbol with each of its repeats. Symbols are shuffled
-by name together with short names of the windows around them, which verifies the repeats.
+by name together with the names of the windows around them, which verifies the repeats.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from sparkrecon.llm import words
 
 PAIR_ROUNDS = 4
 _FAR = 1 << 40
-_SYMBOLS = "key long, doc_id long, at int, n int, names binary"
+#: span: the first window's place times 2**32, plus the count of windows where no names tell it.
+_SYMBOLS = "key long, doc_id long, span long, names binary"
 
 
 def _neighbours(values: np.ndarray, row: np.ndarray, back: bool) -> np.ndarray:
@@ -110,11 +111,10 @@ def _symbols(window: int):
                 [
                     pa.array(words.mix(doc.astype(np.uint64) + at[head].astype(np.uint64)).view(np.int64)),
                     pa.array(doc),
-                    pa.array(at[head].astype(np.int32)),
-                    pa.array(n.astype(np.int32)),
+                    pa.array(at[head] << 32 | n),
                     pa.nulls(len(head), pa.binary()),
                 ],
-                names=["key", "doc_id", "at", "n", "names"],
+                names=["key", "doc_id", "span", "names"],
             )
 
             new = np.flatnonzero(~known)
@@ -127,17 +127,15 @@ def _symbols(window: int):
             key[own >= 0] = words.mix(
                 words.range_names(w.names, lo[own[own >= 0]], hi[own[own >= 0]]) ^ name[own[own >= 0]]
             )
-            short = full.astype(np.uint32)  # beside the key's 64 bits
-            ends = np.append(head, len(full)).astype(np.int32) * 4
+            ends = np.append(head, len(full)).astype(np.int32) * 8
             yield pa.record_batch(
                 [
                     pa.array(key.view(np.int64)),
                     pa.array(ids[row[head]]),
-                    pa.array(at[head].astype(np.int32)),
-                    pa.array(n.astype(np.int32)),
-                    pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(short)]),
+                    pa.array(at[head] << 32),
+                    pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(full)]),
                 ],
-                names=["key", "doc_id", "at", "n", "names"],
+                names=["key", "doc_id", "span", "names"],
             )
 
     return run
@@ -150,32 +148,32 @@ def _ranges(doc: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of symbols sorted by (key, doc_id, at) whose name an earlier window of the symbol has.
+    """Windows of symbols sorted by (key, doc_id, span) whose name an earlier window of the symbol has.
 
     Between batches only the last symbol's distinct windows are held.
     """
     last, held = None, (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     for batch in batches:
-        key, doc, at, n = (batch.column(i).to_numpy() for i in range(4))
-        known = batch.column(4).is_null().to_numpy(zero_copy_only=False)
+        doc, span = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        known = batch.column(3).is_null().to_numpy(zero_copy_only=False)
         if known.any():
-            yield _ranges(doc[known], at[known], n[known])
+            yield _ranges(doc[known], span[known] >> 32, span[known] & 0xFFFFFFFF)
         rows = batch.filter(pa.array(~known))
         if not rows.num_rows:
             continue
-        key, doc, at, n = (rows.column(i).to_numpy() for i in range(4))
-        names = rows.column(4).cast(pa.large_binary())
-        begin = np.frombuffer(names.buffers()[1], np.int64)[names.offset]
-        short = np.frombuffer(names.buffers()[2], np.uint32, int(n.sum()), int(begin))
+        key, doc, at = rows.column(0).to_numpy(), rows.column(1).to_numpy(), rows.column(2).to_numpy() >> 32
+        names = rows.column(3).cast(pa.large_binary())
+        ends = np.frombuffer(names.buffers()[1], np.int64)[names.offset : names.offset + len(names) + 1]
+        n = np.diff(ends) // 8
+        full = np.frombuffer(names.buffers()[2], np.uint64, int(n.sum()), int(ends[0]))
         of = np.repeat(np.arange(len(n)), n)
         place = at[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-        group = np.cumsum(np.append(False, key[1:] != key[:-1]))[of].astype(np.uint64)
-        names64, docs = group << np.uint64(32) | short, doc[of]
+        group, docs = np.cumsum(np.append(False, key[1:] != key[:-1]))[of], doc[of]
         if last == key[0]:
-            names64 = np.append(held[0], names64)
+            full, group = np.append(held[0], full), np.append(np.zeros(len(held[0]), np.int64), group)
             docs, place = np.append(held[1], docs), np.append(held[2], place)
-        by = np.argsort(names64, kind="stable")
-        head = np.append(True, names64[by][1:] != names64[by][:-1])
+        by = np.lexsort((full, group))
+        head = np.append(True, (full[by][1:] != full[by][:-1]) | (group[by][1:] != group[by][:-1]))
         first = np.empty(len(by), np.int64)
         first[by] = by[head][np.cumsum(head) - 1]
         again = (docs != docs[first]) | (place != place[first])
@@ -183,8 +181,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             d, p = docs[again], place[again]
             head, size = _runs(np.append(True, (d[1:] != d[:-1]) | (np.diff(p) != 1)))
             yield _ranges(d[head], p[head], size)
-        keep = np.flatnonzero((first == np.arange(len(first))) & (names64 >> np.uint64(32) == group[-1]))
-        last, held = key[-1], (names64[keep] & np.uint64(0xFFFFFFFF), docs[keep], place[keep])
+        keep = np.flatnonzero((first == np.arange(len(first))) & (group == group[-1]))
+        last, held = key[-1], (full[keep], docs[keep], place[keep])
 
 
 def _cut(window: int):
@@ -234,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     symbols = source.select(F.col("doc_id").cast("long"), "text").mapInArrow(_symbols(window), _SYMBOLS)
     ranges = (
         symbols.repartition("key")
-        .sortWithinPartitions("key", "doc_id", "at")
+        .sortWithinPartitions("key", "doc_id", "span")
         .mapInArrow(_verify, "doc_id long, at int, n int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("at", "n")).alias("ranges"))

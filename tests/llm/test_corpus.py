@@ -7,6 +7,7 @@ import heapq
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -64,6 +65,18 @@ def test_rows_repeating_an_id_count_as_one_document(spark):
     assert got == [("1", 0), ("1", 0), ("2", 50), ("None", 0)]
 
 
+def test_windows_around_one_phrase_are_told_apart_by_whole_names(monkeypatch):
+    """With names that differ in their upper half only, as some among millions of windows do."""
+    whole, phrase = substrings.words.range_names, _prose("phrase", 18)
+    monkeypatch.setattr(substrings.words, "range_names", lambda *x: whole(*x) & np.uint64(0xFFFFFFFF00000000))
+    rows = [{"doc_id": i, "text": f"{_prose(i, 5)} {phrase} {_prose(100 + i, 5)}"} for i in range(20)]
+    rows.append({"doc_id": 20, "text": rows[3]["text"]})
+    batches = [b for row in rows for b in substrings._symbols(20)(iter([pa.RecordBatch.from_pylist([row])]))]
+    symbols = pa.Table.from_batches(batches).sort_by([(k, "ascending") for k in ("key", "doc_id", "span")])
+    found = [r for b in substrings._verify(iter(symbols.combine_chunks().to_batches())) for r in b.to_pylist()]
+    assert {r["doc_id"] for r in found} == {20} and sum(r["n"] for r in found) == 9
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_near_duplicate_groups_match_brute_force(spark, texts, block):
     def bits(text):
