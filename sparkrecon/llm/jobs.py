@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrecon.llm import decontaminate, html, langid, licenses, mixing, quality, simhash, substrings, topk, toxicity
+from sparkrecon.llm import (
+    collocations,
+    decontaminate,
+    exactdup,
+    html,
+    infill,
+    langid,
+    licenses,
+    mixing,
+    quality,
+    simhash,
+    substrings,
+    topk,
+    toxicity,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -81,3 +95,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighing 1, 2, 3 in turn, takes of every document."""
     mixed = mixing.mix_sources(_read(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = infill.restore(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and which document of it stays."""
+    return exactdup.exact_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return collocations.collocations(_read(spark, tables_dir, "documents"))

@@ -111,13 +111,20 @@ def split(texts: pa.Array, breaks: np.ndarray = SPACE, lower: bool = False, name
     return Words(data, offsets, starts, ends, row, first, named)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each piece holds about PIECE bytes of text or one row."""
+def binary_names(values: pa.Array) -> np.ndarray:
+    """A name for each value of a large binary column without nulls."""
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)
+    return byte_names(data, offsets[:-1], offsets[1:])
+
+
+def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so that each piece holds about ``most`` bytes of text or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0)
-        part = np.cumsum(size.to_numpy(zero_copy_only=False).astype(np.int64)) // PIECE
+        part = np.cumsum(size.to_numpy(zero_copy_only=False).astype(np.int64)) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(lo, hi - lo)
