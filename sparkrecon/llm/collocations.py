@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sparkrecon.llm import words
 
-PIECE = 16 << 20  # bytes of text whose phrases are counted together
+HELD = 1 << 22  # names that a task gathers before it counts and returns them
+ROWS = 1 << 17  # rows returned at a time
 SALTS = 8  # groups among which phrases with the same first (or last) two words are dealt
 
 _ENDS = np.zeros(256, bool)
@@ -47,15 +48,25 @@ class _Tokens:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
-    for piece in words.pieces(batches, "text", PIECE):
+    for piece in words.pieces(batches, "text"):
         yield _Tokens(piece.column(0), piece.column(1))
 
 
 def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each 64-bit name of a word or pair of words occurs."""
+    """How often each 64-bit name of a word or pair of words occurs; a name may come several times."""
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        names, n = np.unique(np.concatenate(held), return_counts=True)
+        yield from pa.table({"name": names.view(np.int64), "n": n}).to_batches(max_chunksize=ROWS)
+
+    held: list[np.ndarray] = []
     for t in _tokens(batches):
-        names, n = np.unique(np.concatenate([t.word_names, t.pair_names]), return_counts=True)
-        yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(n)], names=["name", "n"])
+        held += [t.word_names, t.pair_names]
+        if sum(map(len, held)) > HELD:
+            yield from counted()
+            held.clear()
+    if held:
+        yield from counted()
 
 
 def _count_phrases(longest: int, sieve):
