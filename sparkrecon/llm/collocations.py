@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sparkrecon.llm import words
 
-HELD = 1 << 22  # names that a task gathers before it counts and returns them
+HELD = 1 << 21  # names that a task gathers before it counts and returns them
+HELD_PHRASES = 1 << 19  # phrases that a task gathers before it returns them
 ROWS = 1 << 17  # rows returned at a time
 SALTS = 8  # groups among which phrases with the same first (or last) two words are dealt
 
@@ -69,6 +70,11 @@ def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted()
 
 
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    table = pa.concat_tables(counts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return table.rename_columns(["lang", "phrase", "n"]).combine_chunks()
+
+
 def _count_phrases(longest: int, sieve):
     """Count the phrases whose words and pairs of words all pass the sieve, and as phrase '' all words."""
 
@@ -77,25 +83,32 @@ def _count_phrases(longest: int, sieve):
         spot = names >> np.uint64(shift)
         return bits[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1) == 1
 
+    def counted(t: _Tokens) -> Iterator[pa.Table]:
+        total = np.bincount(t.lang, minlength=len(t.langs))
+        yield pa.table({"lang": t.langs, "phrase": pa.array([""] * len(total), pa.string()), "n": total})
+        joins = t.goes_on.copy()
+        joins[t.goes_on] = passes(t.pair_names)
+        at = np.flatnonzero(passes(t.word_names))
+        code = t.lang[at]
+        for length in range(longest):
+            code = code * len(t.words) + t.number[at + length]
+            _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+            parts = [t.words.take(pa.array(t.number[at[first] + i])) for i in range(length + 1)]
+            phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
+            yield pa.table({"lang": t.langs.take(pa.array(t.lang[at[first]])), "phrase": phrase.cast(pa.string()), "n": n})
+            more = joins[at + length]
+            at, code = at[more], code[more]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for t in _tokens(batches):
-            total = np.bincount(t.lang, minlength=len(t.langs))
-            yield pa.record_batch(
-                [t.langs, pa.array([""] * len(total), pa.string()), pa.array(total)], names=["lang", "phrase", "n"]
-            )
-            joins = t.goes_on.copy()
-            joins[t.goes_on] = passes(t.pair_names)
-            at = np.flatnonzero(passes(t.word_names))
-            code = t.lang[at]
-            for length in range(longest):
-                code = code * len(t.words) + t.number[at + length]
-                _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-                parts = [t.words.take(pa.array(t.number[at[first] + i])) for i in range(length + 1)]
-                phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-                columns = [t.langs.take(pa.array(t.lang[at[first]])), phrase.cast(pa.binary()).cast(pa.string()), pa.array(n)]
-                yield pa.record_batch(columns, names=["lang", "phrase", "n"])
-                more = joins[at + length]
-                at, code = at[more], code[more]
+            held += counted(t)
+            if sum(map(len, held)) > HELD_PHRASES:
+                held = [_summed(held)]
+                if len(held[0]) > HELD_PHRASES // 2:
+                    yield from held.pop().to_batches(max_chunksize=ROWS)
+        if held:
+            yield from _summed(held).to_batches(max_chunksize=ROWS)
 
     return run
 
@@ -112,7 +125,9 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, sieve_bit
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     )
-    frequent = texts.mapInArrow(_count_names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).where(f"n >= {least}")
+    # Most names occur once in a task, so they are dealt out as they are: summing them before would only take memory.
+    names = texts.mapInArrow(_count_names, "name long, n long").repartition("name")
+    frequent = names.groupBy("name").agg(F.sum("n").alias("n")).where(f"n >= {least}")
     spot = F.shiftrightunsigned("name", shift)
     marked = frequent.groupBy(F.shiftright(spot, 6).alias("place")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(name, {shift}) & 63))")).alias("bits")
