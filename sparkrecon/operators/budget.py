@@ -179,3 +179,21 @@ def variance_trend(budget: DataFrame, period_order: str = "text") -> DataFrame:
                     _pct1(F.col("variance"), F.col("total_budget")).alias("variance_pct"),
                     _money(F.col("_chg")).alias("variance_change_vs_prior_month"),
                     trend.alias("trend")))
+
+
+def unbooked_spend_estimate(budget: DataFrame) -> DataFrame:
+    """Estimated spend of budget lines whose actuals aren't booked yet.
+
+    Per category the booked lines tell which share of its budget is spent: the factor that leaves the least squares of
+    actual - factor x budget. It needs two sums, which merge across tasks. A line counts as unbooked when no row of its
+    month, department and category has an actual; the estimate is NULL without a budget or a factor. Equal rows count once.
+    """
+    lines = budget.distinct()
+    booked = lines.where("actual_amount IS NOT NULL")
+    b = F.col("budget_amount")
+    sums = booked.where("budget_amount <> 0").groupBy("category").agg(
+        (F.sum(F.col("actual_amount") * b).cast("double") / F.sum(b * b).cast("double")).alias("factor"))
+    key = ["month", "department", "category"]
+    unbooked = lines.where("actual_amount IS NULL").join(booked, key, "left_anti")
+    return unbooked.join(sums, "category", "left").select(
+        *key, "budget_amount", F.when(b != 0, F.col("factor") * b.cast("double")).alias("estimated_actual"))

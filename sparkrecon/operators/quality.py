@@ -109,3 +109,16 @@ def cleaning_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -
     return (b.join(a, "tbl").orderBy(order)
             .select("tbl", "rows_before", "rows_after",
                     (F.col("rows_before") - F.col("rows_after")).alias("removed")))
+
+
+def price_differences(files: DataFrame, table: DataFrame) -> DataFrame:
+    """Prices that only the delivered files or only the stored table has, on the dates that the files cover.
+
+    Both sides are sets of price_date, security_id and close_price, NULL equal to NULL, so a changed price gives a row for
+    each side. One aggregation compares them, and repeats are dropped before the shuffle.
+    """
+    key = ["price_date", "security_id", "close_price"]
+    rows = files.select(*key, F.lit(True).alias("filed")).unionByName(
+        table.join(files.select("price_date").distinct(), "price_date", "left_semi").select(*key, F.lit(False).alias("filed")))
+    sides = rows.groupBy(*key).agg(F.bool_or("filed").alias("filed"), F.bool_and("filed").alias("only"))
+    return sides.where("NOT filed OR only").select(*key, F.when(F.col("filed"), "FILES").otherwise("TABLE").alias("found_in"))

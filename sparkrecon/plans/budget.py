@@ -42,3 +42,8 @@ def variance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variance_trend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.variance_trend(_budget(spark, tables_dir), period_order="calendar")
+
+
+def unbooked_spend_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated spend of the lines whose actuals aren't booked yet."""
+    return ops.unbooked_spend_estimate(_budget(spark, tables_dir))

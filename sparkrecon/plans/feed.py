@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrecon.operators import quality
 from sparkrecon.sources import vendor_feed as feed
 from sparkrecon.sources.store import VersionedTable, shared_dir
 from sparkrecon.sources.tables import read_input
@@ -45,3 +46,9 @@ def vendor_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_feed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.corrections(_lines(spark, tables_dir))
+
+
+def stored_load_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices that only the vendor's files or only the stored vendor prices have."""
+    files = feed.good_rows(feed.parse_lines(feed.latest_deliveries(_lines(spark, tables_dir))))
+    return quality.price_differences(files, read_input(spark, tables_dir, "vendor_prices"))

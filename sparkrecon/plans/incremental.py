@@ -1,50 +1,32 @@
 """Incremental ledger reconciliation into a stored reconciliation table.
 
-Each run takes the transactions with txn_id above, and the postings with
-gl_id above, the highest ids already processed, adds their totals to the
-stored per-side totals of the dates and accounts they touch, and recomputes
-the reconciliation rows of exactly those dates and accounts. Work per run
-grows with the new rows and the keys they touch, not with history; late
-bookings simply touch old dates.
-
-Two stored tables, both append-only :class:`VersionedTable`\\ s:
-
-* ``side_totals``: per (date, account, side) the sum and non-NULL count of
-  amount (transactions), debit and credit (postings); the row of the latest
-  run supersedes older rows of its key. Every append is partitioned by month
-  and sorted by date, and each marker lists the dates its run touched, so a
-  run reads only the months it touches and, within them, only the row groups
-  of its dates (today plus late bookings), never the whole history;
-* ``recon``: the reconciliation rows, superseded the same way.
-
-The side-totals marker records the run number and the high-water ids; the
-recon marker records the run it reflects. A run stopped between the two
-commits is completed by the next run before new rows are taken, and a run
-with no new rows commits nothing, so repeating a run changes nothing.
+Two tables, both kept by month:
+
+* ``side_totals``: per date, account and side the summed amount (transactions), debit and credit (postings);
+* ``recon``: the reconciliation rows that follow from them.
+
+New rows add to the totals of the months they touch, whose reconciliation is then renewed. Work grows with the new
+rows and the months they touch, not with history; late bookings simply touch old months.
+
+A run takes the transactions with txn_id above, and the postings with gl_id above, the highest ids already
+processed, which are committed together with the totals. A run stopped between the two tables is completed by
+the next one, and a run without new rows commits nothing, so repeating a run changes nothing.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrecon.operators.ledger import AMOUNT, classify, match_sides
-from sparkrecon.sources.store import MONTH, VersionedTable, month_schema, select_dates, shared_dir, with_month
-
-SUM = T.DecimalType(38, 2)
-KEY = ["recon_date", "account_id", "side"]
+from sparkrecon.sources.store import VersionedTable, month_of, shared_dir
 
 SIDE_TOTALS = T.StructType([
     T.StructField("recon_date", T.DateType()),
     T.StructField("account_id", T.StringType()),
     T.StructField("side", T.StringType()),
-    T.StructField("amount", SUM), T.StructField("amount_n", T.LongType()),
-    T.StructField("debit", SUM), T.StructField("debit_n", T.LongType()),
-    T.StructField("credit", SUM), T.StructField("credit_n", T.LongType()),
-    T.StructField("_run", T.LongType()),
+    *[T.StructField(c, T.DecimalType(38, 2)) for c in ("amount", "debit", "credit")],
 ])
 
 RECON = T.StructType([
@@ -54,134 +36,79 @@ RECON = T.StructType([
     T.StructField("gl_net_flow", AMOUNT),
     T.StructField("break_amount", AMOUNT),
     T.StructField("recon_status", T.StringType()),
-    T.StructField("_null_side", T.StringType()),
-    T.StructField("_run", T.LongType()),
 ])
 
-MEASURES = ("amount", "debit", "credit")
-
 
-def _partials(txns: DataFrame, gl: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("bigint")
-    none = F.lit(None).cast(SUM)
-    t = (txns.groupBy(F.col("txn_date").alias("recon_date"), "account_id")
-         .agg(F.sum("amount").cast(SUM).alias("amount"), F.count("amount").alias("amount_n"))
-         .select("recon_date", "account_id", F.lit("T").alias("side"), "amount", "amount_n",
-                 none.alias("debit"), zero.alias("debit_n"), none.alias("credit"), zero.alias("credit_n")))
-    g = (gl.groupBy(F.col("entry_date").alias("recon_date"), "account_id")
-         .agg(F.sum("debit").cast(SUM).alias("debit"), F.count("debit").alias("debit_n"),
-              F.sum("credit").cast(SUM).alias("credit"), F.count("credit").alias("credit_n"))
-         .select("recon_date", "account_id", F.lit("G").alias("side"), none.alias("amount"),
-                 zero.alias("amount_n"), "debit", "debit_n", "credit", "credit_n"))
-    return t.unionByName(g)
+def side_rows(txns: DataFrame, gl: DataFrame) -> DataFrame:
+    """Both tables' rows in the columns of the side totals; works on streams too."""
+    none = F.lit(None)
+    t = txns.select(F.col("txn_date").alias("recon_date"), "account_id", F.lit("T").alias("side"),
+                    "amount", none.alias("debit"), none.alias("credit"))
+    g = gl.select(F.col("entry_date").alias("recon_date"), "account_id", F.lit("G").alias("side"),
+                  none.alias("amount"), "debit", "credit")
+    rows = [df.select(*[F.col(f.name).cast(f.dataType) for f in SIDE_TOTALS]) for df in (t, g)]
+    return rows[0].unionByName(rows[1])
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def _totals(rows: DataFrame) -> DataFrame:
+    """Sums per date, account and side; a sum of only NULLs stays NULL, so sums can be added again."""
+    sums = [F.sum(c).cast("decimal(38,2)").alias(c) for c in ("amount", "debit", "credit")]
+    return rows.groupBy("recon_date", "account_id", "side").agg(*sums)
 
 
-def _latest(rows: DataFrame, keys, order: str) -> DataFrame:
-    cols = [c for c in rows.columns]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("r")).select("r.*")
-
-
-def _add(old: Column, old_n: Column, new: Column, new_n: Column):
-    n = F.coalesce(old_n, F.lit(0)) + F.coalesce(new_n, F.lit(0))
-    total = F.when(n > 0, (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast(SUM))
-    return total, n
-
-
-class IncrementalLedgerRecon:
+class StoredLedgerRecon:
     """The stored reconciliation and its side totals under ``store_dir``."""
 
     def __init__(self, spark: SparkSession, store_dir: str, tolerance="0.01", critical=10000):
-        self.spark = spark
-        self.sides = VersionedTable(spark, f"{store_dir}/side_totals_by_month")
+        self.sides = VersionedTable(spark, f"{store_dir}/side_totals")
         self.recon = VersionedTable(spark, f"{store_dir}/recon")
         self.tolerance, self.critical = tolerance, critical
 
-    def _marks(self) -> dict:
-        marker = self.sides.current()
-        return marker["info"] if marker else {"run": 0, "txn_id": None, "gl_id": None}
-
-    def _recon_run(self) -> int:
-        marker = self.recon.current()
-        return marker["info"].get("run", 0) if marker else 0
+    def add(self, rows: DataFrame, info: dict) -> None:
+        """Add rows (:func:`side_rows`) to the stored totals and commit ``info`` with them."""
+        new = _totals(rows).persist()
+        try:
+            self.sides.merge(new, month_of("recon_date"), _totals, info)
+        finally:
+            new.unpersist()
+
+    def complete(self) -> None:
+        """Renew the reconciliation of the months that the last addition touched, unless that is done."""
+        sides, recon = self.sides.current(), self.recon.current()
+        if sides is None or (recon and recon["info"]["sides"] == sides["version"]):
+            return
+        totals = self.sides.read(SIDE_TOTALS, sides["info"]["touched"])
+        t = totals.filter("side = 'T'").select("recon_date", "account_id", F.col("amount").cast(AMOUNT).alias("t"))
+        g = (totals.filter("side = 'G'")
+             .select("recon_date", "account_id", (F.col("debit") - F.col("credit")).cast(AMOUNT).alias("g")))
+        rows = classify(match_sides(t, g), self.tolerance, self.critical)
+        self.recon.replace_parts(rows, month_of("recon_date"), {"sides": sides["version"]})
 
     def run(self, txns: DataFrame, gl: DataFrame) -> dict:
-        """Process the rows above the high-water ids; returns the committed marks."""
-        marks = self._marks()
-        if self._recon_run() < marks["run"]:
-            self._reconcile(marks["run"], marks)
-        new_t = txns if marks["txn_id"] is None else txns.filter(F.col("txn_id") > F.lit(marks["txn_id"]))
-        new_g = gl if marks["gl_id"] is None else gl.filter(F.col("gl_id") > F.lit(marks["gl_id"]))
-        high_t = new_t.agg(F.max("txn_id")).first()[0]
-        high_g = new_g.agg(F.max("gl_id")).first()[0]
-        if high_t is None and high_g is None:
-            return marks
-        # Rows that arrive from here on belong to the next run.
-        new_t = new_t.filter(F.col("txn_id") <= F.lit(high_t))
-        new_g = new_g.filter(F.col("gl_id") <= F.lit(high_g))
-        run = marks["run"] + 1
-        new_marks = {"run": run,
-                     "txn_id": high_t if high_t is not None else marks["txn_id"],
-                     "gl_id": high_g if high_g is not None else marks["gl_id"]}
-        part = _partials(new_t, new_g).alias("p")
-        # The distinct dates of one increment: bounded by the calendar, not by
-        # the row count, so they travel in the marker and drive partition pruning.
-        dates = sorted({r[0] for r in part.select("recon_date").distinct().collect()},
-                       key=lambda d: (d is None, d))
-        new_marks["dates"] = [None if d is None else d.isoformat() for d in dates]
-        old = _latest(self._totals_of(new_marks["dates"]), KEY, "_run")
-        touched_old = old.join(part.select(*KEY), _key_match(old, part, KEY), "left_semi").alias("o")
-        merged = part.join(touched_old, _key_match(part, touched_old, KEY), "left")
-        cols = [F.col(f"p.{k}").alias(k) for k in KEY]
-        for m in MEASURES:
-            total, n = _add(F.col(f"o.{m}"), F.col(f"o.{m}_n"), F.col(f"p.{m}"), F.col(f"p.{m}_n"))
-            cols += [total.alias(m), n.alias(f"{m}_n")]
-        delta = with_month(merged.select(*cols, F.lit(run).cast("bigint").alias("_run")), "recon_date")
-        self.sides.append(delta, info=new_marks, partition_by=[MONTH], sort_by=["recon_date"])
-        self._reconcile(run, new_marks)
-        return new_marks
-
-    def _totals_of(self, dates: list) -> DataFrame:
-        """Stored side-total rows of the given dates (ISO text, None for NULL)."""
-        days = [None if d is None else date.fromisoformat(d) for d in dates]
-        return select_dates(self.sides.read_or_empty(month_schema(SIDE_TOTALS)), "recon_date", days)
-
-    def _reconcile(self, run: int, marks: dict) -> None:
-        totals = self._totals_of(marks.get("dates", []))
-        touched = totals.filter(F.col("_run") == run).select("recon_date", "account_id").distinct()
-        latest = _latest(totals, KEY, "_run")
-        keys = ["recon_date", "account_id"]
-        affected = latest.join(touched, _key_match(latest, touched, keys), "left_semi")
-        t = (affected.filter("side = 'T'")
-             .select("recon_date", "account_id", F.round("amount", 2).cast(AMOUNT).alias("t")))
-        g = (affected.filter("side = 'G'")
-             .select("recon_date", "account_id", F.round(F.col("debit") - F.col("credit"), 2).cast(AMOUNT)
-                     .alias("g")))
-        # A NULL account never matches, so its rows stay one per side; the side
-        # is part of their stored key.
-        null_side = (F.when(F.col("account_id").isNotNull(), F.lit(""))
-                     .when(F.col("_t_side"), F.lit("T")).otherwise(F.lit("G")))
-        sides = match_sides(t.withColumn("_t_side", F.lit(True)), g).withColumn("_null_side", null_side)
-        rows = (classify(sides, self.tolerance, self.critical, keep=["_null_side"])
-                .withColumn("_run", F.lit(run).cast("bigint")))
-        self.recon.append(rows.select(*RECON.fieldNames()), info={"run": run, **marks})
+        """Process the rows above the highest ids processed so far; returns the ids now processed."""
+        self.complete()
+        last = self.sides.current()
+        marks = {"txn_id": None, "gl_id": None} | (last["info"]["ids"] if last else {})
+        new = {}
+        for table, key in ((txns, "txn_id"), (gl, "gl_id")):
+            rows = table if marks[key] is None else table.filter(F.col(key) > F.lit(marks[key]))
+            high = rows.agg(F.max(key)).first()[0]
+            # Rows that arrive from here on belong to the next run.
+            new[key] = rows.filter(F.col(key) <= F.lit(high))
+            marks[key] = marks[key] if high is None else high
+        if not last or marks != last["info"]["ids"]:
+            self.add(side_rows(new["txn_id"], new["gl_id"]), {"ids": marks})
+            self.complete()
+        return marks
 
     def table(self) -> DataFrame:
-        """The stored reconciliation: the latest row per date and account."""
-        rows = _latest(self.recon.read_or_empty(RECON), ["recon_date", "account_id", "_null_side"], "_run")
-        return rows.select(*[c for c in RECON.fieldNames() if not c.startswith("_")])
+        """The stored reconciliation."""
+        return self.recon.read_or_empty(RECON)
 
 
 def incremental_ledger_recon(spark: SparkSession, txns: DataFrame, gl: DataFrame,
                              store_dir: str | None = None) -> DataFrame:
     """Run one increment over the current tables and return the stored reconciliation."""
-    recon = IncrementalLedgerRecon(spark, store_dir or shared_dir(spark, "sparkrecon", "incremental_ledger"))
-    recon.run(txns, gl)
-    return recon.table()
+    stored = StoredLedgerRecon(spark, store_dir or shared_dir(spark, "sparkrecon", "incremental_ledger"))
+    stored.run(txns, gl)
+    return stored.table()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrecon.operators import ledger as ops
+from sparkrecon.operators import ledger_repairs
 from sparkrecon.sources.tables import read_input
 
 # Reporting date of the aging check: the last business day of the data.
@@ -80,3 +81,18 @@ def fx_exposure_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_break_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What explains each ledger break, and what is left to investigate."""
     return ops.break_causes(*_sides(spark, tables_dir))
+
+
+def split_posting_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades booked in two parts and the postings that add up to them."""
+    return ledger_repairs.split_posting_matches(*_sides(spark, tables_dir))
+
+
+def account_code_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings under a mistyped account code and the account they were meant for."""
+    return ledger_repairs.account_code_repairs(*_sides(spark, tables_dir))
+
+
+def break_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when each account's ledger has broken more often."""
+    return ledger_repairs.break_change_points(*_sides(spark, tables_dir))

@@ -127,3 +127,8 @@ def official_price_history(spark: SparkSession, tables_dir: str, store_dir: str
     table = VersionedTable(spark, store_dir or shared_dir(spark, "sparkrecon", "official_prices"))
     table.commit(price_history.official_prices(*_read(spark, tables_dir, "vendor_prices", "internal_prices")))
     return table.read()
+
+
+def price_outliers_by_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor closes that moved unlike the rest of their asset class."""
+    return price_history.outliers_by_peers(*_read(spark, tables_dir, "vendor_prices", "securities_master"))

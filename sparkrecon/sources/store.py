@@ -5,7 +5,6 @@ of immutable versions under one folder::
 
     <path>/data/<version>-<run id>/   Parquet files of one version
     <path>/_log/<version>.json        commit marker
-    <path>/parts/<cols>=…/_w=<id>/    appends of a partitioned table (see append)
 
 A version becomes visible only when its marker exists, and the marker is
 created after its data is fully written. Readers take the highest committed
@@ -19,6 +18,10 @@ Each marker carries a small JSON ``info`` dict in which jobs record what the
 version covers (a stream batch id, the highest ids processed, ...), which
 makes a repeated run detectable.
 
+A table that jobs merge new rows into is kept in parts, such as months. Its
+marker names the one current folder of each part; a merge rewrites the parts
+that its rows touch and leaves the others as they are.
+
 Where Delta Lake or Apache Iceberg is available the same guarantees come from
 the table format; this class gives them on plain Spark and any Hadoop file
 system. Old versions are kept; retention is left to the operator.
@@ -28,14 +31,20 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Sub-partition column naming the write an appended row belongs to.
-WRITE_ID = "_w"
+# Partition column of merged tables.
+PART = "_part"
+
+
+def month_of(date_column: str) -> Column:
+    """The part of a table kept by month, such as ``2024-03``; ``none`` for NULL."""
+    return F.coalesce(F.date_format(date_column, "yyyy-MM"), F.lit("none"))
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -53,43 +62,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-# Partition column of date-keyed appends: the first day of the row's month.
-MONTH = "_month"
-
-
-def select_partitions(df: DataFrame, column: str, values) -> DataFrame:
-    """Rows whose ``column`` is one of ``values`` (None selects NULL).
-
-    On a partition column of a partitioned table the filter prunes folders,
-    so only the listed partitions are read.
-    """
-    col = F.col(column)
-    known = [v for v in values if v is not None]
-    keep = col.isin(*known) if known else F.lit(False)
-    if any(v is None for v in values):
-        keep = keep | col.isNull()
-    return df.filter(keep)
-
-
-def with_month(df: DataFrame, date_column: str) -> DataFrame:
-    """``df`` with the month partition column of ``date_column``."""
-    return df.withColumn(MONTH, F.trunc(F.col(date_column), "month"))
-
-
-def month_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
-
-
-def select_dates(df: DataFrame, date_column: str, dates) -> DataFrame:
-    """Rows of the given dates from a table appended by month.
-
-    The month filter prunes folders and the date filter is pushed to Parquet,
-    where the date-sorted files let row-group statistics skip other days.
-    """
-    months = {None if d is None else d.replace(day=1) for d in dates}
-    return select_partitions(select_partitions(df, MONTH, months), date_column, dates).drop(MONTH)
-
-
 class VersionedTable:
     """A Parquet dataset replaced or merged one committed version at a time."""
 
@@ -136,18 +108,16 @@ class VersionedTable:
         names = self._marker_names()
         return int(names[-1][:-5]) + 1 if names else 1
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, schema: T.StructType | None = None, parts=None) -> DataFrame | None:
         """The current version, or None when nothing is committed yet.
 
-        A version is one data folder, or a list of folders when it was built
-        by :meth:`append`; either way it reads as one DataFrame.
+        ``parts`` reads only these parts of a merged table.
         """
         marker = self.current()
         if marker is None:
             return None
-        if isinstance(marker["data"], dict):
-            return self._read_parts(marker["data"], schema)
-        paths = marker["data"] if isinstance(marker["data"], list) else [marker["data"]]
+        data = marker["data"]
+        paths = [data] if isinstance(data, str) else [f for p, f in data.items() if parts is None or p in parts]
         if not paths:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         reader = self.spark.read
@@ -155,73 +125,56 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def _read_parts(self, data: dict, schema: T.StructType | None) -> DataFrame | None:
-        if not data["writes"]:
-            return self.spark.createDataFrame([], schema) if schema is not None else None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField(WRITE_ID, T.StringType())]))
-        df = reader.parquet(data["parts"])
-        return df.filter(F.col(WRITE_ID).isin(*data["writes"])).drop(WRITE_ID)
-
-    def read_or_empty(self, schema: T.StructType) -> DataFrame:
-        df = self.read(schema)
+    def read_or_empty(self, schema: T.StructType, parts=None) -> DataFrame:
+        df = self.read(schema, parts)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def _write(self, df: DataFrame, version: int, partition_by=None) -> str:
-        data = f"{self.path}/data/{version:012d}-{uuid.uuid4().hex[:12]}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/data/{version:012d}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, df: DataFrame, info: dict | None = None, partition_by=None) -> dict:
+        """Write ``df`` as the next version and make it current (a replacement)."""
+        version = self._next_version()
+        data = self._folder(version)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data)
-        return data
+        return self._mark(version, data, info)
 
-    def commit(self, df: DataFrame, info: dict | None = None, partition_by=None) -> dict:
-        """Write ``df`` as the next version and make it current (a replacement)."""
-        version = self._next_version()
-        return self._mark(version, self._write(df, version, partition_by), info)
-
-    def append(self, df: DataFrame | None, info: dict | None = None, partition_by=None, sort_by=None) -> dict:
-        """Add ``df`` to the current version as one more immutable data folder.
-
-        The new version lists the previous folders plus the new one, so an
-        append costs the size of ``df``, never the size of the table. With
-        ``df=None`` only ``info`` is recorded (an empty micro-batch).
-
-        With ``partition_by`` (a table must always be appended the same way)
-        every append goes under one partitioned root, ``<path>/parts``, in its
-        own ``_w=<write id>`` sub-partition, and the marker lists the committed
-        write ids. Readers keep only those ids, so a write stopped part-way is
-        never seen, and filters on the partition columns prune every append.
-        ``sort_by`` orders the rows inside each file, so Parquet statistics
-        can skip row groups on those columns too.
+    def replace_parts(self, rows: DataFrame, part: Column, info: dict | None = None) -> dict:
+        """Make ``rows`` the whole content of the parts they belong to; other parts stay.
+
+        ``part`` gives a row's part, a text that can stand in a folder name. The marker lists the parts,
+        so their number must be bounded, as months are.
         """
-        last = self.current()
-        version = self._next_version()
-        if partition_by:
-            writes = list(last["data"]["writes"]) if last is not None else []
-            if df is not None:
-                write_id = f"{version:012d}-{uuid.uuid4().hex[:12]}"
-                # Rebalancing on the partition columns gives each partition a few
-                # files instead of one per task, and adaptive execution still
-                # splits a partition too large for one task.
-                out = df.withColumn(WRITE_ID, F.lit(write_id)).hint("rebalance", *partition_by)
-                if sort_by:
-                    out = out.sortWithinPartitions(*partition_by, *sort_by)
-                out.write.mode("append").partitionBy(*partition_by, WRITE_ID).parquet(f"{self.path}/parts")
-                writes.append(write_id)
-            return self._mark(version, {"parts": f"{self.path}/parts", "writes": writes}, info, take_next=False)
-        folders = [] if last is None else (last["data"] if isinstance(last["data"], list) else [last["data"]])
-        if df is not None:
-            folders = folders + [self._write(df, version)]
-        return self._mark(version, folders, info, take_next=False)
+        version, last = self._next_version(), self.current()
+        folder = self._folder(version)
+        # Rebalancing gives each part few files, and splits a part too large for one task.
+        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        found = self._fs.listStatus(self._jvm.org.apache.hadoop.fs.Path(folder))
+        names = [st.getPath().getName() for st in found if st.isDirectory()]
+        data = dict(last["data"]) if last else {}
+        data.update({n.removeprefix(f"{PART}="): f"{folder}/{n}" for n in names if n.startswith(PART)})
+        return self._mark(version, data, info, take_next=False)
+
+    def merge(self, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame],
+              info: dict | None = None) -> list[str]:
+        """Merge ``rows`` into the table and return the parts they touched.
+
+        Each touched part becomes ``combine`` of its stored rows and the new ones, with the same columns.
+        """
+        touched = [r[0] for r in rows.select(part.alias(PART)).distinct().collect()]
+        stored = self.read_or_empty(rows.schema, touched)
+        self.replace_parts(combine(stored.unionByName(rows)), part, {**(info or {}), "touched": touched})
+        return touched
 
     def _mark(self, version: int, data, info: dict | None, take_next: bool = True) -> dict:
         """Create the marker of ``version``.
 
         When the number is taken by a valid marker, a replacement moves on to
-        the next number (last writer wins), while an append fails: its folder
-        list was built on the version it read. A torn marker is always skipped.
+        the next number (last writer wins), while a merge fails: its parts
+        were built on the version it read. A torn marker is always skipped.
         """
         for _ in range(64):
             marker = {"version": version, "data": data, "info": info or {},

@@ -6,7 +6,6 @@ tables. The stream's checkpoint (in the shared checkpoint folder) records
 which input files each batch covered; the table's commit marker records the
 last batch written. A batch replayed after a failure finds its id already
 committed and is skipped, so a restarted stream neither loses nor repeats an
-update. Every stored delta is immutable and appended, so a batch costs the
-size of the batch; :func:`sparkrecon.streaming.common.compact` folds the
-deltas into one version when reads should be cheaper.
+update. A batch rewrites only the parts of a table, such as months, that its
+rows touch.
 """

@@ -4,61 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkrecon.sources.store import VersionedTable
 
 
-def last_batch(table: VersionedTable, stream: str) -> int:
-    """The last batch id of ``stream`` committed to ``table``, or -1."""
+def is_committed(table: VersionedTable, stream: str, batch_id: int) -> bool:
+    """Whether ``table`` already holds this batch of ``stream`` (named by its checkpoint)."""
     marker = table.current()
-    if marker is None:
-        return -1
-    info = marker.get("info", {})
-    if info.get("stream") != stream:
-        return info.get("batches", {}).get(stream, -1)
-    return info.get("batch", -1)
+    return marker is not None and marker["info"].get("batches", {}).get(stream, -1) >= batch_id
 
 
 def batch_info(table: VersionedTable, stream: str, batch_id: int) -> dict:
     """Marker info for a commit of ``batch_id``, remembering other streams' progress."""
     marker = table.current()
-    batches = dict((marker or {}).get("info", {}).get("batches", {}))
-    batches[stream] = batch_id
-    return {"stream": stream, "batch": batch_id, "batches": batches}
+    batches = dict(marker["info"].get("batches", {})) if marker else {}
+    return {"batches": {**batches, stream: batch_id}}
 
 
-def append_batch(table: VersionedTable, stream: str, batch_id: int, df: DataFrame | None,
-                 partition_by=None, sort_by=None,
-                 reduce: Callable[[DataFrame], DataFrame] | None = None, compact_every: int | None = None) -> bool:
-    """Append one micro-batch's rows unless that batch is already committed.
+def merge_batch(table: VersionedTable, stream: str, batch_id: int, rows: DataFrame, part: Column,
+                combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge one micro-batch (:meth:`VersionedTable.merge`) unless that batch is already committed.
 
-    With ``compact_every`` (and the table's ``reduce``), every n-th batch also
-    folds the deltas into one version (:func:`compact`), so reads never open
-    more than n deltas. The compacted version keeps the batch marks, so a
-    replayed batch is still recognised; a stop between the append and the
-    compaction only postpones the compaction.
+    The batch number is committed together with the rows. A stream stopped between this commit and its own
+    checkpoint repeats the batch after a restart, and the repeat changes nothing.
     """
-    if batch_id <= last_batch(table, stream):
-        return False
-    table.append(df, info=batch_info(table, stream, batch_id), partition_by=partition_by, sort_by=sort_by)
-    if compact_every and reduce is not None and (batch_id + 1) % compact_every == 0:
-        compact(table, reduce)
-    return True
-
-
-def compact(table: VersionedTable, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the appended deltas by one version holding ``reduce(all rows)``.
-
-    For tables appended without partitioning (a partitioned table is pruned
-    by its partition columns instead, and keeps its appends).
-    """
-    df = table.read()
-    if df is None:
-        return
-    info = dict(table.current().get("info", {}))
-    table.commit(reduce(df), info=info)
+    if not is_committed(table, stream, batch_id):
+        table.merge(rows, part, combine, batch_info(table, stream, batch_id))
 
 
 def run(query_builder, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -69,7 +42,3 @@ def run(query_builder, checkpoint: str, available_now: bool = True) -> Streaming
     if available_now:
         query.awaitTermination()
     return query
-
-
-def table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path)

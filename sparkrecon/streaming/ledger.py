@@ -2,83 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkrecon.operators.ledger import AMOUNT, classify, match_sides
-from sparkrecon.schemas import MONEY
+from sparkrecon.plans.incremental import StoredLedgerRecon, side_rows
 from sparkrecon.streaming import common
 
-SIDE_TOTALS = T.StructType([
-    T.StructField("recon_date", T.DateType()),
-    T.StructField("account_id", T.StringType()),
-    T.StructField("side", T.StringType()),
-    T.StructField("amount", T.DecimalType(24, 2)),
-    T.StructField("debit", T.DecimalType(24, 2)),
-    T.StructField("credit", T.DecimalType(24, 2)),
-    T.StructField("_batch", T.LongType()),
-])
 
+def maintain_ledger_recon(txns: DataFrame, gl: DataFrame, store_dir: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Merge both streams into the stored reconciliation under ``store_dir``, batch by batch.
 
-def side_totals(txns: DataFrame, gl: DataFrame) -> DataFrame:
-    """Running totals per (date, account, side) of two append-only streams.
-
-    A streaming aggregation without a watermark: Spark's state store keeps one
-    running total per date, account and side, so rows for old dates (late
-    bookings and postings) update their group instead of being dropped. The
-    state holds aggregates, not rows, so it grows with dates x accounts.
-    """
-    null_money = F.lit(None).cast(MONEY)
-    t = txns.select(F.col("txn_date").alias("recon_date"), "account_id", F.lit("T").alias("side"),
-                    "amount", null_money.alias("debit"), null_money.alias("credit"))
-    g = gl.select(F.col("entry_date").alias("recon_date"), "account_id", F.lit("G").alias("side"),
-                  null_money.alias("amount"), "debit", "credit")
-    return (t.unionByName(g).groupBy("recon_date", "account_id", "side")
-            .agg(F.sum("amount").alias("amount"), F.sum("debit").alias("debit"),
-                 F.sum("credit").alias("credit")))
-
-
-def maintain_ledger_recon(txns: DataFrame, gl: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
-    """Stream both sides into a table of per-side totals, updated group by group.
-
-    In update mode each micro-batch emits only the groups it changed, with
-    their new totals; they are appended with the batch id, and the newest
-    row of a group supersedes older ones (:func:`ledger_recon`). With
-    ``compact_every`` the deltas are folded to the newest row per group every
-    n batches.
+    Each micro-batch adds its totals to the stored ones and renews the reconciliation of the months it
+    touches, as an incremental run does. So late rows update old dates, and the stream itself keeps no state.
     """
-    spark = txns.sparkSession
-    target = common.table(spark, table_path)
+    stored = StoredLedgerRecon(txns.sparkSession, store_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[F.col(c).cast(SIDE_TOTALS[c].dataType) for c in SIDE_TOTALS.fieldNames()
-                              if c != "_batch"], F.lit(batch_id).cast("bigint").alias("_batch"))
-        common.append_batch(target, checkpoint, batch_id, rows, reduce=_newest_rows, compact_every=compact_every)
-
-    query = side_totals(txns, gl).writeStream.outputMode("update").foreachBatch(merge)
-    return common.run(query, checkpoint, available_now)
-
-
-def _newest_rows(rows: DataFrame) -> DataFrame:
-    """The newest stored row of each (date, account, side), with its batch id."""
-    return (rows.groupBy("recon_date", "account_id", "side")
-            .agg(F.max_by(F.struct(*SIDE_TOTALS.fieldNames()), "_batch").alias("r")).select("r.*"))
-
-
-def latest_side_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = common.table(spark, table_path).read_or_empty(SIDE_TOTALS)
-    return _newest_rows(rows).drop("_batch")
-
+        if not common.is_committed(stored.sides, checkpoint, batch_id):
+            stored.add(batch, common.batch_info(stored.sides, checkpoint, batch_id))
+        stored.complete()
 
-def ledger_recon(spark: SparkSession, table_path: str, tolerance="0.01", critical=10000) -> DataFrame:
-    """The reconciliation over the streamed totals, classified as in batch."""
-    totals = latest_side_totals(spark, table_path)
-    t = (totals.filter("side = 'T'")
-         .select("recon_date", "account_id", F.round("amount", 2).cast(AMOUNT).alias("t")))
-    g = (totals.filter("side = 'G'")
-         .select("recon_date", "account_id",
-                 F.round(F.col("debit") - F.col("credit"), 2).cast(AMOUNT).alias("g")))
-    return classify(match_sides(t, g), tolerance, critical)
+    return common.run(side_rows(txns, gl).writeStream.foreachBatch(merge), checkpoint, available_now)

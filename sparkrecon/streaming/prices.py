@@ -8,39 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkrecon.operators.pricing import current_internal_prices, daily_pricing_summary
 from sparkrecon.schemas import INTERNAL_PRICES, VENDOR_PRICES
-from sparkrecon.sources.store import MONTH, month_schema, select_dates, with_month
+from sparkrecon.sources.store import VersionedTable, month_of
 from sparkrecon.streaming import common
 
 
 def upsert_current_prices(loads: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
-    """Merge streamed internal price loads into the current-price table.
-
-    Each micro-batch is reduced to its latest load per (price_date,
-    security_id) and appended as one delta; the table's rows are the latest
-    load per key over all deltas (:func:`current_prices`), so a later load
-    replaces an earlier one, an earlier one never replaces a later one, and
-    the result does not depend on how the stream was cut into batches.
-    With ``compact_every`` the deltas are folded to one row per key every n
-    batches.
+                          available_now: bool = True) -> StreamingQuery:
+    """Merge streamed internal price loads into the current-price table, kept by month of the price date.
+
+    Of a batch's loads and the stored row of their keys the latest stays, so a later load replaces an
+    earlier one, an earlier one never replaces a later one, and the result does not depend on how the
+    stream was cut into batches.
     """
-    spark = loads.sparkSession
-    target = common.table(spark, table_path)
+    target = VersionedTable(loads.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        common.append_batch(target, checkpoint, batch_id, current_internal_prices(batch),
-                            reduce=current_internal_prices, compact_every=compact_every)
+        common.merge_batch(target, checkpoint, batch_id, batch, month_of("price_date"), current_internal_prices)
 
     return common.run(loads.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def current_prices(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-price table: one row per key, its latest load."""
-    return current_internal_prices(common.table(spark, table_path).read_or_empty(INTERNAL_PRICES))
-
-
-def compact_current_prices(spark: SparkSession, table_path: str) -> None:
-    common.compact(common.table(spark, table_path), current_internal_prices)
+    return VersionedTable(spark, table_path).read_or_empty(INTERNAL_PRICES)
 
 
 def _tagged(vendor: DataFrame, internal: DataFrame) -> DataFrame:
@@ -55,35 +45,24 @@ def maintain_pricing_summary(vendor: DataFrame, internal: DataFrame, store_dir:
                              available_now: bool = True) -> StreamingQuery:
     """Keep the daily pricing summary current as vendor rows and internal loads stream in.
 
-    Each micro-batch appends its raw rows to two stored tables partitioned
-    by month and sorted by price date, then recomputes the summary of only the price dates the
-    batch touched, from all stored rows of those dates (read by partition
-    pruning, not by scanning the history), and appends those summary rows. A late
-    internal load therefore revises its date's counts. The summary is the
-    latest row per date (:func:`pricing_summary`).
+    Each micro-batch adds its rows to two stored tables kept by month, then computes the summary of the
+    months it touched anew. A late internal load therefore revises its date's counts.
     """
-    spark = vendor.sparkSession
-    v_tab = common.table(spark, f"{store_dir}/vendor_prices")
-    i_tab = common.table(spark, f"{store_dir}/internal_prices")
-    s_tab = common.table(spark, f"{store_dir}/summary")
+    spark, month = vendor.sparkSession, month_of("price_date")
+    prices = {"V": (VersionedTable(spark, f"{store_dir}/vendor_prices"), VENDOR_PRICES),
+              "I": (VersionedTable(spark, f"{store_dir}/internal_prices"), INTERNAL_PRICES)}
+    summary = VersionedTable(spark, f"{store_dir}/summary")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            v_new = batch.filter("side = 'V'").select(*VENDOR_PRICES.fieldNames())
-            i_new = batch.filter("side = 'I'").select(*INTERNAL_PRICES.fieldNames())
-            by_month = {"partition_by": [MONTH], "sort_by": ["price_date"]}
-            common.append_batch(v_tab, checkpoint, batch_id, with_month(v_new, "price_date"), **by_month)
-            common.append_batch(i_tab, checkpoint, batch_id, with_month(i_new, "price_date"), **by_month)
-            if batch_id <= common.last_batch(s_tab, checkpoint):
-                return
-            # A batch's distinct dates are bounded by the calendar; as filters
-            # they make each batch read only its months and, in them, its days.
-            dates = [r[0] for r in batch.select("price_date").distinct().collect()]
-            v_all = select_dates(v_tab.read_or_empty(month_schema(VENDOR_PRICES)), "price_date", dates)
-            i_all = select_dates(i_tab.read_or_empty(month_schema(INTERNAL_PRICES)), "price_date", dates)
-            touched = daily_pricing_summary(v_all, i_all).withColumn("_batch", F.lit(batch_id))
-            common.append_batch(s_tab, checkpoint, batch_id, touched)
+            for side, (table, schema) in prices.items():
+                rows = batch.filter(F.col("side") == side).select(*schema.fieldNames())
+                common.merge_batch(table, checkpoint, batch_id, rows, month, lambda all_rows: all_rows)
+            if not common.is_committed(summary, checkpoint, batch_id):
+                months = [r[0] for r in batch.select(month).distinct().collect()]
+                stored = (table.read_or_empty(schema, months) for table, schema in prices.values())
+                summary.replace_parts(daily_pricing_summary(*stored), month, common.batch_info(summary, checkpoint, batch_id))
         finally:
             batch.unpersist()
 
@@ -91,11 +70,6 @@ def maintain_pricing_summary(vendor: DataFrame, internal: DataFrame, store_dir:
 
 
 def pricing_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The maintained summary: the latest computed row of each price date."""
-    rows = common.table(spark, f"{store_dir}/summary").read()
-    if rows is None:
-        return daily_pricing_summary(spark.createDataFrame([], VENDOR_PRICES),
-                                     spark.createDataFrame([], INTERNAL_PRICES))
-    latest = rows.groupBy("price_date").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "_batch"]),
-                                                     "_batch").alias("r"))
-    return latest.select("r.*")
+    """The maintained summary: one row for each price date."""
+    empty = daily_pricing_summary(spark.createDataFrame([], VENDOR_PRICES), spark.createDataFrame([], INTERNAL_PRICES))
+    return VersionedTable(spark, f"{store_dir}/summary").read_or_empty(empty.schema)

@@ -9,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkrecon.schemas import PRICE
 from sparkrecon.sources import vendor_feed as feed
+from sparkrecon.sources.store import VersionedTable
 from sparkrecon.streaming import common
 
+BUCKETS = 64  # parts of the stored table
+
 PARSED = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -25,30 +28,26 @@ PARSED = T.StructType([
 
 
 def load_feed_stream(lines: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
-    """Parse each landed delivery and append its classified lines.
-
-    Every line is kept with its kind (header, empty, good, bad) and delivery
-    time, so the loaded prices and the quarantine are views over the latest
-    delivery of each file: a re-delivered file replaces its earlier rows, an
-    older delivery arriving late never does, and a delivery holding only bad
-    lines still replaces the file's earlier prices. With ``compact_every``
-    the stored lines are reduced to each file's latest delivery every n
-    batches.
+                     available_now: bool = True) -> StreamingQuery:
+    """Parse each landed delivery and keep the classified lines of each file's latest one.
+
+    Every line is kept with its kind (header, empty, good, bad), so the loaded prices and the quarantine are
+    views of one table: a re-delivered file replaces its earlier rows, an older delivery arriving late never
+    does, and a delivery holding only bad lines still replaces the file's earlier prices. Files are dealt
+    over ``BUCKETS`` parts by name, and a batch rewrites only the parts of its files.
     """
-    spark = lines.sparkSession
-    target = common.table(spark, table_path)
+    target = VersionedTable(lines.sparkSession, table_path)
+    bucket = F.pmod(F.hash("file_name"), F.lit(BUCKETS)).cast("string")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_lines(batch).select(*PARSED.fieldNames())
-        common.append_batch(target, checkpoint, batch_id, parsed, reduce=feed.latest_deliveries,
-                            compact_every=compact_every)
+        common.merge_batch(target, checkpoint, batch_id, parsed, bucket, feed.latest_deliveries)
 
     return common.run(lines.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def _latest(spark: SparkSession, table_path: str) -> DataFrame:
-    return feed.latest_deliveries(common.table(spark, table_path).read_or_empty(PARSED))
+    return VersionedTable(spark, table_path).read_or_empty(PARSED)
 
 
 def loaded_prices(spark: SparkSession, table_path: str) -> DataFrame:

@@ -230,3 +230,17 @@ def test_fx_exposure_assigns_currency_from_the_master(spark):
         (None, "NOT IN MASTER"): (1, D("8.00"), D("0.00"), D("0.00"), D("8.00")),
         (None, "NO SECURITY"): (1, D("0.00"), D("0.00"), D("0.00"), D("-1.25")),
     }
+
+
+def test_daily_totals_of_transactions_and_postings(spark):
+    """Mis-cased types count only in the net flow; NULLs are skipped, and a side of only NULLs leaves the flow open."""
+    a, b = dt.date(2031, 7, 1), dt.date(2031, 7, 2)
+    txns = [(1, a, "Z", "BUY", 1, None, D("10.00"), "P"), (2, a, "Z", "SELL", 1, None, D("-4.00"), "P"),
+            (3, a, "Z", "COUPON", 1, None, D("1.50"), "P"), (4, a, "Z", "Buy", 1, None, D("2.00"), "P"),
+            (5, a, None, "FEE", None, None, None, "P"), (6, b, None, "FEE", None, None, None, None)]
+    got = {(r.txn_date, r.account_id): tuple(r)[2:] for r in ledger.transaction_totals(spark.createDataFrame(txns, TXNS)).collect()}
+    assert got == {(a, "P"): (5, D("10.00"), D("-4.00"), D("1.50"), D("9.50")), (b, None): (1, D("0.00"), D("0.00"), D("0.00"), None)}
+    gl = [(1, a, "P", None, D("10.00"), D("0.00"), None), (2, a, "P", None, None, D("3.25"), "memo"), (2, a, "P", None, None, D("3.25"), "memo"),
+          (3, b, "P", None, D("7.00"), None, None), (4, b, "p", None, D("1.00"), D("1.00"), None)]
+    got = {(r.entry_date, r.account_id): tuple(r)[2:] for r in ledger.gl_totals(spark.createDataFrame(gl, GL_ENTRIES)).collect()}
+    assert got == {(a, "P"): (3, D("10.00"), D("6.50"), D("3.50")), (b, "P"): (1, D("7.00"), None, None), (b, "p"): (1, D("1.00"), D("1.00"), D("0.00"))}

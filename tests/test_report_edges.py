@@ -8,7 +8,7 @@ from sparkrecon.operators import quality, report
 from sparkrecon.plans import eod
 from sparkrecon.schemas import INPUTS, SECURITIES_MASTER
 from sparkrecon.sources import report_sink
-from support import data_root
+from support import data_root, rows_of
 
 
 def test_dashboard_on_empty_inputs_is_clean(spark):
@@ -71,12 +71,22 @@ def test_sections_keep_report_order(spark, scratch):
     assert brk == sorted(brk, reverse=True)
 
 
-def test_setup_load_counts_and_rerun(spark, scratch):
-    tables = str(data_root() / "odd")
-    first = [tuple(r) for r in eod.setup_load_tables(spark, tables, store_dir=scratch).collect()]
-    second = [tuple(r) for r in eod.setup_load_tables(spark, tables, store_dir=scratch).collect()]
-    assert first == second
-    assert [t for t, _ in first] == list(INPUTS)
+def test_setup_load_counts_rows_and_a_rerun_replaces_them(spark, scratch):
+    d = dt.date(2031, 7, 1)
+    price = (d, "ZZ.QX", D("1.0000"), "VENDOR")
+    rows = {"vendor_prices": [price, price, (d, "YY.QX", None, "VENDOR")], "budget_vs_actuals": [("Jul-31", "Desk", D("1.00"), None, "Travel")]}
+    for name, schema in INPUTS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{scratch}/in/{name}.parquet")
+    want = [(n, len(rows.get(n, []))) for n in INPUTS]
+    for _ in range(2):
+        assert [tuple(r) for r in eod.setup_load_tables(spark, f"{scratch}/in", store_dir=f"{scratch}/out").collect()] == want
+
+
+def test_duplicate_keys_counts_rows_of_repeated_keys_only(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a"), (3, None)]
+    df = spark.createDataFrame(rows, "id int, v string")
+    assert rows_of(quality.duplicate_keys(df, ["id"])) == rows_of(spark.createDataFrame([(1, 3), (None, 2)], "id int, n long"))
+    assert rows_of(quality.duplicate_keys(df, ["id", "v"])) == rows_of(spark.createDataFrame([(1, "a", 2), (None, "a", 2)], "id int, v string, n long"))
 
 
 def test_cleaning_report_counts_removed_rows(spark):

@@ -1,4 +1,14 @@
-from sparkrecon.sources.store import VersionedTable
+import datetime as dt
+from decimal import Decimal as D
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from sparkrecon.plans.incremental import StoredLedgerRecon
+from sparkrecon.schemas import GL_ENTRIES, TXNS
+from sparkrecon.sources.store import VersionedTable, month_of
+from sparkrecon.streaming.ledger import maintain_ledger_recon
 
 
 def test_commit_read_and_replace(spark, scratch):
@@ -33,25 +43,68 @@ def test_torn_marker_is_skipped(spark, scratch):
     assert t.current()["version"] == 3
 
 
-def test_partitioned_appends_prune_and_hide_stopped_writes(spark, scratch):
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
+def _sums(rows):
+    return rows.groupBy("day").agg(F.sum("v").alias("v"))
+
+
+def _by_day(spark, rows):
+    return spark.createDataFrame(rows, "day date, v long")
+
+
+def test_merge_rewrites_only_touched_months_and_file_count_stays_flat(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/t")
+    january, february = dt.date(2031, 1, 5), dt.date(2031, 2, 5)
+    t.merge(_by_day(spark, [(january, 1), (february, 1), (None, 5)]), month_of("day"), _sums)
+    untouched, files = t.current()["data"]["2031-02"], []
+    for _ in range(20):
+        assert t.merge(_by_day(spark, [(january, 1)]), month_of("day"), _sums) == ["2031-01"]
+        files.append(len(t.read().inputFiles()))
+    assert set(files) == {3}
+    assert t.current()["data"]["2031-02"] == untouched
+    assert {r.day: r.v for r in t.read().collect()} == {january: 21, february: 1, None: 5}
+    assert [r.v for r in t.read(parts=["2031-01"]).collect()] == [21]
+
 
-    schema = T.StructType([T.StructField("day", T.LongType()), T.StructField("v", T.LongType())])
+def test_merge_stopped_before_its_marker_is_invisible(spark, scratch, monkeypatch):
     t = VersionedTable(spark, f"{scratch}/t")
+    day = dt.date(2031, 1, 5)
+    t.merge(_by_day(spark, [(day, 1)]), month_of("day"), _sums)
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr(t, "_mark", _fail)
+        t.merge(_by_day(spark, [(day, 1)]), month_of("day"), _sums)
+    assert [r.v for r in t.read().collect()] == [1]
+    t.merge(_by_day(spark, [(day, 1)]), month_of("day"), _sums)
+    assert [r.v for r in t.read().collect()] == [2]
+
+
+def _fail(*args, **kwargs):
+    raise OSError("stopped by the test")
+
+
+@pytest.mark.parametrize("stop_in", ["sides", "recon"])
+def test_ledger_stream_stopped_between_commit_and_checkpoint_counts_no_row_twice(spark, scratch, monkeypatch, stop_in):
+    """The stop comes after the totals (or also the reconciliation) were committed, before the stream's checkpoint."""
+    day = dt.date(2031, 1, 6)
+    txns = [(1, day, None, "BUY", None, None, D("10.00"), "PF1"), (2, day, None, "BUY", None, None, D("5.00"), "PF2")]
+    postings = [(1, day, "PF1", None, D("10.00"), D("0.00"), None)]
+    spark.createDataFrame(txns, TXNS).write.parquet(f"{scratch}/txns")
+    spark.createDataFrame(postings, GL_ENTRIES).write.parquet(f"{scratch}/gl")
+
+    def stream():
+        t, g = (spark.readStream.schema(s).parquet(f"{scratch}/{n}") for s, n in ((TXNS, "txns"), (GL_ENTRIES, "gl")))
+        maintain_ledger_recon(t, g, f"{scratch}/store", f"{scratch}/checkpoint")
+
+    complete = StoredLedgerRecon.complete
+
+    def stop(self):
+        if stop_in == "recon":
+            complete(self)
+        _fail()
 
-    def rows(lo, hi):
-        return spark.range(lo, hi).select((F.col("id") % 3).alias("day"), F.col("id").alias("v"))
-
-    t.append(rows(0, 9), info={"run": 1}, partition_by=["day"])
-    t.append(None, info={"run": 2}, partition_by=["day"])
-    t.append(rows(9, 12), info={"run": 3}, partition_by=["day"])
-    # A writer that stopped after writing its files and before its marker.
-    (rows(100, 130).withColumn("_w", F.lit("000000000004-stopped")).write.mode("append")
-     .partitionBy("day", "_w").parquet(f"{scratch}/t/parts"))
-    assert sorted(r.v for r in t.read(schema).collect()) == list(range(12))
-    one_day = t.read(schema).filter(F.col("day") == 1)
-    assert sorted(r.v for r in one_day.collect()) == [1, 4, 7, 10]
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
-    assert [m["info"]["run"] for m in t.log()] == [1, 2, 3]
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
+        stopped.setattr(StoredLedgerRecon, "complete", stop)
+        stream()
+    assert StoredLedgerRecon(spark, f"{scratch}/store").sides.current() is not None
+    stream()
+    got = {r.account_id: (r.txn_net_flow, r.gl_net_flow, r.recon_status) for r in StoredLedgerRecon(spark, f"{scratch}/store").table().collect()}
+    assert got == {"PF1": (D("10.00"), D("10.00"), "RECONCILED"), "PF2": (D("5.00"), None, "NO GL ENTRIES FOUND")}
