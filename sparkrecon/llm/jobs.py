@@ -94,7 +94,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighing 1, 2, 3 in turn, takes of every document."""
     mixed = mixing.mix_sources(_read(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:

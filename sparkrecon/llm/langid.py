@@ -16,11 +16,15 @@ PIECES = 5  # pieces that a long document gives to the dictionary
 LEVEL = 6
 PART = 500  # bytes compressed at a time, so that the dictionary and not the text's own repeats decides
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]")  # letters, but also characters such as ½
 #: ASCII letters in lower case, bytes of other characters as they are, anything else a space.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _WORD.finditer(text))
+
+
 def _plain(text: str) -> bytes:
     return b" ".join(text.encode("utf-8", "replace").translate(_PLAIN).split())
 
@@ -74,7 +78,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], margin: f
         for batch in batches:
             rows = []
             for text in (t.as_py() for t in batch.column(1)):
-                if not text or not compressors or not _LETTER.search(text):
+                if not text or not compressors or not _has_letter(text):
                     rows.append(("und", 0.0, False))
                     continue
                 best = sorted((n, lang) for lang, n in sizes(_plain(text) or b" ", compressors).items())

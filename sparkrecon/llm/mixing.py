@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sparkrecon.llm import words
 
-GOLDEN = 0x9E3779B97F4A7C15  # the golden ratio's fractional part in units of 2**-64
-CHUNK = 1 << 16  # slots, or documents on average, that are ranked together
+BITS = 40  # slots are numbered, and their points spaced, by this many bits
+CHUNK = 1 << 13  # documents, on average, that are ordered together
 
 Weights = Callable[[list[str | None]], dict[str | None, float]]
 
@@ -36,23 +36,29 @@ def cyclic_weights(sources: list[str | None], cycle: tuple[int, ...] = (1, 2, 3)
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
 
 
-def _owners(shares: list[int]):
-    """The source of each slot of a chunk, and the slot's rank among the source's slots there."""
+def points_below(slots: np.ndarray, bound: int) -> np.ndarray:
+    """How many of the first ``slots`` van der Corput points lie below bound / 2**BITS.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.cumsum(np.array(shares, np.float64)) / sum(shares)
-        for chunk in (int(c) for batch in batches for c in batch.column(0).to_numpy()):
-            slot = np.arange(chunk * CHUNK, min((chunk + 1) * CHUNK, sum(shares)))
-            point = (slot.astype(np.uint64) * np.uint64(GOLDEN)).astype(np.float64) / 2.0**64
-            source = np.minimum(np.searchsorted(bounds, point, "right"), len(shares) - 1)
-            by = np.argsort(source, kind="stable")
-            n = np.bincount(source, minlength=len(shares))
-            rank = np.empty(len(slot), np.int64)
-            rank[by] = np.arange(len(slot)) - np.repeat(np.cumsum(n) - n, n)
-            columns = [pa.array(x) for x in (np.full(len(slot), chunk), slot, source, rank)]
-            yield pa.record_batch(columns, names=["chunk", "slot", "number", "rank"])
+    Point i is i with its binary digits mirrored behind the point. The first n slots are runs of 2**j slots, one for each
+    binary digit j of n; the points of a run are evenly spaced, so they are counted at once.
+    """
+    slots = np.asarray(slots, np.int64)
+    count, first = np.zeros_like(slots), np.zeros_like(slots)
+    for j in reversed(range(BITS)):
+        run, step = slots >> j & 1, 1 << BITS - j
+        count += run * np.clip((bound - first + step - 1) // step, 0, 1 << j)
+        first += run << BITS - 1 - j
+    return count
 
-    return run
+
+def slots_at(turns: np.ndarray, low: int, high: int, slots: int) -> np.ndarray:
+    """The slot in which a source with the points from low to high has its turn (from 0), by binary search."""
+    least, most = np.zeros_like(turns), np.full_like(turns, slots)
+    while (least < most).any():
+        middle = (least + most) // 2
+        enough = points_below(middle, high) - points_below(middle, low) > turns
+        least, most = np.where(enough, least, np.minimum(middle + 1, most)), np.where(enough, middle, most)
+    return least - 1
 
 
 def _before(totals: DataFrame, value: str) -> DataFrame:
@@ -61,90 +67,80 @@ def _before(totals: DataFrame, value: str) -> DataFrame:
     return totals.select("number", "chunk", F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias("before"))
 
 
-def schedule(sources: DataFrame, slots: list[int]) -> DataFrame:
-    """Slots in order, each with its source and the block it takes.
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text, the last column, by its number of words."""
+    for piece in words.pieces(batches, "text"):
+        size = np.diff(words.split(piece.column(piece.num_columns - 1), names=False).first)
+        yield pa.record_batch([*piece.columns[:-1], pa.array(size)], names=[*piece.schema.names[:-1], "size"])
+
 
-    sources: number (from 0), slots and blocks (of the source); slots: the same slots column by number.
-    The source of slot i is the one in whose share of the slots the fractional part of i times the golden
-    ratio falls. A source's slots take its blocks in turn. Slots beyond a source's share are left out,
-    and those it lacks are appended (slot is null), so each source has exactly its slots.
-    """
-    spark = sources.sparkSession
-    chunks = -(-sum(slots) // CHUNK)
-    drawn = spark.range(chunks).mapInArrow(_owners(slots), "chunk long, slot long, number long, rank long")
-    counts = drawn.groupBy("number", "chunk").agg(F.count("*").alias("n"))
-    # Slots come from few chunks, so Spark takes them for a small table; the hint keeps them from being broadcast.
-    ranked = drawn.hint("merge").join(_before(counts, "n"), ["number", "chunk"]).select(
-        "number", "slot", (F.col("before") + F.col("rank")).alias("turn")
-    )
-    lacking = sources.join(counts.groupBy("number").agg(F.sum("n").alias("n")), "number", "left")
-    lacking = lacking.where("coalesce(n, 0) < slots").select(
-        "number", F.lit(None).cast("long").alias("slot"), F.explode(F.expr("sequence(coalesce(n, 0), slots - 1)")).alias("turn")
-    )
-    turns = ranked.union(lacking).join(F.broadcast(sources), "number").where("turn < slots")
-    return turns.select("slot", "number", "turn", F.expr("turn % greatest(blocks, 1)").alias("block"))
+def _first_slots(spans: list[tuple[int, int]], slots: int):
+    """Replace turn, the last column but one, and number, the last one, by the slot of that turn."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turn, number = (c.fill_null(-1).to_numpy() for c in batch.columns[-2:])
+            slot = np.full(len(turn), -1, np.int64)
+            for source in np.unique(number[turn >= 0]):
+                rows = (number == source) & (turn >= 0)
+                slot[rows] = slots_at(turn[rows], *spans[source], slots)
+            columns = [*batch.columns[:-2], pa.array(slot, mask=slot < 0)]
+            yield pa.record_batch(columns, names=[*batch.schema.names[:-2], "first_slot"])
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in words.pieces(batches, "text"):
-        size = np.diff(words.split(piece.column(2), names=False).first)
-        yield pa.record_batch([piece.column(0), piece.column(1), pa.array(size)], names=["doc_id", "source", "size"])
+    return run
 
 
-def mix_sources(docs: DataFrame, weights: Weights = cyclic_weights, block: int = 256, most: float = 3.0) -> DataFrame:
-    """How many words of each document a mix of the sources takes, repeats counted.
+def mix_sources(
+    docs: DataFrame, weights: Weights = cyclic_weights, block: int = 256, most: float = 3.0, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """How many words of each document a mix of the sources takes, repeats counted, and where they first come.
 
-    docs: doc_id, text, source; other columns are ignored. weights gives each source its weight. Returns
-    doc_id, source, size (words between ASCII white space), source_size, target (of the source) and taken.
+    docs: doc_id, text, source; other columns are ignored but for those in ``keep``. weights gives each source its
+    weight. Returns doc_id, the kept columns, source, size (words between ASCII white space), source_size, target (of the source),
+    taken and first_slot.
 
-    Documents of a source are shuffled by a hash, laid end to end and cut into blocks of ``block``
-    words. The schedule's slots take these blocks, beginning again after a source's last one, and a
-    source's last slot takes what is left of its target. Places and ranks are counted within small chunks
-    and joined with the chunks' totals, so no source is gathered in one task. One row for each source
-    comes to the driver and goes to every task.
+    The mix is a row of slots of ``block`` words each. Slot i belongs to the source in whose share of all words the ith
+    van der Corput point falls, so every stretch of the mix holds the sources nearly at their weights. The documents of a source,
+    shuffled by a hash, are laid end to end, and its slots take their words in turn, beginning again after the last. So a
+    source gives as many words as its slots hold, within a few blocks of its target, and never a document more than
+    ``most`` times. Blocks are shorter where the smallest source needs it. Slots are counted, not listed, and places in a source are
+    summed in small chunks first, so no source is gathered in one task. One row for each source comes to the driver.
 
     A null or blank text has size 0 and nothing is taken of it; a null source is a source of its own.
     Equal rows each have their own place. An empty table gives an empty result. Reruns give the same mix.
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string"))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, size long"
-    sized = sized.mapInArrow(_sizes, schema).checkpoint()
+    sized = docs.select("doc_id", *keep, F.col("source").cast("string"), F.col("text").cast("string"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sized.schema.fields[:-1])
+    sized = sized.mapInArrow(_sizes, f"{schema}, size long").checkpoint()
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r.source: r["size"] for r in totals}
     goal = targets(sizes, weights(list(sizes)), most) if totals else {}
-    rows, chunks = [], 1 + sum(r.n for r in totals) // CHUNK
-    for number, (source, size) in enumerate(sizes.items()):
-        whole, rest = divmod(round(goal[source]), size) if size else (0, 0)
-        rows.append((number, source, size, goal[source], whole * -(-size // block) - (-rest // block), -(-size // block), rest))
-    rows = sorted(rows, key=lambda r: (r[1] is None, r[1] or ""))
-    rows = [(number, *r[1:]) for number, r in enumerate(rows)]
-    sources = spark.createDataFrame(
-        rows, "number long, source string, source_size long, target double, slots long, blocks long, rest long"
-    )
-
-    # A slot takes its whole block; a source's last one takes only the target's remaining words.
-    turns = schedule(sources.select("number", "slots", "blocks"), [r[4] for r in rows])
-    last = F.expr(f"turn = slots - 1 AND rest % {block} > 0")
-    uses = turns.join(F.broadcast(sources.select("number", "slots", "rest")), "number")
-    uses = uses.groupBy("number", "block").agg(
-        F.count_if(~last).alias("times"), F.max(F.when(last, F.expr(f"rest % {block}")).otherwise(0)).alias("part")
-    )
+    whole, chunks = sum(goal.values()), 1 + sum(r.n for r in totals) // CHUNK
+    smallest = min((g for g in goal.values() if g), default=0)
+    block = max(1, int(min(block, smallest // 1000)), int(whole) >> BITS - 2)
+    slots, reached = round(whole / block), 0.0
+    rows, spans = [], []
+    for number, source in enumerate(sorted(sizes, key=lambda s: (s is None, s or ""))):
+        low = round(reached / whole * 2**BITS) if whole else 0
+        reached += goal[source]
+        spans.append((low, round(reached / whole * 2**BITS) if whole else 0))
+        own = points_below(np.array([slots]), spans[-1][1]) - points_below(np.array([slots]), low)
+        rows.append((number, source, sizes[source], goal[source], min(int(own[0]) * block, int(most * sizes[source]))))
+    sources = spark.createDataFrame(rows, "number int, source string, source_size long, target double, given long")
 
     named = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.source)).drop(sources.source)
     named = named.withColumn("hash", F.xxhash64("doc_id", "size")).withColumn("chunk", F.expr(f"pmod(hash, {chunks})"))
     order = Window.partitionBy("number", "chunk").orderBy("hash", "doc_id", "size")
-    placed = named.withColumn("place", F.row_number().over(order)).withColumn("until", F.sum("size").over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
+    until = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     offsets = _before(named.groupBy("number", "chunk").agg(F.sum("size").alias("size")), "size")
-    placed = placed.join(offsets, ["number", "chunk"]).withColumn("start", F.expr("before + until - size"))
-    pieces = placed.withColumn(
-        "block", F.explode_outer(F.expr(f"CASE WHEN size > 0 THEN sequence(start div {block}, (start + size - 1) div {block}) END"))
-    ).join(uses.hint("merge"), ["number", "block"], "left")
-    begin = f"greatest(start - block * {block}, 0)"
-    end = f"least(start + size - block * {block}, {block})"
-    taken = F.expr(f"times * ({end} - {begin}) + greatest(least({end}, part) - {begin}, 0)")
-    return pieces.groupBy("number", "chunk", "place", "doc_id", "source", "size", "source_size", "target").agg(
-        F.coalesce(F.sum(taken), F.lit(0)).alias("taken")
-    ).drop("number", "chunk", "place")
+    placed = named.withColumn("until", until).join(offsets, ["number", "chunk"]).withColumn("start", F.expr("before + until - size"))
+    rounds, rest = (f"given {sign} nullif(source_size, 0)" for sign in ("div", "%"))
+    taken = F.expr(f"({rounds}) * size + greatest(least(start + size, {rest}) - start, 0)")
+    placed = placed.withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(0))
+    turn = F.when(F.col("taken") > 0, F.expr(f"start div {block}")).alias("turn")
+    columns = ["doc_id", *keep, "source", "size", "source_size", "target", "taken"]
+    found = placed.select(*columns, turn, "number")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields[:-2])
+    return found.mapInArrow(_first_slots(spans, slots), f"{schema}, first_slot long")

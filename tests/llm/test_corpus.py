@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import heapq
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,42 @@ def test_main_text_keeps_short_parts_of_the_article(holder):
     assert html.main_text(page).split("\n") == expected
 
 
+STORY = "A paragraph of the story with many words in it that people read. " * 3
+READER = "A reader of the page has a lot to say about all of this as well. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><header class='entry-header'>{story}</header></article>",
+        "<div class='post'><header class='entry-header'><h1>Head</h1></header>{rest}</div>",
+        "<div class='elementor-widget'>{story}</div>",
+        "<div class='content with-sidebar'>{story}</div><div class='left-sidebar'><p>{reader}</p></div>",
+        "<form>{story}<div class='sidebar'><p>{reader}</p></div></form>",
+        "<div class='post'>{story}</div><div class='comments'>{long}</div>",
+        "<div class='widget'>{story}</div><form><p>Sign up for all the news</p></form>",
+    ],
+)
+def test_class_names_are_only_hints(page):
+    """Articles in oddly named holders stay; real sidebars and comments go, also when longer than the article."""
+    rest = f"<p>{STORY}</p>" * 4
+    body = page.format(story=f"<h1>Head</h1>{rest}", rest=rest, reader=READER, long=f"<p>{READER}</p>" * 9)
+    found = html.main_text(f"<body><nav><a href=x>Home</a></nav>{body}<footer>&copy; Someone</footer></body>")
+    assert found.split("\n") == ["Head", *[STORY.strip()] * 4]
+
+
+def test_deeply_nested_pages_take_seconds():
+    begin = time.monotonic()
+    assert html.main_text("<div>" * 100_000 + "deep text" + "</section></p>" * 1000 + "</div>" * 100_000) == "deep text"
+    assert time.monotonic() - begin < 30
+
+
+def test_characters_that_only_look_like_letters_tell_no_language(spark):
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ 12"), (2, "½ é")], DOCS)
+    found = langid.identify_language(docs, {"fr": b"\xc3\xa9t\xc3\xa9"}).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "fr"}
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [int(v) for v in rng.integers(-900, 900, 8)]) for i in range(300)]
@@ -171,16 +208,38 @@ def test_license_phrases_and_notices(spark):
     assert (got[2].n_base, got[2].labels, got[2].score > 0.9) == (0, ["mit"], True)
 
 
-def test_mix_meets_its_targets(spark, texts):
-    docs = spark.createDataFrame([(i, t, [None, "a", "b", "c"][i % 4]) for i, t in texts], DOCS + ", source string")
-    mixed = mixing.mix_sources(docs, block=16)
-    rows = mixed.collect()
-    assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(3), block=16).collect()))
+def _mixed_by_hand(rows, goal, block):
+    """Fill the slots one by one. rows: the sources' documents (key, source, size) in their shuffled order."""
+    streams = {s: [key for key, source, size in rows if source == s for _ in range(size)] for s in goal}
+    whole, taken, first, turn = sum(goal.values()), {key: 0 for key, _, _ in rows}, {}, dict.fromkeys(goal, 0)
+    for slot in range(round(whole / block)):
+        point, reached = int(f"{slot:0{mixing.BITS}b}"[::-1], 2) / 2**mixing.BITS, 0.0
+        for source, share in goal.items():
+            reached += share
+            if point < reached / whole:
+                break
+        stream, at = streams[source], turn[source] * block
+        for place in range(at, min(at + block, 3 * len(stream))):
+            key = stream[place % len(stream)]
+            taken[key] += 1
+            first.setdefault(key, slot)
+        turn[source] += 1
+    return {key: (n, first.get(key)) for key, n in taken.items()}
+
+
+def test_mix_fills_the_slots_of_its_schedule(spark, texts):
+    docs = spark.createDataFrame([(i, t, [None, "a", "b", "c", "a"][i % 5], i % 7) for i, t in texts], DOCS + ", source string, size int")
+    mixed = mixing.mix_sources(docs.repartition(3), block=16)
+    rows = mixed.withColumn("h", F.xxhash64("doc_id", "size")).orderBy("h").collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 3 * r["size"] for r in rows)
-    for source in (None, "a", "b", "c"):
+    goal = {r.source: r.target for r in sorted(rows, key=lambda r: (r.source is None, r.source or ""))}
+    block = max(1, min(16, int(min(goal.values()) // 1000)))
+    want = _mixed_by_hand([(r.doc_id, r.source, r["size"]) for r in rows], goal, block)
+    assert {r.doc_id: (r.taken, r.first_slot) for r in rows} == want
+    for source, target in goal.items():
         own = [r for r in rows if r.source == source]
         assert sum(r["size"] for r in own) == own[0].source_size
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+        assert abs(sum(r.taken for r in own) - target) <= 0.01 * target
     assert mixing.targets({"a": 10, "b": 90}, {"a": 1, "b": 1}) == {"a": 30, "b": 70}
 
 
