@@ -24,11 +24,11 @@ def toxicity_filter(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of every group of near duplicates.
 
-    Of rows that repeat an id one stays; rows without an id stay, as they cannot be told apart.
+    Rows that repeat an id stay once for each text; rows without an id stay, as they cannot be told apart.
     """
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    found = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    found = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
     return found.unionByName(docs.where("doc_id IS NULL"))
 
 
@@ -47,9 +47,10 @@ def benchmark_filter(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add size, source_size, target and taken: the words that the mix takes of each document."""
-    mixed = mixing.mix_sources(docs).drop("source").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id")
-    docs = docs.drop("size", "source_size", "target", "taken")
-    return docs.join(mixed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    docs = docs.drop("size", "source_size", "target", "taken", "first_slot")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))  # equal rows are taken alike
+    mixed = mixing.mix_sources(keyed, keep=("_row",)).drop("doc_id", "source").dropDuplicates(["_row"])
+    return keyed.join(mixed.hint("merge"), "_row").drop("_row")
 
 
 STAGES = [
