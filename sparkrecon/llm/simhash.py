@@ -179,9 +179,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, block:
         .checkpoint()
     )
     blocks = compared.where("held IS NOT NULL").select("key", "block", "held")
+    # Numbers are paired first, so that a long list's fingerprints meet in many tasks.
+    numbers = blocks.select("key", "block")
+    pairs = numbers.join(numbers.withColumnRenamed("block", "other"), "key").where("block <= other")
     others = blocks.select("key", F.col("block").alias("other"), F.col("held").alias("beside"))
-    across = blocks.join(others, "key").where("block <= other").select("held", "beside")
-    across = across.repartition(F.rand(SEED)).mapInArrow(_across(shared, distance), "a long, b long")
+    across = pairs.repartition("key", "block", "other").join(blocks, ["key", "block"]).join(others, ["key", "other"])
+    across = across.repartition("key", "block", "other").select("held", "beside").mapInArrow(_across(shared, distance), "a long, b long")
     links = compared.where("held IS NULL").select("a", "b").union(across)
     # Fingerprints can be negative as signed numbers; any order serves to find components.
     groups = components(links).select(F.col("a").alias("bits"), F.col("b").alias("root"))

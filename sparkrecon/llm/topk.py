@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 1 << 24  # vector components of one index block, 8 bytes each
-SPREAD = 4  # tasks that may share one block's queries when there are fewer blocks than tasks
+BLOCK = 1 << 24  # vector components that one index block may hold, 8 bytes each
+SMALLEST = 1 << 18  # components that are worth a block, and a task, of their own
 COARSE = 4  # low bits of each component that the slices leave out
 
 
@@ -133,11 +133,11 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
     """For each query the k rows with the largest inner products, itself left out, ties to smaller ids.
 
     rows and queries: vec_id long and vector array<long>; other columns are ignored. Returns query_id,
-    rank (from 1), vec_id and score. Rows are dealt evenly into blocks of about BLOCK components, each
+    rank (from 1), vec_id and score. Rows are dealt evenly into blocks of up to about BLOCK components, each
     with one bitmap for each bit of each component; a query adds them up with bitmap arithmetic, takes
     the top rows from the highest slice downward and settles those near the boundary by their exact
     products. A block stays in its task while the queries stream past it, so only the queries are copied
-    to every block; a block is copied, at most SPREAD times, only when there are fewer blocks than tasks.
+    to every block. Blocks are smaller when there would be fewer of them than tasks.
 
     Rows with a null id or vector, or a null component, take no part; a query meets rows of its own
     width only. Fewer than k rows give fewer results. Rows that repeat the query's id are left out
@@ -153,22 +153,15 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
     held = usable(rows).select("*", number).checkpoint()
     components = held.agg(F.sum(F.size("vector").cast("long"))).first()[0] or 0
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 1 + components // BLOCK
-    spread = min(SPREAD, -(-tasks // blocks))
+    blocks = 1 + components // min(BLOCK, max(SMALLEST, components // tasks))
 
-    def dealt(table: DataFrame, asked: bool, block: Column, share: Column) -> DataFrame:
-        table = table.select("vec_id", "vector", block.alias("block"), share.alias("share"))
-        cell = (F.col("block") * spread + F.col("share")).cast("int").alias("cell")
-        return table.select(cell, F.size("vector").alias("width"), F.lit(asked).alias("asked"), "vec_id", "vector")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    def dealt(table: DataFrame, asked: bool, block: Column) -> DataFrame:
+        return table.select(block.alias("cell"), F.size("vector").alias("width"), F.lit(asked).alias("asked"), "vec_id", "vector")
 
     asked = usable(queries).distinct()
-    cells = dealt(held, False, F.pmod("number", F.lit(blocks)), every(spread)).unionByName(
-        dealt(asked, True, every(blocks), F.pmod(F.xxhash64("vec_id"), F.lit(spread)))
-    )
-    cells = cells.repartitionById(blocks * spread, "cell").sortWithinPartitions("cell", "width", "asked")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    cells = dealt(held, False, F.pmod("number", F.lit(blocks)).cast("int")).unionByName(dealt(asked, True, every))
+    cells = cells.repartitionById(blocks, "cell").sortWithinPartitions("cell", "width", "asked")
     found = cells.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")

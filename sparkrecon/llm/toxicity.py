@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkrecon.llm import words
 from sparkrecon.llm.samples import labelled_sample
 
-SAMPLE_DOCS = 6_000  # labelled documents to fit on
+SAMPLE_DOCS = 20_000  # labelled documents to fit on
 FEATURES = 4096  # most telling features that get a weight
 LEAST = 3  # toxic documents that a feature must occur in
 STEMS = (3, 4, 5)  # bytes of a word's beginning that are features beside the whole word
@@ -54,7 +54,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Fit on at most SAMPLE_DOCS documents whose ``toxic`` label is known.
 
     Features that stand out in toxic documents are chosen by their log odds. Labels only tell toxic from
-    clean, so toxic documents are graded by how many telling features they hold, in equal thirds. Without
+    clean, so toxic documents are graded by the share of telling features among their own, in equal thirds: a long
+    text is not severe for its length. Without
     any toxic or any clean document the model finds nothing toxic.
     """
     rows = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS).mapInArrow(_collect, "label int, names binary").collect()
@@ -72,9 +73,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
     found = [np.flatnonzero(np.isin(name, x, assume_unique=True)) for x in held]
     row, of = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
 
-    count = np.bincount(row, minlength=len(held))
-    thirds = np.quantile(count[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
-    grade = np.where(toxic, 1 + np.searchsorted(thirds, count, "left"), 0)
+    share = np.bincount(row, minlength=len(held)) / np.maximum(1, [len(x) for x in held])
+    thirds = np.quantile(share[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
+    grade = np.where(toxic, 1 + np.searchsorted(thirds, share, "left"), 0)
     return _fit(name, row, of, grade)
 
 
@@ -124,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
     """Each document's expected severity and whether it is toxic.
 
     docs: doc_id, text; other columns are ignored. Returns doc_id, severity (the expected grade, from 0 to
-    GRADES - 1) and toxic (a grade above 0 is likelier than not). Null and empty texts have no features
+    GRADES - 1, by how dense telling words stand) and toxic (a grade above 0 is likelier than not). Null and empty texts have no features
     and get the severity of a text without telling words. Repeated rows each get a row.
     """
 
@@ -139,7 +140,10 @@ def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Toxicity) -> DataFrame:
-    """The documents that ``score_toxicity`` does not call toxic, with all their columns."""
+    """The documents that ``score_toxicity`` does not call toxic, with all their columns.
+
+    Null and empty texts have no telling words and stay, as do rows that repeat a clean one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in words.pieces(batches, "text"):

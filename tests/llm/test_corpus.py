@@ -184,7 +184,10 @@ def test_characters_that_only_look_like_letters_tell_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "fr"}
 
 
-def test_top_inner_products_match_brute_force(spark):
+@pytest.mark.parametrize("smallest", [1 << 18, 500])
+def test_top_inner_products_match_brute_force(spark, monkeypatch, smallest):
+    """With one index block and with several."""
+    monkeypatch.setattr(topk, "SMALLEST", smallest)
     rng = np.random.default_rng(3)
     rows = [(i, [int(v) for v in rng.integers(-900, 900, 8)]) for i in range(300)]
     rows += [(1000 + i, rows[i][1]) for i in range(20)] + [(2000, None), (2001, [1, None]), (2002, [5, 5])]
