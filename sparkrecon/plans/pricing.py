@@ -132,3 +132,8 @@ def official_price_history(spark: SparkSession, tables_dir: str, store_dir: str
 def price_outliers_by_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor closes that moved unlike the rest of their asset class."""
     return price_history.outliers_by_peers(*_read(spark, tables_dir, "vendor_prices", "securities_master"))
+
+
+def price_load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of the internal price load and the prices that each left missing."""
+    return price_history.load_sessions(*_read(spark, tables_dir, "internal_prices", "vendor_prices"))

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from sparkrecon.operators import budget, gains, ledger_repairs, price_history, quality
-from sparkrecon.schemas import BUDGET_VS_ACTUALS, CUSTODY_POSITIONS, GL_ENTRIES, SECURITIES_MASTER, TXNS, VENDOR_PRICES
+from sparkrecon.schemas import BUDGET_VS_ACTUALS, CUSTODY_POSITIONS, GL_ENTRIES, INTERNAL_PRICES, SECURITIES_MASTER, TXNS, VENDOR_PRICES
 
 DAYS = [dt.date(2031, 7, d) for d in range(1, 29)]
 
@@ -96,3 +96,20 @@ def test_differences_between_files_and_table(spark):
     got = quality.price_differences(spark.createDataFrame(files, kind), spark.createDataFrame(table, kind)).collect()
     assert {(r.security_id, r.close_price, r.found_in) for r in got} == {
         ("c", D(3), "FILES"), ("c", None, "TABLE"), ("d ", D(4), "FILES"), ("d", D(4), "TABLE")}
+
+
+def test_load_runs_and_what_they_left_missing(spark):
+    def at(day, hour, minute=0):
+        return dt.datetime(2031, 7, day, hour, minute)
+
+    one = D("1.0000")
+    internal = [(DAYS[0], "a", one, at(1, 23, 40)), (DAYS[0], "a", one, at(1, 23, 40)), (DAYS[0], "b", None, at(2, 0, 9)),  # goes on past midnight
+                (DAYS[0], "b", one, at(2, 0, 39)),  # 30 minutes later: a run of its own
+                (DAYS[1], "a", one, at(5, 18)), (DAYS[0], "c", one, at(5, 18, 1))]  # days without loads before
+    vendor = [(DAYS[0], s, one, "V") for s in "abb"] + [(DAYS[1], s, one, "V") for s in "abc"]
+    got = price_history.load_sessions(spark.createDataFrame(internal, INTERNAL_PRICES), spark.createDataFrame(vendor, VENDOR_PRICES)).collect()
+    assert sorted(map(tuple, got)) == [
+        (at(1, 23, 40), at(2, 0, 9), 2, DAYS[0], 1, "INCOMPLETE"),
+        (at(2, 0, 39), at(2, 0, 39), 1, DAYS[0], 0, "COMPLETE"),
+        (at(5, 18), at(5, 18, 1), 2, DAYS[1], 2, "INCOMPLETE"),
+    ]
