@@ -44,8 +44,13 @@ class _Tokens:
         self.goes_on = np.append((part[1:] == part[:-1]) & (w.row[1:] == w.row[:-1]), False)[: len(part)]
 
         name = words.binary_names(self.words)[self.number] ^ words.binary_names(self.langs.cast(pa.large_binary()))[self.lang]
-        self.word_names = words.mix(name)
-        self.pair_names = words.mix(self.word_names[:-1] * np.uint64(3) + name[1:])[self.goes_on[:-1]]
+        self.names = [words.mix(name)]  # of the words, pairs and triples that begin at each word of ``begins``
+        self.begins = [np.arange(len(name))]
+        for length in (1, 2):
+            at, longer = self.begins[-1], self.names[-1]
+            whole = self.goes_on[at + length - 1]
+            self.begins.append(at[whole])
+            self.names.append(words.mix(longer[whole] * np.uint64(3) + name[at[whole] + length]))
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
@@ -54,7 +59,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
 
 
 def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each 64-bit name of a word or pair of words occurs; a name may come several times."""
+    """How often each 64-bit name of a word, pair or triple occurs; a name may come several times."""
 
     def counted() -> Iterator[pa.RecordBatch]:
         names, n = np.unique(np.concatenate(held), return_counts=True)
@@ -62,7 +67,7 @@ def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[np.ndarray] = []
     for t in _tokens(batches):
-        held += [t.word_names, t.pair_names]
+        held += t.names
         if sum(map(len, held)) > HELD:
             yield from counted()
             held.clear()
@@ -76,7 +81,7 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
 
 
 def _count_phrases(longest: int, sieve):
-    """Count the phrases whose words and pairs of words all pass the sieve, and as phrase '' all words."""
+    """Count the phrases whose words, pairs and triples all pass the sieve, and as phrase '' all words."""
 
     def passes(names: np.ndarray) -> np.ndarray:
         bits, shift = sieve.value
@@ -86,9 +91,10 @@ def _count_phrases(longest: int, sieve):
     def counted(t: _Tokens) -> Iterator[pa.Table]:
         total = np.bincount(t.lang, minlength=len(t.langs))
         yield pa.table({"lang": t.langs, "phrase": pa.array([""] * len(total), pa.string()), "n": total})
-        joins = t.goes_on.copy()
-        joins[t.goes_on] = passes(t.pair_names)
-        at = np.flatnonzero(passes(t.word_names))
+        fits = np.zeros((3, len(t.number)), bool)  # where a frequent word, pair and triple begins
+        for length in range(3):
+            fits[length, t.begins[length]] = passes(t.names[length])
+        at = np.flatnonzero(fits[0])
         code = t.lang[at]
         for length in range(longest):
             code = code * len(t.words) + t.number[at + length]
@@ -96,7 +102,7 @@ def _count_phrases(longest: int, sieve):
             parts = [t.words.take(pa.array(t.number[at[first] + i])) for i in range(length + 1)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
             yield pa.table({"lang": t.langs.take(pa.array(t.lang[at[first]])), "phrase": phrase.cast(pa.string()), "n": n})
-            more = joins[at + length]
+            more = fits[1, at] if length == 0 else fits[2, at + length - 1]  # the last words of the longer phrase
             at, code = at[more], code[more]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +122,9 @@ def _count_phrases(longest: int, sieve):
 def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, sieve_bits: int = 26) -> DataFrame:
     """lang, phrase and n of every phrase of up to ``longest`` words with n >= ``least``; phrase '' counts all words.
 
-    A phrase can't be more frequent than its pairs of words. So a first pass counts pairs by 64-bit names, and a
-    sieve of 2**sieve_bits bits of the frequent names goes to all tasks; a second pass counts only phrases
-    made of such pairs, exactly. The sieve has a fixed size and lets nothing frequent be lost: on larger
+    A phrase can't be more frequent than its triples of words. So a first pass counts triples, pairs and words by
+    64-bit names, and a sieve of 2**sieve_bits bits of the frequent names goes to all tasks; a second pass counts
+    only phrases made of such triples, exactly. The sieve has a fixed size and lets nothing frequent be lost: on larger
     corpora it merely lets more rare phrases through to the count.
     """
     spark, shift = docs.sparkSession, 64 - sieve_bits

@@ -50,33 +50,59 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([piece.column(2), pa.array(held, pa.binary())], names=["label", "names"])
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean documents of a batch each feature occurs."""
+    for batch in batches:
+        held = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+        name, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_inverse=True)
+        toxic = np.repeat(batch.column(0).to_numpy() > 0, [len(x) for x in held])
+        counts = [pa.array(np.bincount(at[side], minlength=len(name))) for side in (toxic, ~toxic)]
+        yield pa.record_batch([pa.array(name.view(np.int64)), *counts], names=["name", "bad", "good"])
+
+
+def _find(features: np.ndarray):
+    """Each document's label, number of features, and which of the chosen ones it holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+            found = [np.flatnonzero(np.isin(features, x, assume_unique=True)) for x in held]
+            columns = [batch.column(0), pa.array([len(x) for x in held]), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["label", "size", "found"])
+
+    return run
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Fit on at most SAMPLE_DOCS documents whose ``toxic`` label is known.
 
     Features that stand out in toxic documents are chosen by their log odds. Labels only tell toxic from
     clean, so toxic documents are graded by the share of telling features among their own, in equal thirds: a long
-    text is not severe for its length. Without
-    any toxic or any clean document the model finds nothing toxic.
+    text is not severe for its length. Without any toxic or any clean document the model finds nothing toxic.
+
+    Features are counted in tasks; only those of LEAST toxic documents or more, and where the chosen ones occur, come to the
+    driver.
     """
-    rows = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS).mapInArrow(_collect, "label int, names binary").collect()
-    held = [np.frombuffer(r.names, np.uint64) for r in rows]
-    toxic = np.array([r.label > 0 for r in rows], bool)
-    if not toxic.any() or toxic.all():
+    sample = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS).mapInArrow(_collect, "label int, names binary").checkpoint()
+    sides = {r.bad: r.n for r in sample.groupBy((F.col("label") > 0).alias("bad")).agg(F.count("*").alias("n")).collect()}
+    if len(sides) < 2:
         return Toxicity(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 40.0))
-    name, bad = np.unique(np.concatenate([x for x, y in zip(held, toxic, strict=True) if y]), return_counts=True)
-    name, bad = name[bad >= LEAST], bad[bad >= LEAST]
-    good = sum((np.isin(name, x, assume_unique=True) for x, y in zip(held, toxic, strict=True) if not y), np.zeros(len(name), int))
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
+    counts = sample.mapInArrow(_count, "name long, bad long, good long").groupBy("name").agg(F.sum("bad"), F.sum("good"))
+    name, bad, good = (c.to_numpy() for c in counts.toDF("name", "bad", "good").where(f"bad >= {LEAST}").toArrow().columns)
+    by = np.argsort(name.view(np.uint64))
+    name, bad, good = name.view(np.uint64)[by], bad[by], good[by]
+    odds = np.log((bad + 0.5) / (sides[True] + 1)) - np.log((good + 0.5) / (sides[False] + 1))
     sure = odds / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
     chosen = np.sort(np.argsort(-sure, kind="stable")[:FEATURES])
     name = name[chosen[sure[chosen] > 3]]
-    found = [np.flatnonzero(np.isin(name, x, assume_unique=True)) for x in held]
-    row, of = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
 
-    share = np.bincount(row, minlength=len(held)) / np.maximum(1, [len(x) for x in held])
+    rows = sample.mapInArrow(_find(name), "label int, size long, found array<long>").toArrow()
+    found, toxic = rows["found"].combine_chunks(), rows["label"].to_numpy() > 0
+    n = found.value_lengths().to_numpy()
+    share = n / np.maximum(1, rows["size"].to_numpy())
     thirds = np.quantile(share[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
     grade = np.where(toxic, 1 + np.searchsorted(thirds, share, "left"), 0)
-    return _fit(name, row, of, grade)
+    return _fit(name, np.repeat(np.arange(len(n)), n), found.flatten().to_numpy(), grade)
 
 
 def _fit(features: np.ndarray, row: np.ndarray, of: np.ndarray, grade: np.ndarray, turns: int = 800) -> Toxicity:
