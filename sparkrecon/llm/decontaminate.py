@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,15 @@ from sparkrecon.llm import words
 
 #: Words at the positions marked 1 must be equal; those marked 0 are ignored.
 MASKS = ("11011011", "111001011", "1100110101", "11111")
-SHORTEST = 5  # words of an item worth looking for
-BLOCK_CHARS = 32_000_000  # text of benchmark items that one pass over the documents looks for
+SHORTEST = 5  # words of an item from which on it is found by its masks; shorter ones must stand word for word
+BLOCK_CHARS = 8_000_000  # text of benchmark items that one pass over the documents looks for
 GAP = 8  # words in a row that may differ within an overlap
-_HITS = 1 << 20
-_STRIDE = 64  # words compared at a time
+_HITS = 1 << 20  # hits listed at a time
+_FOLLOWED = 1 << 15  # hits followed at a time
+_STRIDE = 32  # words compared at a time
+#: Words to pass in both texts until they are equal again, the fewest first: one equal word is enough on the
+#: same diagonal, two are needed on another.
+_STEPS = np.array([s for far in range(1, GAP + 1) for near in range(far + 1) for s in ((far, near), (near, far))]).T
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, n_matched long"
 
 
@@ -34,54 +40,86 @@ def _seeds(names: np.ndarray, mask: str) -> np.ndarray:
 
 @dataclass
 class _Index:
-    """Benchmark words end to end, the items' ids and ends, and the places of each seed per mask."""
+    """Benchmark words end to end, the items' ids and ends, the places of each seed per mask, and short items by length."""
 
     ids: np.ndarray
     names: np.ndarray
     first: np.ndarray
     seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    short: list[tuple[np.ndarray, np.ndarray]]
 
 
 def _index(ids: list[int], texts: list[str]) -> _Index:
     w = words.split(pa.array(texts, pa.string()), words.ALNUM_BREAK, lower=True)
-    seeds = []
+    n, seeds, short = np.diff(w.first), [], []
     for mask in MASKS:
         seed = _seeds(w.names, mask)
         at = np.arange(len(seed))
-        at = at[(at + len(mask) <= w.first[1:][w.row[at]]) & (np.diff(w.first)[w.row[at]] >= SHORTEST)]
+        at = at[(at + len(mask) <= w.first[1:][w.row[at]]) & (n[w.row[at]] >= SHORTEST)]
         at = at[np.argsort(seed[at], kind="stable")]
-        likely = np.zeros(1 << max(16, int(len(at) * 16).bit_length()), bool)  # most positions end at this table
+        likely = np.zeros(1 << max(16, int(len(at) * 4).bit_length()), bool)  # most positions end at this table
         likely[seed[at] & np.uint64(len(likely) - 1)] = True
-        seeds.append((seed[at], at, likely))
-    return _Index(np.array(ids, np.int64), w.names, w.first, seeds)
+        seeds.append((seed[at], at.astype(np.int32), likely))
+    for k in range(1, SHORTEST):
+        item = np.flatnonzero(n == k)
+        seed = _seeds(w.names, "1" * k)[w.first[item]] if len(item) else np.zeros(0, np.uint64)
+        by = np.argsort(seed, kind="stable")
+        short.append((seed[by], item[by]))
+    return _Index(np.array(ids, np.int64), w.names, w.first, seeds, short)
+
+
+def _matches(own: np.ndarray, at: np.ndarray, seed: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the document and of the index with equal seeds, about _HITS at a time."""
+    lo, hi = np.searchsorted(seed, own[at], "left"), np.searchsorted(seed, own[at], "right")
+    at, lo, hi = at[hi > lo], lo[hi > lo], hi[hi > lo]
+    part = np.cumsum(hi - lo) // _HITS
+    for k in np.unique(part):
+        a, b, n = at[part == k], lo[part == k], (hi - lo)[part == k]
+        yield np.repeat(a, n), place[np.repeat(b, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
 
 
 def _overlaps(w: words.Words, index: _Index, share: float, least: int) -> np.ndarray:
     """Rows of (row, item, first word, words, equal words), one for each overlap."""
+    found = [np.zeros((0, 5), np.int64)]
+    for k, (seed, items) in enumerate(index.short, 1):
+        if len(items):
+            at = np.arange(max(0, len(w.names) - k + 1))
+            for at, item in _matches(_seeds(w.names, "1" * k), at[at + k <= w.first[1:][w.row[at]]], seed, items):
+                size = np.full(len(at), k)
+                found.append(np.stack([w.row[at], item, at - w.first[w.row[at]], size, size], 1))
     hits = [np.zeros((0, 4), np.int64)]
     item_of = np.repeat(np.arange(len(index.ids)), np.diff(index.first))
     for mask, (seed, place, likely) in zip(MASKS, index.seeds, strict=True):
         own = _seeds(w.names, mask)
         at = np.flatnonzero(likely[own & np.uint64(len(likely) - 1)])
-        at = at[at + len(mask) <= w.first[1:][w.row[at]]]
-        lo, hi = np.searchsorted(seed, own[at], "left"), np.searchsorted(seed, own[at], "right")
-        at, lo, hi = at[hi > lo], lo[hi > lo], hi[hi > lo]
-        part = np.cumsum(hi - lo) // _HITS
-        for k in np.unique(part):
-            a, b, c = at[part == k], lo[part == k], hi[part == k]
-            n = c - b
-            which = place[np.repeat(b, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-            item, a = item_of[which], np.repeat(a, n)
-            hits.append(_heads(np.stack([w.row[a], item, a - (which - index.first[item]), a], 1)))
+        for at, which in _matches(own, at[at + len(mask) <= w.first[1:][w.row[at]]], seed, place):
+            item = item_of[which]
+            hits.append(_heads(np.stack([w.row[at], item, at - (which - index.first[item]), at], 1)))
     hits = _heads(np.concatenate(hits))
     hits = hits[np.lexsort((hits[:, 2], hits[:, 3], hits[:, 1], hits[:, 0]))]
-    found = []
-    for group in np.split(hits, np.flatnonzero(np.diff(hits[:, :2], axis=0).any(1)) + 1) if len(hits) else []:
-        row, item = group[0, :2]
-        doc, words_of = (x.names[x.first[i] : x.first[i + 1]] for x, i in ((w, row), (index, item)))
-        starts = group[:, 2:] - w.first[row]
-        found += [(row, item, *x) for x in _stretches(doc, words_of, starts.tolist(), share, least)]
-    return np.array(found, np.int64).reshape(-1, 5)
+    need = np.minimum(least, share * np.diff(index.first))[hits[:, 1]]
+    kept = []
+    for lo in range(0, len(hits), _FOLLOWED):
+        part = hits[lo : lo + _FOLLOWED]
+        runs = _follow(w, index, part)
+        equal = np.bincount(runs[:, 0], runs[:, 3], len(part))
+        good = equal >= need[lo : lo + _FOLLOWED]  # most hits on a frequent phrase end here
+        runs = runs[good[runs[:, 0]]]
+        ends = np.searchsorted(runs[:, 0], np.flatnonzero(good), "right")
+        kept += zip(part[good], np.split(runs[:, 1:], ends[:-1]), strict=False)
+    last, seen, end = None, {}, 0
+    for (row, item, diagonal, at), runs in kept:
+        if last != (row, item):
+            last, seen, end = (row, item), {}, w.first[row]  # seen: how far each diagonal has been followed
+        if seen.get(diagonal, -1) >= max(at, end):
+            continue
+        seen |= {d - i + index.first[item]: d + n - 1 for d, i, n in runs.tolist()}
+        pairs = np.concatenate([np.arange(n)[:, None] + (d, i) for d, i, n in runs.tolist()])
+        least_here = min(least, share * (index.first[item + 1] - index.first[item]))
+        for first, n, equal in _stretches(pairs[pairs[:, 0] >= end], share, least_here):
+            found.append(np.array([[row, item, first - w.first[row], n, equal]]))
+            end = max(end, first + n)
+    return np.concatenate(found)
 
 
 def _heads(hits: np.ndarray) -> np.ndarray:
@@ -91,68 +129,58 @@ def _heads(hits: np.ndarray) -> np.ndarray:
     return hits[np.append(True, step[:, :3].any(1) | (step[:, 3] > GAP))[: len(hits)]]
 
 
-def _stretches(doc: np.ndarray, item: np.ndarray, hits: list[list[int]], share: float, least: int) -> Iterator[tuple[int, int, int]]:
-    """First word, words and equal words of the document's overlaps with an item, which do not overlap each other."""
-    need = min(least, share * len(item))
-    seen: dict[int, int] = {}  # how far each diagonal has been followed
-    end = 0
-    for diagonal, at in hits:
-        at = max(at, end)
-        if at - diagonal >= len(item) or seen.get(diagonal, -1) >= at:
-            continue
-        back = _follow(doc[end:at][::-1], item[: at - diagonal][::-1])
-        ahead = _follow(doc[at:], item[at - diagonal :])
-        pairs = [(at - 1 - d, at - diagonal - 1 - i) for d, i in reversed(back)]
-        pairs += [(at + d, at - diagonal + i) for d, i in ahead]
-        if not pairs:
+def _stretches(pairs: np.ndarray, share: float, need: float) -> Iterator[tuple[int, int, int]]:
+    """First word, words and equal words of the overlaps among places of equal words, which do not overlap each other."""
+    column = np.append(0, np.cumsum(np.diff(pairs, axis=0).max(1)))  # a replaced, added or missing word takes one
+    parts = [(0, len(pairs))]
+    while parts:
+        lo, hi = parts.pop()
+        if hi - lo < max(need, 1):
             continue
-        seen |= {d - i: d for d, i in pairs}
-        pairs = np.array(pairs)
-        column = np.append(0, np.cumsum(np.diff(pairs, axis=0).max(1)))  # a replaced, added or missing word takes one
-        parts = [(0, len(pairs))]
-        while parts:
-            lo, hi = parts.pop()
-            if hi - lo < need:
-                continue
-            # The longest part with enough equal words: those up to j less their due must not be fewer than before i.
-            surplus = np.arange(lo, hi) - share * column[lo:hi]
-            i = np.searchsorted(-np.minimum.accumulate(surplus), -(surplus + 1 - share + 1e-9), "left")
-            j = int(np.argmax(np.arange(hi - lo) - i))
-            i, j = lo + int(i[j]), lo + j + 1
-            if j - i >= need:
-                first, last = int(pairs[i, 0]), int(pairs[j - 1, 0])
-                yield first, last + 1 - first, j - i
-                end = max(end, last + 1)
-                parts += [(lo, i), (j, hi)]
-
-
-def _follow(doc: np.ndarray, item: np.ndarray) -> list[tuple[int, int]]:
-    """Places of equal words from the start of both on, past up to GAP replaced, added or missing words at a time."""
-    pairs, d, i = [], 0, 0
-    while True:
-        n = min(len(doc) - d, len(item) - i, _STRIDE)
-        differs = np.flatnonzero(doc[d : d + n] != item[i : i + n])
-        run = int(differs[0]) if len(differs) else n
-        pairs += zip(range(d, d + run), range(i, i + run), strict=True)
-        d, i = d + run, i + run
-        if run == n == _STRIDE:
-            continue
-        step = _resume(doc[d : d + GAP + 2].tolist(), item[i : i + GAP + 2].tolist())
-        if not step:
-            return pairs
-        d, i = d + step[0], i + step[1]
+        # The longest part with enough equal words: those up to j less their due must not be fewer than before i.
+        surplus = np.arange(lo, hi) - share * column[lo:hi]
+        i = np.searchsorted(-np.minimum.accumulate(surplus), -(surplus + 1 - share + 1e-9), "left")
+        j = int(np.argmax(np.arange(hi - lo) - i))
+        i, j = lo + int(i[j]), lo + j + 1
+        if j - i >= need:
+            yield int(pairs[i, 0]), int(pairs[j - 1, 0] + 1 - pairs[i, 0]), j - i
+            parts += [(lo, i), (j, hi)]
+
 
+def _follow(w: words.Words, index: _Index, hits: np.ndarray) -> np.ndarray:
+    """Runs of equal words around hits (row, item, diagonal, word): rows of (hit, word, item's word, words), in order.
 
-def _resume(doc: list[int], item: list[int]) -> tuple[int, int] | None:
-    """The fewest words to pass in each until they are equal again: one word on the same diagonal, two on another."""
-    for far in range(1, GAP + 1):
-        for near in range(far):
-            for d, i in ((far, near), (near, far)):
-                if len(doc) > d + 1 and len(item) > i + 1 and doc[d] == item[i] and doc[d + 1] == item[i + 1]:
-                    return d, i
-        if len(doc) > far and len(item) > far and doc[far] == item[far]:
-            return far, far
-    return None
+    All hits are followed at once, both ways, past up to GAP replaced, added or missing words at a time.
+    """
+    row, item, diagonal, at = hits.T
+    to = at - diagonal + index.first[item]
+    found = [np.zeros((0, 4), np.int64)]
+    for way in (1, -1):
+        ends = (w.first[row + 1], index.first[item + 1]) if way > 0 else (w.first[row] - 1, index.first[item] - 1)
+        live, d, i = np.arange(len(hits)), at + min(way, 0), to + min(way, 0)
+
+        def ahead(n, way=way, ends=ends):
+            """The next n words of both texts for each live hit, and whether they are there."""
+            for names, start, end in ((w.names, d, ends[0][live]), (index.names, i, ends[1][live])):
+                place = start[:, None] + way * np.arange(n)
+                yield names[np.clip(place, 0, len(names) - 1)], (end[:, None] - place) * way > 0
+
+        while len(live):
+            (a, in_a), (b, in_b) = ahead(_STRIDE)
+            differs = (a != b) | ~in_a | ~in_b
+            run = np.where(differs.any(1), differs.argmax(1), _STRIDE)
+            back = run - 1 if way < 0 else 0
+            found.append(np.stack([live, d - back, i - back, run], 1)[run > 0])
+            d, i = d + way * run, i + way * run
+            (a, in_a), (b, in_b) = ahead(GAP + 2)
+            equal = (a[:, :, None] == b[:, None, :]) & in_a[:, :, None] & in_b[:, None, :]
+            x, y = _STEPS
+            steps = equal[:, x, y] & (equal[:, x + 1, y + 1] | (x == y))
+            goes, step = steps.any(1) | (run == _STRIDE), steps.argmax(1)
+            x, y = (np.where(run == _STRIDE, 0, s[step]) for s in (x, y))
+            live, d, i = live[goes], (d + way * x)[goes], (i + way * y)[goes]
+    found = np.concatenate(found)
+    return found[np.lexsort((found[:, 1], found[:, 0]))]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[_Index]:
@@ -177,9 +205,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     document, from the first equal word to the last) and n_matched.
 
     The benchmark is read in parts of a bounded size, each sent to all tasks for one pass over the
-    documents, which are never shuffled. Null and empty texts overlap with nothing; items under
-    SHORTEST words are not looked for; repeated rows repeat their overlaps; a null item_id is given
-    as -1 and a null doc_id stays null.
+    documents, which are never shuffled. Items under SHORTEST words are found wherever they stand word for
+    word. Null and empty texts overlap with nothing; repeated rows repeat their overlaps; a null item_id is
+    given as -1 and a null doc_id stays null.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = docs.sparkSession.createDataFrame([], _FOUND)
@@ -198,20 +226,39 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     return found
 
 
+def _leaks(texts: pa.Array, index: _Index, share: float, least: int) -> np.ndarray:
+    """Which texts overlap with an item; one under SHORTEST words must be the whole text."""
+    w = words.split(texts, words.ALNUM_BREAK, lower=True)
+    rows = _overlaps(w, index, share, least)
+    told = (np.diff(index.first)[rows[:, 1]] >= SHORTEST) | (np.diff(w.first)[rows[:, 0]] == rows[:, 4])
+    return np.bincount(rows[told, 0], minlength=len(texts)) > 0
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least: int = 20) -> DataFrame:
     """The documents without any overlap found by the rule of ``benchmark_overlaps``; all columns stay.
 
-    Null and empty texts stay, repeated rows share their fate.
+    Items under SHORTEST words are ordinary phrases within longer texts, so they count only where they are
+    the whole text. Null and empty texts stay, repeated rows share their fate. A benchmark that takes one
+    part is looked for while the documents pass by; with more, each part has a pass of its own, so that no task
+    holds several, and the texts found are taken out by their digests.
     """
-    for index in _blocks(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(index)
+    sent = [docs.sparkSession.sparkContext.broadcast(index) for index in _blocks(benchmark)]
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in words.pieces(batches, "text"):
+            leaks = _leaks(piece.column(piece.schema.get_field_index("text")), sent[0].value, share, least)
+            yield piece.filter(pa.array(~leaks))
+
+    def digests(part):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in words.pieces(batches, "text"):
-                texts = piece.column(piece.schema.get_field_index("text"))
-                clean = np.ones(piece.num_rows, bool)
-                clean[_overlaps(words.split(texts, words.ALNUM_BREAK, lower=True), sent.value, share, least)[:, 0]] = False
-                yield piece.filter(pa.array(clean))
+                leaks = _leaks(piece.column(0), part.value, share, least)
+                found = [hashlib.sha256(t.encode()).digest() for t in piece.column(0).filter(pa.array(leaks)).to_pylist()]
+                yield pa.record_batch([pa.array(found, pa.binary())], names=["_leak"])
+
+        return run
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    if len(sent) < 2:
+        return docs.mapInArrow(keep, docs.schema) if sent else docs
+    found = reduce(DataFrame.union, [docs.select("text").mapInArrow(digests(part), "_leak binary") for part in sent])
+    return docs.join(found.distinct(), F.unhex(F.sha2("text", 256)) == F.col("_leak"), "left_anti")

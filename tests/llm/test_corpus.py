@@ -112,6 +112,39 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+@pytest.mark.parametrize("chars", [8_000_000, 60])
+def test_short_benchmark_items_are_found_word_for_word(spark, monkeypatch, chars):
+    """With the benchmark in one part and in several."""
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", chars)
+    items = [(1, "Blue whale?"), (2, "yes"), (3, "!"), (4, _prose("item", 30)), (5, "one two three four"), (6, _prose("more", 25))]
+    docs = [(1, "a blue  whale, a BLUE whale"), (2, "Yes."), (3, "whale blue"), (4, f"x {items[3][1]}"), (5, "one two three"), (6, None), (7, "")]
+    docs, items = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    got = sorted(tuple(r) for r in decontaminate.benchmark_overlaps(docs, items).collect())
+    assert got == [(1, 1, 1, 2, 2), (1, 1, 4, 2, 2), (2, 2, 0, 1, 1), (4, 4, 1, 30, 30)]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [1, 3, 5, 6, 7]
+
+
+def test_whole_benchmark_items_match_brute_force():
+    """Among texts of few different words, each item found or not found as a plain search tells."""
+    rng = random.Random(11)
+    items = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 9))) for _ in range(80)]
+    docs = [" ".join(rng.choices("abcdefghijkl", k=60)) + " . " + rng.choice(items) for _ in range(60)] + ["", "a " * 400]
+    w = decontaminate.words.split(pa.array(docs), decontaminate.words.ALNUM_BREAK, lower=True)
+    rows = decontaminate._overlaps(w, decontaminate._index(list(range(80)), items), 1.0, 99)
+    plain = [" ".join(d.replace(".", "").split()) for d in docs]
+    assert {(d, i) for d, i in rows[:, :2].tolist()} == {(d, i) for d, x in enumerate(plain) for i, y in enumerate(items) if f" {y} " in f" {x} "}
+
+
+def test_openings_that_many_benchmark_items_share_are_passed_quickly():
+    opening = "which of the following statements about the passage is the most accurate"
+    index = decontaminate._index(list(range(2000)), [f"{opening} {_prose(i, 30)}" for i in range(2000)])
+    docs = pa.array([f"{_prose(5000 + i, 20)} {opening} {_prose(9000 + i, 60)}" for i in range(100)])
+    w = decontaminate.words.split(docs, decontaminate.words.ALNUM_BREAK, lower=True)
+    begin = time.monotonic()
+    assert len(decontaminate._overlaps(w, index, 0.8, 20)) == 0
+    assert time.monotonic() - begin < 5
+
+
 def test_parts_of_benchmark_items_and_items_with_added_or_missing_words_are_found(spark):
     long, short = _prose("long item", 200).split(), _prose("short item", 30).split()
     before, after = _prose(1, 40), _prose(2, 40)
