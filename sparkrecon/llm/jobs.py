@@ -60,7 +60,7 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     found = licenses.scan_licenses(_read(spark, tables_dir, "documents"))
     joined = [F.array_join(c, ",").alias(name) for c, name in (("base", "base_labels"), ("labels", "labels"))]
-    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", *joined, "score")
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", *joined, "score", "notices")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

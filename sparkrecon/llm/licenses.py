@@ -37,6 +37,7 @@ TEMPLATES = (
 )
 GRAM = 4  # words hashed together
 SHARE = 0.7  # of a template's words that must stand in a span
+MENTION = 0.5  # score of a phrase outside any notice
 DRIFT = 3  # words that may be missing or added between parts of one span
 
 
@@ -124,16 +125,22 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     docs: doc_id, text; other columns are ignored. Words are runs of letters, digits and characters beyond
     ASCII, A-Z lower-cased. Returns doc_id, n_words, the places of PHRASES (n_base, first_word, last_word,
-    base: their labels), labels (base and those of ``license_spans``; both sorted arrays) and score: the
-    largest share of a notice found, 1 where a phrase stands.
+    base: their labels), labels (base and those of ``license_spans``; both sorted arrays), notices (the spans
+    voted for, in text order: first_word, last_word, label, share) and score: the largest share of a notice
+    found. A phrase outside any notice only mentions a license, so it scores MENTION.
 
     Null and empty texts have no words or labels. Rows that repeat a doc_id each get a row and share the
     notices found in any of them; a row without doc_id has only its phrases.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base array<string>"
-    found = license_spans(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    found = license_spans(docs).groupBy("doc_id").agg(
+        F.collect_set("label").alias("more"),
+        F.max("share").alias("share"),
+        F.array_sort(F.collect_set(F.struct("first_word", "last_word", "label", "share"))).alias("notices"),
+    )
     labels = F.array_sort(F.array_distinct(F.concat("base", F.coalesce("more", F.array().cast("array<string>")))))
-    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0)))
+    score = F.greatest("share", F.when(F.col("n_base") > 0, MENTION).otherwise(0.0))
     joined = docs.mapInArrow(_phrases, schema).join(found, "doc_id", "left")
-    return joined.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base", labels.alias("labels"), score.alias("score"))
+    base = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base"]
+    return joined.select(*base, labels.alias("labels"), score.alias("score"), "notices")

@@ -15,6 +15,8 @@ from sparkrecon.llm.samples import labelled_sample
 SAMPLE_DOCS = 6000  # labelled documents to fit on
 PASSAGE = 50  # words
 HIDDEN = 12
+BUCKETS = 64  # that the words of a passage are hashed to
+DECAY = 0.01  # pull of the words' weights towards 0, so that chance words count for little
 
 
 def _byte_classes() -> np.ndarray:
@@ -30,7 +32,8 @@ _KINDS = _byte_classes()
 
 
 def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row of every passage of PASSAGE words, and its measures. A text without words has one blank passage."""
+    """The row of every passage of PASSAGE words, and its features: measures of its characters and words, and its
+    words hashed to BUCKETS signed counts. A text without words has one blank passage."""
     w = words.split(texts)
     number = (np.arange(len(w.row)) - w.first[w.row]) // PASSAGE
     head = np.flatnonzero(np.append(True, (w.row[1:] != w.row[:-1]) | (number[1:] != number[:-1]))[: len(w.row)])
@@ -46,10 +49,14 @@ def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     names = w.names[np.lexsort((w.names, passage))]
     fresh = np.append(True, (names[1:] != names[:-1]) | (passage[1:] != passage[:-1]))[: len(names)]
     measures += [np.bincount(passage, fresh, len(head)) / size, np.log(length / size), np.log(size)]
+    named = words.mix(w.names)
+    bucket, sign = (named >> np.uint64(1)) % np.uint64(BUCKETS), (named & np.uint64(1)) * 2.0 - 1
+    counts = np.bincount(passage * BUCKETS + bucket.astype(np.int64), sign, len(head) * BUCKETS).reshape(-1, BUCKETS)
+    x = np.hstack([np.stack(measures, 1), counts / np.sqrt(size)[:, None]]).astype(np.float32)
     blank = np.flatnonzero(np.diff(w.first) == 0)
     row = np.append(w.row[head], blank)
     order = np.argsort(row, kind="stable")
-    return row[order], np.vstack([np.stack(measures, 1), np.zeros((len(blank), len(measures)))])[order]
+    return row[order], np.vstack([x, np.zeros((len(blank), x.shape[1]), np.float32)])[order]
 
 
 def _forward(model: dict[str, np.ndarray], x: np.ndarray, row: np.ndarray, n: int) -> dict[str, np.ndarray]:
@@ -64,13 +71,14 @@ def _forward(model: dict[str, np.ndarray], x: np.ndarray, row: np.ndarray, n: in
 
 
 def _fit(x: np.ndarray, row: np.ndarray, label: np.ndarray, turns: int = 400) -> dict[str, np.ndarray]:
-    """Minimise log loss by Adam from a fixed start."""
+    """Minimise log loss with weight decay by Adam from a fixed start."""
     rng, n, width = np.random.default_rng(0), len(label), x.shape[1]
     shapes = {"encode": (width, HIDDEN), "bias": (HIDDEN,), "look": (HIDDEN, 6), "gate": (HIDDEN, 6), "attend": (6,), "weigh": (HIDDEN,), "level": (1,)}
     model = {k: rng.normal(0, 0.3, s) for k, s in shapes.items()}
     model |= {"mean": x.mean(0), "scale": x.std(0) + 1e-3}
     first, second = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
     scaled = (x - model["mean"]) / model["scale"]
+    decay = np.where(np.arange(width) < width - BUCKETS, 0, DECAY)[:, None]
     for turn in range(1, turns + 1):
         f = _forward(model, x, row, n)
         d = (f["score"] - label) / n
@@ -80,7 +88,7 @@ def _fit(x: np.ndarray, row: np.ndarray, label: np.ndarray, turns: int = 400) ->
         by_g = by_force[:, None] * model["attend"] * f["t"] * f["g"] * (1 - f["g"])
         by_h = (by_h + by_t @ model["look"].T + by_g @ model["gate"].T) * (1 - f["h"] ** 2)
         slopes = {
-            "encode": scaled.T @ by_h, "bias": by_h.sum(0), "look": f["h"].T @ by_t, "gate": f["h"].T @ by_g,
+            "encode": scaled.T @ by_h + decay * model["encode"], "bias": by_h.sum(0), "look": f["h"].T @ by_t, "gate": f["h"].T @ by_g,
             "attend": (f["t"] * f["g"]).T @ by_force, "weigh": f["z"].T @ d, "level": d.sum(keepdims=True),
         }
         for k, slope in slopes.items():
@@ -107,7 +115,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: str = "true") -> dict
     if not rows:
         return None
     rows.sort(key=lambda r: (r.label, r.passages))  # the same start and order whatever task ends first
-    held = [np.frombuffer(r.passages, np.float64).reshape(-1, len(_KINDS) + 3) for r in rows]
+    held = [np.frombuffer(r.passages, np.float32).reshape(-1, len(_KINDS) + 3 + BUCKETS) for r in rows]
     return _fit(np.concatenate(held), np.repeat(np.arange(len(held)), [len(x) for x in held]), np.array([r.label for r in rows]))
 
 

@@ -242,6 +242,8 @@ def test_license_phrases_and_notices(spark):
         1: (5, 2, 0, 3, ["apache", "mit"]), 3: (4, 0, None, None, []), 4: (0, 0, None, None, []), 5: (2, 1, 0, 0, ["cc-by"]),
     }
     assert (got[2].n_base, got[2].labels, got[2].score > 0.9) == (0, ["mit"], True)
+    assert all((n.first_word, n.label) == (40, "mit") for n in got[2].notices) and got[2].notices
+    assert {i: got[i].score for i in (1, 3, 4, 5)} == {1: 0.5, 3: 0.0, 4: 0.0, 5: 0.5}  # mentions, not notices
 
 
 def _mixed_by_hand(rows, goal, block):
@@ -324,6 +326,16 @@ def test_classifiers_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, model).count() == sum(not r.toxic for r in graded)
 
 
+def test_quality_tells_texts_apart_by_their_words(spark):
+    """Both kinds of text have the same letters, lengths and signs; only the words differ."""
+    rng, words = random.Random(3), _prose("both", 60).split()
+    rows = [(i, " ".join(w if i % 2 else w[::-1] for w in rng.choices(words, k=150))) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, "doc_id < 200")).collect()
+    assert sum((r.score >= 0.5) == bool(r.doc_id % 2) for r in scored if r.doc_id >= 200) >= 95
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     item = _prose("item", 30)
