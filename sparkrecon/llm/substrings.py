@@ -13,14 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrecon.llm import words
 
 PAIR_ROUNDS = 4
+HOT = 1 << 16  # different windows of one symbol from which on they are dealt out again by their own names
 _FAR = 1 << 40
 #: span: the first window's place times 2**32, plus the count of windows where no names tell it.
+_RANGES = "doc_id long, at int, n int, name long"
 _SYMBOLS = "key long, doc_id long, span long, names binary"
 
 
@@ -141,18 +144,20 @@ def _symbols(window: int):
     return run
 
 
-def _ranges(doc: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        [pa.array(doc), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32))], names=["doc_id", "at", "n"]
-    )
+def _ranges(doc: np.ndarray, at: np.ndarray, n: np.ndarray, name: np.ndarray | None = None) -> pa.RecordBatch:
+    """Repeated windows at at, at + 1, ... of a document or, with names, single windows still to be compared."""
+    named = pa.nulls(len(doc), pa.int64()) if name is None else pa.array(name.view(np.int64))
+    columns = [pa.array(doc), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), named]
+    return pa.record_batch(columns, names=["doc_id", "at", "n", "name"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of symbols sorted by (key, doc_id, span) whose name an earlier window of the symbol has.
 
-    Between batches only the last symbol's distinct windows are held.
+    Between batches only the last symbol's distinct windows are held. Once they are more than HOT, they and
+    all later windows of the symbol are passed on with their names.
     """
-    last, held = None, (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    last, hot, held = None, False, (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     for batch in batches:
         doc, span = batch.column(1).to_numpy(), batch.column(2).to_numpy()
         known = batch.column(3).is_null().to_numpy(zero_copy_only=False)
@@ -169,7 +174,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = np.repeat(np.arange(len(n)), n)
         place = at[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
         group, docs = np.cumsum(np.append(False, key[1:] != key[:-1]))[of], doc[of]
-        if last == key[0]:
+        if hot and last == key[0]:
+            more = group == 0
+            yield _ranges(docs[more], place[more], np.ones(more.sum()), full[more])
+            full, group, docs, place = (x[~more] for x in (full, group, docs, place))
+            if not len(group):
+                continue
+        elif last == key[0]:
             full, group = np.append(held[0], full), np.append(np.zeros(len(held[0]), np.int64), group)
             docs, place = np.append(held[1], docs), np.append(held[2], place)
         by = np.lexsort((full, group))
@@ -182,7 +193,30 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head, size = _runs(np.append(True, (d[1:] != d[:-1]) | (np.diff(p) != 1)))
             yield _ranges(d[head], p[head], size)
         keep = np.flatnonzero((first == np.arange(len(first))) & (group == group[-1]))
-        last, held = key[-1], (full[keep], docs[keep], place[keep])
+        last, hot = key[-1], len(keep) > HOT
+        if hot:
+            yield _ranges(docs[keep], place[keep], np.ones(len(keep)), full[keep])
+            keep = keep[:0]
+        held = (full[keep], docs[keep], place[keep])
+
+
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by (name, doc_id, at), those without a name and the windows after the first of their name."""
+    first = None
+    for batch in batches:
+        told = batch.column(3).is_null()
+        yield batch.filter(told)
+        rows = batch.filter(pc.invert(told))
+        if not rows.num_rows:
+            continue
+        doc, at, _, name = (c.to_numpy() for c in rows.columns)
+        if first and first[2] == name[0]:
+            doc, at, name = (np.append(a, b) for a, b in zip(first, (doc, at, name), strict=True))
+        head = np.append(True, name[1:] != name[:-1])
+        of = np.flatnonzero(head)[np.cumsum(head) - 1]
+        again = (doc != doc[of]) | (at != at[of])
+        yield _ranges(doc[again], at[again], np.ones(again.sum()))
+        first = doc[of[-1]], at[of[-1]], name[-1]
 
 
 def _cut(window: int):
@@ -191,7 +225,7 @@ def _cut(window: int):
             i = piece.schema.get_field_index("text")
             w = words.split(piece.column(i), names=False)
             removed = np.zeros(len(w.starts) + 1, np.int64)
-            lists = piece.column(piece.schema.get_field_index("ranges"))
+            lists = piece.column(piece.schema.get_field_index("_ranges"))
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             flat = lists.flatten()
             lo = w.first[owner] + flat.field(0).to_numpy()
@@ -227,16 +261,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     doc_id have no place in the order: they stay whole and remove nothing. An empty table gives an
     empty result.
     """
-    docs = docs.drop("n_words", "n_removed", "ranges")
+    docs = docs.drop("n_words", "n_removed")
     source = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     symbols = source.select(F.col("doc_id").cast("long"), "text").mapInArrow(_symbols(window), _SYMBOLS)
     ranges = (
         symbols.repartition("key")
         .sortWithinPartitions("key", "doc_id", "span")
-        .mapInArrow(_verify, "doc_id long, at int, n int")
+        .mapInArrow(_verify, _RANGES)
+        .repartition(F.coalesce("name", F.xxhash64("doc_id", "at")))
+        .sortWithinPartitions("name", "doc_id", "at")
+        .mapInArrow(_later, _RANGES)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("at", "n")).alias("ranges"))
+        .agg(F.collect_list(F.struct("at", "n")).alias("_ranges"))
     )
-    joined = docs.join(ranges, "doc_id", "left").select(*docs.columns, "ranges")
+    joined = docs.join(ranges, "doc_id", "left").select(*docs.columns, "_ranges")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_cut(window), f"{schema}, n_words long, n_removed long")

@@ -9,6 +9,7 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -52,11 +53,11 @@ def _brute_passages(rows, k):
 
 
 def test_repeated_passages_match_brute_force(spark, texts):
-    docs = spark.createDataFrame(texts, DOCS).withColumn("names", F.lit(1)).repartition(5)
+    docs = spark.createDataFrame(texts, DOCS).withColumn("ranges", F.lit(1)).repartition(5)
     found = substrings.remove_repeated_passages(docs)
     got = {r.doc_id: (r.n_words, r.n_removed, (r.text or "").encode().split()) for r in found.collect()}
     assert got == _brute_passages(texts, 20)
-    assert found.columns == ["doc_id", "text", "names", "n_words", "n_removed"]
+    assert found.columns == ["doc_id", "text", "ranges", "n_words", "n_removed"]
 
 
 def test_rows_repeating_an_id_count_as_one_document(spark):
@@ -98,6 +99,31 @@ def test_near_duplicate_groups_match_brute_force(spark, texts, block):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in got} == {i: (f"{marks[i]:016x}", group[i]) for i in marks}
 
 
+@pytest.mark.parametrize("hot", [0, 5, 1 << 16])
+def test_windows_of_frequent_phrases_are_compared_by_their_names(monkeypatch, hot):
+    """Many different windows around one phrase, some repeated, whether or not they are dealt out again."""
+    monkeypatch.setattr(substrings, "HOT", hot)
+    phrase = _prose("phrase", 18)
+    rows = [(i, f"{_prose(i % 40, 5)} {phrase} {_prose(i % 30, 5)}") for i in range(300)]
+    symbols = pa.Table.from_batches(substrings._symbols(20)(iter([pa.record_batch([*zip(*rows)], names=["doc_id", "text"])])))
+    symbols = symbols.sort_by([("key", "ascending"), ("doc_id", "ascending"), ("span", "ascending")]).combine_chunks()
+    passed = pa.Table.from_batches(substrings._verify(iter(symbols.to_batches(max_chunksize=7))))
+    assert (passed["name"].null_count < len(passed)) == (hot < 1 << 16)
+    order = [("name", "ascending"), ("doc_id", "ascending"), ("at", "ascending")]
+    nulls, named = (passed.filter(pc.is_null(passed["name"])), passed.filter(pc.is_valid(passed["name"])).sort_by(order))
+    later = substrings._later(iter([*nulls.to_batches(), *named.combine_chunks().to_batches(max_chunksize=7)]))
+    got, seen, want = set(), set(), set()
+    for r in pa.Table.from_batches(later).to_pylist():
+        got |= {(r["doc_id"], r["at"] + k) for k in range(r["n"])}
+    for i, text in rows:
+        tokens = text.split()
+        for k in range(len(tokens) - 19):
+            gram = tuple(tokens[k : k + 20])
+            want |= {(i, k)} if gram in seen else set()
+            seen.add(gram)
+    assert got == want
+
+
 def test_benchmark_passages_with_replaced_words_are_found(spark):
     item, other = _prose("item", 30), _prose("other", 12)
     words = item.split()
