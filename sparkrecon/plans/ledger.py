@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrecon.operators import ledger as ops
-from sparkrecon.operators import ledger_repairs
+from sparkrecon.operators import ledger_repairs, monthly
 from sparkrecon.sources.tables import read_input
 
 # Reporting date of the aging check: the last business day of the data.
@@ -96,3 +96,8 @@ def account_code_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def break_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Since when each account's ledger has broken more often."""
     return ledger_repairs.break_change_points(*_sides(spark, tables_dir))
+
+
+def monthly_account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's monthly statement, with its gap to the transactions."""
+    return monthly.account_statements(*_sides(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrecon.operators import price_history
+from sparkrecon.operators import master, price_history, trades
 from sparkrecon.operators import pricing as ops
 from sparkrecon.sources.store import VersionedTable, shared_dir
 from sparkrecon.sources.tables import read_input
@@ -137,3 +137,15 @@ def price_outliers_by_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of the internal price load and the prices that each left missing."""
     return price_history.load_sessions(*_read(spark, tables_dir, "internal_prices", "vendor_prices"))
+
+
+def trade_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades priced away from the vendor's close or wrong in their own arithmetic."""
+    return trades.price_check(*_read(spark, tables_dir, "txns", "vendor_prices"))
+
+
+def unified_securities_master(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store one master row per security for other jobs, replacing the last master."""
+    table = VersionedTable(spark, store_dir or shared_dir(spark, "sparkrecon", "unified_master"))
+    table.commit(master.unified_master(read_input(spark, tables_dir, "securities_master")))
+    return table.read()
