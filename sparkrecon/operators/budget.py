@@ -110,6 +110,25 @@ def category_variance(budget: DataFrame, overrun="1.10") -> DataFrame:
                     "departments_affected", "instances_over_10pct"))
 
 
+def variance_cube(budget: DataFrame, by: tuple[str, ...] = ("month", "department", "category")) -> DataFrame:
+    """Budget variance at every level: each combination of ``by``, from single lines' keys to the grand total.
+
+    ``totalled_over`` lists the columns that a row adds up over, which are NULL in it; a NULL in any other column
+    is a key of its own. total_variance sums lines with both amounts, like :func:`department_variance`.
+    Without lines there are no rows.
+    """
+    b, a = F.col("budget_amount"), F.col("actual_amount")
+    over = F.array_compact(F.array(*(F.when(F.col(f"_{c}") == 1, F.lit(c)) for c in by)))
+    return (budget.cube(*by)
+            .agg(*(F.grouping(c).alias(f"_{c}") for c in by), F.count(F.lit(1)).alias("lines"),
+                 F.sum(b).alias("total_budget"), F.sum(a).alias("total_actual"), F.sum(a - b).alias("total_variance"))
+            .select(over.alias("totalled_over"), *by, "lines",
+                    _money(F.col("total_budget")).alias("total_budget"),
+                    _money(F.col("total_actual")).alias("total_actual"),
+                    _money(F.col("total_variance")).alias("total_variance"),
+                    _pct1(F.col("total_variance"), F.col("total_budget")).alias("variance_pct")))
+
+
 def _period(period_order: str) -> Column:
     if period_order == "text":
         return F.col("month")

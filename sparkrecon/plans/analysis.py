@@ -42,6 +42,11 @@ def _ordered(name: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(*RESULTS[name][1](), *rows.columns)
 
 
+def sorted_result(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One analysis by name, in its order, without storing it."""
+    return _ordered(name, RESULTS[name][0](spark, tables_dir))
+
+
 def read_result(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
     """A stored result in its order, however many files hold it."""
     rows = VersionedTable(spark, f"{store_dir}/{name}").read()

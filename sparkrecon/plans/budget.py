@@ -47,3 +47,8 @@ def variance_trend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unbooked_spend_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated spend of the lines whose actuals aren't booked yet."""
     return ops.unbooked_spend_estimate(_budget(spark, tables_dir))
+
+
+def variance_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget variance at every level of month, department and category."""
+    return ops.variance_cube(_budget(spark, tables_dir))
