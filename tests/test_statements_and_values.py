@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from sparkrecon.operators import master, monthly, positions, trades
+from sparkrecon.operators import calendar, master, monthly, positions, trades
 from sparkrecon.schemas import CUSTODY_POSITIONS, GL_ENTRIES, INTERNAL_PRICES, SECURITIES_MASTER, TXNS, VENDOR_PRICES
 
 
@@ -28,10 +28,25 @@ def test_statements_run_to_the_last_month(spark):
         (day(4, 1), "B", D(0), D(0), D(0), D(0), D(0), D(0), 0)]
 
 
+def _shuffles(df):
+    """The shuffles of the plan of a frame that has not run, each as its line of text."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
 def test_statements_of_empty_tables(spark):
     assert monthly.account_statements(spark.createDataFrame([], TXNS), spark.createDataFrame([], GL_ENTRIES)).collect() == []
 
 
+def test_custody_rows_move_once(spark, monkeypatch):
+    monkeypatch.setattr(calendar, "ROWS_TOGETHER", 10)
+    held = [(i, day(1, 1 + i % 2), "A", f"S{i // 2}", 5) for i in range(40)]
+    txns = [(i, day(1, 2), f"S{i}", "BUY", 1, None, None, "A") for i in range(20)]
+    got = positions.custody_reconciliation(spark.createDataFrame(held, CUSTODY_POSITIONS), spark.createDataFrame(txns, TXNS))
+    shuffles = _shuffles(got)
+    assert len(shuffles) == 2 and all(", 6), REPARTITION_BY_NUM" in line for line in shuffles)
+    assert sorted(tuple(r)[2:6] for r in got.collect()) == sorted((f"S{i}", 6, 5, 1) for i in range(20))
+
+
 def _values(spark, held, txns, vendor, internal, securities):
     frames = [spark.createDataFrame(rows, schema) for rows, schema in (
         (held, CUSTODY_POSITIONS), (txns, TXNS), (vendor, VENDOR_PRICES), (internal, INTERNAL_PRICES), (securities, SECURITIES_MASTER))]
