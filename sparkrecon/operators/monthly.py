@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from sparkrecon.functions.exact import rounded_ratio_pct
 from sparkrecon.functions.periods import month_date
 from sparkrecon.operators.budget import budget_report
-from sparkrecon.operators.calendar import hold
+from sparkrecon.operators.calendar import gathered, hold
 from sparkrecon.operators.ledger import AMOUNT, break_summary
 from sparkrecon.operators.pricing import daily_pricing_summary
 
@@ -54,12 +54,15 @@ def account_statements(txns: DataFrame, gl: DataFrame) -> DataFrame:
     def amount(column: str):
         return F.coalesce(column, none).alias(column)
 
-    booked = (txns.select("txn_id", F.col("txn_date").alias("day"), "account_id", amount("amount")).distinct()
-              .select("day", "account_id", "amount", none.alias("debit"), none.alias("credit")))
-    posted = (gl.select("gl_id", F.col("entry_date").alias("day"), "account_id", amount("debit"), amount("credit")).distinct()
-              .select("day", "account_id", none.alias("amount"), "debit", "credit"))
+    booked, posted = gathered(
+        ["account_id", "day"],
+        *(df.where("account_id IS NOT NULL AND day IS NOT NULL") for df in (
+            txns.select("txn_id", F.col("txn_date").alias("day"), "account_id", amount("amount")),
+            gl.select("gl_id", F.col("entry_date").alias("day"), "account_id", amount("debit"), amount("credit")))))
+    booked = booked.distinct().select("day", "account_id", "amount", none.alias("debit"), none.alias("credit"))
+    posted = posted.distinct().select("day", "account_id", none.alias("amount"), "debit", "credit")
     sums = [F.sum(c).cast(AMOUNT).alias(c) for c in ("amount", "debit", "credit")]
-    daily = booked.unionByName(posted).where("account_id IS NOT NULL AND day IS NOT NULL").groupBy("account_id", "day").agg(*sums)
+    daily = booked.unionByName(posted).groupBy("account_id", "day").agg(*sums)
     month = (F.year("day") * 12 + F.month("day") - 1).alias("step")
     flagged = F.count_if(F.col("amount") != F.col("debit") - F.col("credit")).alias("flagged_days")
     monthly = daily.groupBy("account_id", month).agg(*sums, flagged)

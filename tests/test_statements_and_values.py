@@ -33,6 +33,15 @@ def _shuffles(df):
     return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
 
 
+def test_statement_tasks_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(calendar, "ROWS_TOGETHER", 10)
+    txns = spark.createDataFrame([(i, day(1, 1 + i % 9), None, "FEE", None, None, D(1), "A") for i in range(30)], TXNS)
+    gl = spark.createDataFrame([(i, day(1, 1 + i % 9), "A", None, D(1), None, None) for i in range(30)], GL_ENTRIES)
+    got = monthly.account_statements(txns, gl)
+    assert sum(", 6), REPARTITION_BY_NUM" in line for line in _shuffles(got)) == 2
+    assert [tuple(r)[5:] for r in got.collect()] == [(D(30), D(30), D(0), 0)]
+
+
 def test_statements_of_empty_tables(spark):
     assert monthly.account_statements(spark.createDataFrame([], TXNS), spark.createDataFrame([], GL_ENTRIES)).collect() == []
 
