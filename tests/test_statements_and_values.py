@@ -77,6 +77,15 @@ def test_daily_values(spark):
     assert _values(spark, [], txns, vendor, internal, securities) == []
 
 
+def test_single_days_are_not_shuffled(spark):
+    held, vendor = [(1, day(1, 1), "A", "S", 10)], [(day(1, n), "S", D(n), "V") for n in range(2, 9)]
+    got = positions.daily_values(*(spark.createDataFrame(rows, schema) for rows, schema in (
+        (held, CUSTODY_POSITIONS), ([], TXNS), (vendor, VENDOR_PRICES), ([], INTERNAL_PRICES), ([], SECURITIES_MASTER))))
+    plan = got._jdf.queryExecution().executedPlan().toString()  # the last step comes first
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange ")
+    assert sorted(r.market_value for r in got.collect()) == [D(10 * n) for n in range(2, 9)]
+
+
 def test_trade_prices(spark):
     vendor = [(day(1, 1), "S", D("100"), "V"), (day(1, 1), "S", D("100"), "V"), (day(1, 1), "Z", D("0"), "V")]
     rows = [(1, "S", "BUY", 2, "101", "202"), (2, "S", " sell ", 2, "89", "-178"), (2, "S", " sell ", 2, "89", "-178"),
