@@ -2,7 +2,7 @@
 
 Two tables, both kept by month:
 
-* ``side_totals``: per date, account and side the summed amount (transactions), debit and credit (postings);
+* ``side_totals``: per date and account the summed amount (transactions), debit and credit (postings);
 * ``recon``: the reconciliation rows that follow from them.
 
 New rows add to the totals of the months they touch, whose reconciliation is then renewed. Work grows with the new
@@ -15,11 +15,11 @@ the next one, and a run without new rows commits nothing, so repeating a run cha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkrecon.operators.ledger import AMOUNT, classify, match_sides
+from sparkrecon.operators.ledger import AMOUNT, classify
 from sparkrecon.sources.store import VersionedTable, month_of, shared_dir
 
 SIDE_TOTALS = T.StructType([
@@ -40,18 +40,25 @@ RECON = T.StructType([
 
 
 def side_rows(txns: DataFrame, gl: DataFrame) -> DataFrame:
-    """Both tables' rows in the columns of the side totals; works on streams too."""
+    """Both tables' rows in the columns of the side totals; works on streams too.
+
+    Only rows without a date or account name their side: they match nothing, so the sides stay apart.
+    """
     none = F.lit(None)
-    t = txns.select(F.col("txn_date").alias("recon_date"), "account_id", F.lit("T").alias("side"),
+
+    def side(date: str, name: str) -> Column:
+        return F.when(F.col(date).isNull() | F.col("account_id").isNull(), name).alias("side")
+
+    t = txns.select(F.col("txn_date").alias("recon_date"), "account_id", side("txn_date", "T"),
                     "amount", none.alias("debit"), none.alias("credit"))
-    g = gl.select(F.col("entry_date").alias("recon_date"), "account_id", F.lit("G").alias("side"),
+    g = gl.select(F.col("entry_date").alias("recon_date"), "account_id", side("entry_date", "G"),
                   none.alias("amount"), "debit", "credit")
     rows = [df.select(*[F.col(f.name).cast(f.dataType) for f in SIDE_TOTALS]) for df in (t, g)]
     return rows[0].unionByName(rows[1])
 
 
 def _totals(rows: DataFrame) -> DataFrame:
-    """Sums per date, account and side; a sum of only NULLs stays NULL, so sums can be added again."""
+    """Sums per date and account (and side, where named); a sum of only NULLs stays NULL, so sums can be added again."""
     sums = [F.sum(c).cast("decimal(38,2)").alias(c) for c in ("amount", "debit", "credit")]
     return rows.groupBy("recon_date", "account_id", "side").agg(*sums)
 
@@ -66,11 +73,7 @@ class StoredLedgerRecon:
 
     def add(self, rows: DataFrame, info: dict) -> None:
         """Add rows (:func:`side_rows`) to the stored totals and commit ``info`` with them."""
-        new = _totals(rows).persist()
-        try:
-            self.sides.merge(new, month_of("recon_date"), _totals, info)
-        finally:
-            new.unpersist()
+        self.sides.merge(rows, month_of("recon_date"), _totals, info)
 
     def complete(self) -> None:
         """Renew the reconciliation of the months that the last addition touched, unless that is done."""
@@ -78,11 +81,10 @@ class StoredLedgerRecon:
         if sides is None or (recon and recon["info"]["sides"] == sides["version"]):
             return
         totals = self.sides.read(SIDE_TOTALS, sides["info"]["touched"])
-        t = totals.filter("side = 'T'").select("recon_date", "account_id", F.col("amount").cast(AMOUNT).alias("t"))
-        g = (totals.filter("side = 'G'")
-             .select("recon_date", "account_id", (F.col("debit") - F.col("credit")).cast(AMOUNT).alias("g")))
-        rows = classify(match_sides(t, g), self.tolerance, self.critical)
-        self.recon.replace_parts(rows, month_of("recon_date"), {"sides": sides["version"]})
+        matched = totals.select("recon_date", "account_id", F.col("amount").cast(AMOUNT).alias("t"),
+                                (F.col("debit") - F.col("credit")).cast(AMOUNT).alias("g"))
+        rows = classify(matched, self.tolerance, self.critical)
+        self.recon.replace_parts(rows, month_of("recon_date"), {"sides": sides["version"]}, gathered=True)
 
     def run(self, txns: DataFrame, gl: DataFrame) -> dict:
         """Process the rows above the highest ids processed so far; returns the ids now processed."""

@@ -142,16 +142,19 @@ class VersionedTable:
         writer.parquet(data)
         return self._mark(version, data, info)
 
-    def replace_parts(self, rows: DataFrame, part: Column, info: dict | None = None) -> dict:
+    def replace_parts(self, rows: DataFrame, part: Column, info: dict | None = None, gathered: bool = False) -> dict:
         """Make ``rows`` the whole content of the parts they belong to; other parts stay.
 
         ``part`` gives a row's part, a text that can stand in a folder name. The marker lists the parts,
-        so their number must be bounded, as months are.
+        so their number must be bounded, as months are. ``gathered`` rows lie together by part already, as those
+        read from another table with the same parts do, and are written without a shuffle.
         """
         version, last = self._next_version(), self.current()
         folder = self._folder(version)
         # Rebalancing gives each part few files, and splits a part too large for one task.
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        rows = rows.withColumn(PART, part)
+        rows = rows if gathered else rows.hint("rebalance", PART)
+        rows.write.partitionBy(PART).parquet(folder)
         found = self._fs.listStatus(self._jvm.org.apache.hadoop.fs.Path(folder))
         names = [st.getPath().getName() for st in found if st.isDirectory()]
         data = dict(last["data"]) if last else {}

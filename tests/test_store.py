@@ -108,3 +108,15 @@ def test_ledger_stream_stopped_between_commit_and_checkpoint_counts_no_row_twice
     stream()
     got = {r.account_id: (r.txn_net_flow, r.gl_net_flow, r.recon_status) for r in StoredLedgerRecon(spark, f"{scratch}/store").table().collect()}
     assert got == {"PF1": (D("10.00"), D("10.00"), "RECONCILED"), "PF2": (D("5.00"), None, "NO GL ENTRIES FOUND")}
+
+
+def test_both_sides_of_a_date_and_account_are_stored_as_one_row(spark, scratch):
+    """So they need not be joined; without an account they match nothing and stay apart."""
+    day = dt.date(2031, 1, 6)
+    txns = [(i, day, None, "BUY", None, None, D("10.00"), account) for i, account in enumerate(["PF1", "PF1", None])]
+    postings = [(i, day, account, None, D("7.00"), D("0.00"), None) for i, account in enumerate(["PF1", None])]
+    stored = StoredLedgerRecon(spark, f"{scratch}/store")
+    stored.run(spark.createDataFrame(txns, TXNS), spark.createDataFrame(postings, GL_ENTRIES))
+    assert stored.sides.read().count() == 3
+    got = {(r.account_id, r.txn_net_flow, r.gl_net_flow, r.break_amount) for r in stored.table().collect()}
+    assert got == {("PF1", D("20.00"), D("7.00"), D("13.00")), (None, D("10.00"), None, None), (None, None, D("7.00"), None)}
