@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from sparkrecon.llm import words
 
 HELD = 1 << 21  # names that a task gathers before it counts and returns them
-HELD_PHRASES = 1 << 19  # phrases that a task gathers before it returns them
 ROWS = 1 << 17  # rows returned at a time
 SALTS = 8  # groups among which phrases with the same first (or last) two words are dealt
 
@@ -30,7 +29,10 @@ _BREAKS[[0x09, 0x20]] = True
 
 
 class _Tokens:
-    """The words of some rows: a number and its word for each, its language, and whether a phrase can go on after it."""
+    """The words of some rows: a number, word, language and name for each, and whether a phrase can go on after it.
+
+    ``side`` deals the rows into 256 groups by their text alone, so that every pass over them finds the same.
+    """
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
         w = words.split(texts, _BREAKS, lower=True, names=False)
@@ -43,9 +45,25 @@ class _Tokens:
         part = np.cumsum(_ENDS[w.data], dtype=np.int32)[w.starts] if len(w.starts) else np.zeros(0, np.int32)
         self.goes_on = np.append((part[1:] == part[:-1]) & (w.row[1:] == w.row[:-1]), False)[: len(part)]
 
-        name = words.binary_names(self.words)[self.number] ^ words.binary_names(self.langs.cast(pa.large_binary()))[self.lang]
-        self.word_names = words.mix(name)
-        self.pair_names = words.mix(self.word_names[:-1] * np.uint64(3) + name[1:])[self.goes_on[:-1]]
+        name = words.binary_names(self.words)[self.number]
+        total = np.append(np.uint64(0), np.cumsum(name, dtype=np.uint64))[w.first]
+        self.side = (words.mix(np.diff(total)) >> np.uint64(56))[w.row]
+        # Mixed once more, since the word "de" in language "de" would else have the name 0.
+        self.name = name ^ words.mix(words.binary_names(self.langs.cast(pa.large_binary())))[self.lang]
+
+    def phrases(self, longest: int, sieve: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each number of words, where such phrases begin and their names; all their pairs must pass the sieve."""
+        at, names, goes_on = np.arange(len(self.name)), words.mix(self.name), self.goes_on
+        for length in range(1, longest + 1):
+            yield at, names
+            more = goes_on[at + length - 1]
+            at = at[more]
+            names = words.mix(names[more] * np.uint64(3) + self.name[at + length])
+            if length == 1 and sieve is not None:
+                passed = _passes(sieve, names)
+                at, names = at[passed], names[passed]
+                goes_on = np.zeros(len(goes_on), bool)
+                goes_on[at] = True
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
@@ -53,90 +71,102 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
         yield _Tokens(piece.column(0), piece.column(1))
 
 
-def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each 64-bit name of a word or pair of words occurs; a name may come several times."""
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        names, n = np.unique(np.concatenate(held), return_counts=True)
-        yield from pa.table({"name": names.view(np.int64), "n": n}).to_batches(max_chunksize=ROWS)
-
-    held: list[np.ndarray] = []
-    for t in _tokens(batches):
-        held += [t.word_names, t.pair_names]
-        if sum(map(len, held)) > HELD:
-            yield from counted()
-            held.clear()
-    if held:
-        yield from counted()
-
-
-def _summed(counts: list[pa.Table]) -> pa.Table:
-    table = pa.concat_tables(counts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-    return table.rename_columns(["lang", "phrase", "n"]).combine_chunks()
-
-
-def _count_phrases(longest: int, sieve):
-    """Count the phrases whose words and pairs of words all pass the sieve, and as phrase '' all words."""
-
-    def passes(names: np.ndarray) -> np.ndarray:
-        bits, shift = sieve.value
-        spot = names >> np.uint64(shift)
-        return bits[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1) == 1
-
-    def counted(t: _Tokens) -> Iterator[pa.Table]:
-        total = np.bincount(t.lang, minlength=len(t.langs))
-        yield pa.table({"lang": t.langs, "phrase": pa.array([""] * len(total), pa.string()), "n": total})
-        joins = t.goes_on.copy()
-        joins[t.goes_on] = passes(t.pair_names)
-        at = np.flatnonzero(passes(t.word_names))
-        code = t.lang[at]
-        for length in range(longest):
-            code = code * len(t.words) + t.number[at + length]
-            _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-            parts = [t.words.take(pa.array(t.number[at[first] + i])) for i in range(length + 1)]
-            phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
-            yield pa.table({"lang": t.langs.take(pa.array(t.lang[at[first]])), "phrase": phrase.cast(pa.string()), "n": n})
-            more = joins[at + length]
-            at, code = at[more], code[more]
+def _passes(sieve: np.ndarray, names: np.ndarray) -> np.ndarray:
+    spot = names >> np.uint64(65 - (len(sieve) * 64).bit_length())
+    return sieve[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _count_names(shortest: int, longest: int, sieve=None):
+    """How often each name of a phrase occurs, times 256, plus the side of a row that has it; a name may come several times."""
+
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        names, sides = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(names)
+        names = names[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
+        tally = np.diff(np.append(first, len(names))) * 256 + sides[order[first]].astype(np.int64)
+        yield from pa.table({"name": names[first].view(np.int64), "tally": tally}).to_batches(max_chunksize=ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for t in _tokens(batches):
-            held += counted(t)
-            if sum(map(len, held)) > HELD_PHRASES:
-                held = [_summed(held)]
-                if len(held[0]) > HELD_PHRASES // 2:
-                    yield from held.pop().to_batches(max_chunksize=ROWS)
+            found = t.phrases(longest, sieve and sieve.value)
+            held += [(names, t.side[at]) for length, (at, names) in enumerate(found, 1) if length >= shortest]
+            if sum(len(names) for names, _ in held) > HELD:
+                yield from counted(held)
+                held.clear()
         if held:
-            yield from _summed(held).to_batches(max_chunksize=ROWS)
+            yield from counted(held)
+
+    return run
+
+
+def _spell(longest: int, sieves):
+    """The words of frequent phrases, from rows of the side chosen for each; and as phrase '' the number of all words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, chosen = sieves.value
+        told = np.zeros(0, np.uint64)
+        for t in _tokens(batches):
+            total = np.bincount(t.lang, minlength=len(t.langs))
+            none = pa.nulls(len(total), pa.int64())
+            yield from pa.table({"name": none, "lang": t.langs, "phrase": pa.array([""] * len(total), pa.string()), "words": total}).to_batches()
+            for length, (at, names) in enumerate(t.phrases(longest, frequent), 1):
+                passed = np.flatnonzero(_passes(frequent, names))
+                passed = passed[_passes(chosen, names[passed] ^ t.side[at[passed]] << np.uint64(56))]
+                names, first = np.unique(names[passed], return_index=True)
+                new = ~np.isin(names, told)
+                names, at = names[new], at[passed[first[new]]]
+                told = np.append(told, names)
+                parts = [t.words.take(pa.array(t.number[at + i])) for i in range(length)]
+                phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).cast(pa.string())
+                lang, none = t.langs.take(pa.array(t.lang[at])), pa.nulls(len(at), pa.int64())
+                yield from pa.table({"name": names.view(np.int64), "lang": lang, "phrase": phrase, "words": none}).to_batches(max_chunksize=ROWS)
 
     return run
 
 
+def _sieve(names: DataFrame, sieve_bits: int) -> np.ndarray:
+    """2**sieve_bits bits, of which those are set that the column ``name`` points at with its first bits."""
+    spot = F.shiftrightunsigned("name", 64 - sieve_bits)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(name, {64 - sieve_bits}) & 63))")
+    marked = names.groupBy(F.shiftright(spot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << sieve_bits - 6, np.uint64)
+    bits[marked["place"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
 def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, sieve_bits: int = 26) -> DataFrame:
     """lang, phrase and n of every phrase of up to ``longest`` words with n >= ``least``; phrase '' counts all words.
 
-    A phrase can't be more frequent than its pairs of words. So a first pass counts pairs by 64-bit names, and a
-    sieve of 2**sieve_bits bits of the frequent names goes to all tasks; a second pass counts only phrases
-    made of such pairs, exactly. The sieve has a fixed size and lets nothing frequent be lost: on larger
-    corpora it merely lets more rare phrases through to the count.
+    Phrases are counted by 64-bit names. A phrase can't be more frequent than its pairs of words, so a first pass
+    counts words and pairs, and a second one only longer phrases made of frequent pairs, which a sieve of
+    2**sieve_bits bits tells to all tasks. The sieve has a fixed size and lets nothing frequent be lost.
+
+    Frequent phrases stand in nearly every task's text. So that not every task returns them all, each count
+    keeps a side (one of 256 groups of rows) where the phrase occurs, and only rows of that side spell it out.
     """
-    spark, shift = docs.sparkSession, 64 - sieve_bits
+    context = docs.sparkSession.sparkContext
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     )
-    # Most names occur once in a task, so they are dealt out as they are: summing them before would only take memory.
-    names = texts.mapInArrow(_count_names, "name long, n long").repartition("name")
-    frequent = names.groupBy("name").agg(F.sum("n").alias("n")).where(f"n >= {least}")
-    spot = F.shiftrightunsigned("name", shift)
-    marked = frequent.groupBy(F.shiftright(spot, 6).alias("place")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(name, {shift}) & 63))")).alias("bits")
-    ).toArrow()
-    bits = np.zeros(1 << sieve_bits - 6, np.uint64)
-    bits[marked["place"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
-    sieve = spark.sparkContext.broadcast((bits, shift))
-    counted = texts.mapInArrow(_count_phrases(longest, sieve), "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.expr(f"n >= {least} OR phrase = ''"))
+
+    def frequent(count) -> DataFrame:
+        # Most names occur once in a task, so they are dealt out as they are: summing them before would only take memory.
+        names = texts.mapInArrow(count, "name long, tally long").repartition("name")
+        found = names.groupBy("name").agg(F.sum(F.shiftright("tally", 8)).alias("n"), F.max(F.expr("tally & 255")).alias("side"))
+        return found.where(f"n >= {least}").checkpoint()
+
+    short = frequent(_count_names(1, 2))
+    pairs = _sieve(short, sieve_bits)
+    long = frequent(_count_names(3, longest, context.broadcast(pairs)))
+    found = short.union(long)
+    chosen = _sieve(found.select(F.expr("name ^ shiftleft(side, 56)").alias("name")), sieve_bits)
+    sieves = context.broadcast((pairs | _sieve(long, sieve_bits), chosen))
+    spelled = texts.mapInArrow(_spell(longest, sieves), "name long, lang string, phrase string, words long")
+    spelled = spelled.groupBy("name", "lang", "phrase").agg(F.sum("words").alias("words"))
+    counts = spelled.join(found, "name", "left").select("lang", "phrase", F.coalesce("n", "words").alias("n"))
+    return counts.where("n IS NOT NULL")
 
 
 def _parts(counts: DataFrame, longest: int, name: str) -> DataFrame:

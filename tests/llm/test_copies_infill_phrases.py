@@ -128,6 +128,40 @@ def test_collocations_match_brute_force(spark, monkeypatch, bits):
     assert collocations.collocations(docs.limit(0)).collect() == []
 
 
+def test_frequent_phrases_are_not_returned_by_every_task(spark, monkeypatch):
+    """Else the rows to sum up would grow with the tasks times the phrases."""
+    rng = random.Random(7)
+    some = [f"w{i} v{i} u{i}" for i in range(100)]
+    rows = [("en", ", ".join(rng.sample(some, 50))) for _ in range(640)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(32)
+    returned, plain = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counted(self, func, schema, *args, **kwargs):
+        def run(batches):
+            for batch in func(batches):
+                returned.add(batch.num_rows)
+                yield batch
+
+        return plain(self, run if "phrase" in schema else func, schema, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    found = {r.phrase: r.n for r in collocations.phrase_counts(docs).collect()}
+    assert len(found) == 601
+    assert found["w3 v3 u3"] == sum("w3 v3 u3" in text.split(", ") for _, text in rows)
+    assert returned.value < 6 * len(found)  # 32 tasks have nearly all of them
+
+
+def test_language_codes_count_as_words(spark):
+    rows = [("de", "de en a"), ("en", "de en a"), ("en", "en de"), ("de", "a de")]
+    got = collocations.phrase_counts(spark.createDataFrame(rows, "lang string, text string"), least=1).collect()
+    want = Counter()
+    for lang, text in rows:
+        tokens = text.split()
+        want.update((lang, " ".join(tokens[i:j])) for i in range(len(tokens)) for j in range(i + 1, len(tokens) + 1))
+        want[lang, ""] += len(tokens)
+    assert sorted(tuple(r) for r in got) == sorted((*k, n) for k, n in want.items())
+
+
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     n, pair, left, right = 3_000_000_000_019, 700_000_000_003, 900_000_000_001, 800_000_000_017
     counts = [("en", "", n), ("en", "new york", pair), ("en", "new", left), ("en", "york", right)]
