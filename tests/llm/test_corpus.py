@@ -260,6 +260,66 @@ def test_top_inner_products_match_brute_force(spark, monkeypatch, smallest):
     assert got == want
 
 
+def _search_one_block(ids, x, asked, queries, k):
+    """Answers of one index block: per query the ids and scores, best first."""
+    parts = [(False, ids, x), (True, asked, queries)]
+    batches = [
+        pa.RecordBatch.from_pydict({
+            "cell": np.zeros(len(i), np.int32), "width": np.full(len(i), v.shape[1], np.int32), "asked": np.full(len(i), flag),
+            "vec_id": i, "vector": pa.ListArray.from_arrays(np.arange(len(i) + 1, dtype=np.int32) * v.shape[1], v.ravel()),
+        })
+        for flag, i, v in parts
+    ]
+    found = {int(i): [] for i in asked}
+    for batch in topk._search(k)(iter(batches)):
+        for query, row, score in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found[query].append((row, score))
+    return found
+
+
+@pytest.mark.parametrize("kind", ["plain", "one long row", "few vectors", "all equal", "mostly zero", "positive", "large"])
+def test_index_block_matches_brute_force(kind):
+    rng = np.random.default_rng(len(kind))
+    for n, width in ((1, 3), (9, 1), (64, 5), (2500, 12)):
+        x = rng.integers(-900, 901, (n, width))
+        if kind == "one long row":
+            x[0] *= 100_000
+        elif kind in ("few vectors", "all equal"):
+            x = x[rng.integers(0, 3 if kind == "few vectors" and n > 3 else 1, n)]
+        elif kind == "mostly zero":
+            x *= rng.random(x.shape) < 0.1
+        elif kind == "positive":
+            x = np.abs(x)
+        elif kind == "large":
+            x *= 1_000_000
+        ids = rng.integers(0, n, n)  # some repeat
+        asked, at = np.unique(ids, return_index=True)
+        asked, at = asked[:40], at[:40]
+        want = {}
+        for own, query in zip(asked.tolist(), x[at], strict=True):
+            rows = np.flatnonzero(ids != own)
+            want[own] = sorted(zip(ids[rows].tolist(), (x[rows] @ query).tolist(), strict=True), key=lambda r: (-r[1], r[0]))[:7]
+        assert _search_one_block(ids, x, asked, x[at], 7) == want
+
+
+def _cpu_seconds(work):
+    """The least of three runs."""
+    spent = []
+    for _ in range(3):
+        begin = time.process_time()
+        work()
+        spent.append(time.process_time() - begin)
+    return min(spent)
+
+
+def test_vector_search_costs_a_few_times_the_plain_products():
+    x = np.random.default_rng(4).normal(0, 128, (4096, 64)).astype(np.int64)
+    ids = np.arange(4096)
+    asked = ids[::16]
+    search = _cpu_seconds(lambda: _search_one_block(ids, x, asked, x[asked], 10))
+    assert search < 15 * _cpu_seconds(lambda: x @ x[asked].T)
+
+
 def test_license_phrases_and_notices(spark):
     mit = licenses.TEMPLATES[12][1].replace("free of charge", "free of any charge")
     docs = [(1, "Apache-License, x MIT License"), (2, f"{_prose(2, 40)} {mit}"), (3, "the license of mit"), (4, None), (5, "cc by")]
